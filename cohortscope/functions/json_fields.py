@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,12 +47,15 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(
-    object_pairs_hook=_Obj,
-    parse_float=_Num,
-    parse_int=_Num,
-    parse_constant=_reject_constant,
-)
+def make_decoder() -> json.JSONDecoder:
+    """A decoder keeping object pairs (repeats included) and number text, and
+    refusing NaN and Infinity, which are not JSON."""
+    return json.JSONDecoder(
+        object_pairs_hook=_Obj,
+        parse_float=_Num,
+        parse_int=_Num,
+        parse_constant=_reject_constant,
+    )
 
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -112,7 +117,7 @@ def scalar_text(v):
     return _clean_text(v).strip(" \t")
 
 
-def flatten_document(data):
+def flatten_document(data, decoder: json.JSONDecoder | None = None):
     """Return (kind, fields) for one document's raw text.
 
     kind is ``object``, ``array``, ``scalar`` or ``invalid``; fields is a list
@@ -121,7 +126,7 @@ def flatten_document(data):
     if data is None:
         return "invalid", []
     try:
-        parsed = _DECODER.decode(data)
+        parsed = (decoder or make_decoder()).decode(data)
     except (ValueError, RecursionError):
         return "invalid", []
     if not isinstance(parsed, _Obj):
@@ -153,14 +158,19 @@ PARSED_TYPE = T.StructType(
 
 def _parse_batch(data: pd.Series) -> pd.DataFrame:
     kinds, keys, vals = [], [], []
+    decoder = make_decoder()
     for text in data:
-        kind, fields = flatten_document(text)
+        kind, fields = flatten_document(text, decoder)
         kinds.append(kind)
         keys.append([k for k, _ in fields])
         vals.append([v for _, v in fields])
     return pd.DataFrame({"kind": kinds, "keys": keys, "vals": vals})
 
 
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed (it is small and has no dependencies beyond pandas).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _parse_udf = F.pandas_udf(_parse_batch, PARSED_TYPE)
 
 
