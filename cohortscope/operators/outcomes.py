@@ -175,7 +175,7 @@ def class_outcome_summary(
         .groupBy("class_id")
         .agg(
             F.count(F.lit(1)).cast("int").alias("with_weight_change"),
-            F.avg(F.col("change").cast("double")).alias("mean_weight_change"),
+            F.avg("change").alias("mean_weight_change"),
         )
     )
     scored = (

@@ -43,9 +43,17 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason")
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """Valid candidates, exact duplicates over the 13 columns collapsed."""
-    return checked.filter(F.col("reason").isNull()).select(*LOG_COLUMNS).distinct()
+def accepted(checked: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Valid candidates, exact duplicates over the 13 columns collapsed.
+
+    With ``partition_by`` (a subset of the columns) the rows are shuffled by
+    those columns once, and the de-duplication and any later per-group step
+    on the same columns reuse that partitioning.
+    """
+    valid = checked.filter(F.col("reason").isNull()).select(*LOG_COLUMNS)
+    if partition_by:
+        valid = valid.repartition(*partition_by)
+    return valid.distinct()
 
 
 def new_log_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

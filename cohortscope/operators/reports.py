@@ -74,7 +74,8 @@ def json_field_inventory(flat_with_provider: DataFrame) -> DataFrame:
         flat_with_provider.filter(~F.col("bad_json"))
         .groupBy("provider", "key")
         .agg(
-            F.count_distinct("document_id").alias("documents"),
+            # a name occurs once per document after flattening (last wins)
+            F.count(F.lit(1)).alias("documents"),
             F.count(F.when(v.isNull(), 1)).alias("null_values"),
             F.count(F.when(v.rlike(DECIMAL_TEXT), 1)).alias("numeric_values"),
             F.max(F.length(v)).cast("int").alias("max_length"),

@@ -12,7 +12,7 @@ with the sign of L / W, so no intermediate quotient is ever rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import DECIMAL_TEXT, SCORE_DECIMAL, SCORE_DECIMAL_TEXT, hundredths_text
@@ -32,25 +32,34 @@ def is_limb(key="key", prefixes=LIMB_PREFIXES, suffix=LIMB_SUFFIX) -> Column:
     return starts & k.endswith(suffix)
 
 
-def _components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
-    limb = is_limb(prefixes=prefixes)
-    weight = F.col("key") == WEIGHT_KEY
+def _component_aggregates(prefixes=LIMB_PREFIXES) -> dict[str, Column]:
+    """Per-group aggregates (usable with ``agg`` or ``over``) on rows that
+    carry a boolean ``_limb`` and ``_weight``."""
+    limb, weight = F.col("_limb"), F.col("_weight")
     v = F.col("value")
     number = F.when(v.rlike(SCORE_DECIMAL_TEXT), v.try_cast(SCORE_DECIMAL))
-    return (
-        rows.filter(limb | weight)
-        .withColumn("_limb", limb)
-        .groupBy(*MEASUREMENT_GROUP)
-        .agg(
-            F.count(F.when(F.col("_limb"), 1)).alias("limb_rows"),
-            F.count(F.when(~F.col("_limb"), 1)).alias("weight_rows"),
-            F.count(F.when(F.col("_limb") & ~v.rlike(DECIMAL_TEXT), 1)).alias("bad_limbs"),
-            F.count(F.when(~F.col("_limb") & ~v.rlike(DECIMAL_TEXT), 1)).alias("bad_weights"),
-            F.count(F.when(v.rlike(DECIMAL_TEXT) & number.isNull(), 1)).alias("out_of_range"),
-            F.sum(F.when(F.col("_limb"), number)).alias("limb_sum"),
-            F.max(F.when(~F.col("_limb"), number)).alias("weight"),
-            F.array_sort(F.collect_set(F.when(F.col("_limb"), F.col("key")))).alias("limbs"),
-        )
+    numeric = v.rlike(DECIMAL_TEXT)
+    return {
+        "limb_rows": F.count(F.when(limb, 1)),
+        "weight_rows": F.count(F.when(weight, 1)),
+        "bad_limbs": F.count(F.when(limb & ~numeric, 1)),
+        "bad_weights": F.count(F.when(weight & ~numeric, 1)),
+        "out_of_range": F.count(F.when((limb | weight) & numeric & number.isNull(), 1)),
+        "limb_sum": F.sum(F.when(limb, number)),
+        "weight": F.max(F.when(weight, number)),
+    }
+
+
+def _flag(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
+    return rows.withColumn("_limb", is_limb(prefixes=prefixes)).withColumn("_weight", F.col("key") == WEIGHT_KEY)
+
+
+def _components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
+    flagged = _flag(rows, prefixes).filter(F.col("_limb") | F.col("_weight"))
+    aggs = _component_aggregates(prefixes)
+    return flagged.groupBy(*MEASUREMENT_GROUP).agg(
+        *[a.alias(n) for n, a in aggs.items()],
+        F.array_sort(F.collect_set(F.when(F.col("_limb"), F.col("key")))).alias("limbs"),
     )
 
 
@@ -73,22 +82,58 @@ def _hundredths() -> Column:
     return F.when(negative & (F.col("limb_sum") != 0), -magnitude).otherwise(magnitude)
 
 
+def _score_columns() -> list[Column]:
+    """The 13 log columns of a group's score row."""
+    return [
+        F.lit(SCORE_KEY).alias("key")
+        if c == "key"
+        else hundredths_text(_hundredths()).alias("value")
+        if c == "value"
+        else (F.datediff("date", "started_at") + 1).cast("int").alias("which_day")
+        if c == "which_day"
+        else F.col(c)
+        for c in LOG_COLUMNS
+    ]
+
+
 def so_score_rows(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
     """One score row per measurement group that has a limb and a weight, all
     of them decimal numbers, and a non-zero weight."""
-    comp = _components(rows, prefixes).filter(_scorable())
-    return comp.select(
-        *[
-            F.lit(SCORE_KEY).alias("key")
-            if c == "key"
-            else hundredths_text(_hundredths()).alias("value")
-            if c == "value"
-            else (F.datediff("date", "started_at") + 1).cast("int").alias("which_day")
-            if c == "which_day"
-            else F.col(c)
-            for c in LOG_COLUMNS
-        ]
+    return _components(rows, prefixes).filter(_scorable()).select(*_score_columns())
+
+
+def with_scores(accepted: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
+    """Accepted rows plus their score rows, in one pass.
+
+    ``accepted`` must be distinct and hash-partitioned by the measurement
+    group columns (the caller's de-duplication shuffle does that): the group
+    aggregates are then one window over the same partitioning, and the first
+    row of each scorable group also emits the score row, so no second scan or
+    shuffle of the accepted rows is needed.  A score equal to a row the group
+    already holds is not emitted, which keeps the output distinct.
+    """
+    order = ["key", "which_day", "value"]
+    whole = Window.partitionBy(*MEASUREMENT_GROUP).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    first = Window.partitionBy(*MEASUREMENT_GROUP).orderBy(*order)
+    score_day = (F.datediff("date", "started_at") + 1).cast("int")
+    held_scores = F.collect_set(
+        F.when((F.col("key") == SCORE_KEY) & (F.col("which_day") == score_day), F.col("value"))
+    )
+    flagged = _flag(accepted, prefixes)
+    flagged = flagged.select(
+        "*",
+        *[agg.over(whole).alias(name) for name, agg in _component_aggregates(prefixes).items()],
+        held_scores.over(whole).alias("_held"),
+        (F.row_number().over(first) == 1).alias("_first"),
     )
+    own = F.struct(*[F.col(c) for c in LOG_COLUMNS])
+    score_cols = _score_columns()
+    score = F.struct(*score_cols)
+    new_score = F.coalesce(_scorable(), F.lit(False)) & ~F.array_contains("_held", hundredths_text(_hundredths()))
+    emit = F.when(F.col("_first") & new_score, F.array(own, score)).otherwise(F.array(own))
+    return flagged.select(F.explode(emit).alias("_r")).select("_r.*")
 
 
 def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, documents, quality, readings, scores
-from cohortscope.schemas import LOG_COLUMNS
+from cohortscope.schemas import MEASUREMENT_GROUP
 from cohortscope.sources.tables import Sources
 
 
@@ -106,8 +106,13 @@ class ClassLogRun:
 
     @cached_property
     def log_rows(self) -> DataFrame:
-        """Validated, duplicate-free baseline, daily, recovered and score rows."""
-        return self.accepted.unionByName(scores.so_score_rows(self.accepted)).select(*LOG_COLUMNS).distinct()
+        """Validated, duplicate-free baseline, daily, recovered and score rows.
+
+        One shuffle by measurement group serves both the de-duplication and
+        the score window, so the candidates are computed once.
+        """
+        grouped = quality.accepted(self.checked, partition_by=MEASUREMENT_GROUP)
+        return scores.with_scores(grouped)
 
     @property
     def windows(self) -> DataFrame:
