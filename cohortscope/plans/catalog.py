@@ -318,3 +318,49 @@ def stored_log_audit(spark, root):
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi)
     return quality.stored_log_audit(store.log())
+
+
+# -- streams (run to completion over the files present, then read) ----------
+def stream_client_daily_latest(spark, root):
+    from cohortscope.streaming import latest
+    from cohortscope.streaming.sinks import stream_table
+
+    out = scratch_path(spark, "stream-latest")
+    query = latest.start_client_daily_latest(stream_table(spark, root, "body_entries"), f"{out}/rows", f"{out}/checkpoint")
+    query.awaitTermination()
+    return latest.client_daily_latest_view(spark, f"{out}/rows")
+
+
+def stream_document_flatten(spark, root):
+    from cohortscope.streaming import documents as stream_documents
+    from cohortscope.streaming.sinks import stream_table
+
+    out = scratch_path(spark, "stream-documents")
+    query = stream_documents.start_document_flatten(
+        stream_table(spark, root, "device_documents"), f"{out}/rows", f"{out}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_documents.flattened_view(spark, f"{out}/rows")
+
+
+def _incremental(spark, root, products):
+    from cohortscope.streaming.class_log import IncrementalClassLog
+    from cohortscope.streaming.sinks import stream_table
+
+    sources = read_sources(spark, root)
+    lo, hi = end_date_span(sources)
+    out = scratch_path(spark, "stream-class-log")
+    log = IncrementalClassLog(spark, sources.classes, sources.orders, sources.leaves, f"{out}/tables", lo, hi, products)
+    query = log.start(
+        stream_table(spark, root, "body_entries"), stream_table(spark, root, "device_documents"), f"{out}/checkpoint"
+    )
+    query.awaitTermination()
+    return log
+
+
+def stream_orphan_recovery(spark, root):
+    return _incremental(spark, root, ("recovered",)).view("recovered")
+
+
+def stream_class_log(spark, root):
+    return _incremental(spark, root, ("log", "rejects")).log()
