@@ -61,12 +61,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), schemas.SOURCES[name], name)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-redistribute a scan that arrives in fewer splits than the session
+    has cores (a table stored as one large row group is read by one task).
+
+    Tables stored as many files or row groups already arrive in at least as
+    many splits and are returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_sources(spark: SparkSession, root: str) -> Sources:
-    """All five source tables under one folder."""
+    """All five source tables under one folder.  The two large ones
+    (readings and documents) are spread over all cores if they arrive in too
+    few splits."""
     return Sources(
         classes=read_table(spark, root, "cohort_classes"),
         orders=read_table(spark, root, "class_orders"),
         leaves=read_table(spark, root, "service_leaves"),
-        entries=read_table(spark, root, "body_entries"),
-        documents=read_table(spark, root, "device_documents"),
+        entries=spread(read_table(spark, root, "body_entries"), ["client_id", "date", "key"]),
+        documents=spread(read_table(spark, root, "device_documents"), ["id"]),
     )
