@@ -103,13 +103,44 @@ def enrolment_windows(enrolments_ext: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_enrolments(classes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Clients registered in two classes whose [start, end) periods share days.
+BUCKET_DAYS = 7
+
+
+def week_buckets(start, end) -> "F.Column":
+    """Week numbers (days since 1970-01-01 divided by 7) that the half-open
+    span [start, end) touches; empty for an empty span."""
+    first = F.floor(F.datediff(start, F.lit("1970-01-01")) / BUCKET_DAYS)
+    last = F.floor((F.datediff(end, F.lit("1970-01-01")) - 1) / BUCKET_DAYS)
+    return F.when(F.col("_span_days") > 0, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def overlapping_spans(spans: DataFrame, keys: list[str], span_id: str, start: str, end: str) -> DataFrame:
+    """Pairs (a, b) of spans with the same ``keys`` whose [start, end) share a
+    day, as ``{span_id}_a < {span_id}_b`` with both spans' columns.
 
-    A self-join on client id: the pairs emitted are bounded by the square of a
-    client's registered classes, which is small by nature (a client attends a
-    handful of classes), never by the size of the table.
+    An interval join: each span is listed under every week it touches and
+    spans meet only inside a shared week, so the pairs formed grow with the
+    overlapping pairs, not with the square of a key's spans (a heavy client
+    with many classes or leaves stays linear).  A pair sharing several weeks
+    is formed once per week and collapsed.
     """
+    bucketed = spans.withColumn("_span_days", F.datediff(end, start)).withColumn(
+        "_week", F.explode(week_buckets(F.col(start), F.col(end)))
+    ).drop("_span_days")
+    a = bucketed.select(*keys, "_week", *[F.col(c).alias(f"{c}_a") for c in (span_id, start, end)])
+    b = bucketed.select(*keys, "_week", *[F.col(c).alias(f"{c}_b") for c in (span_id, start, end)])
+    shares_day = (F.col(f"{start}_b") < F.col(f"{end}_a")) & (F.col(f"{start}_a") < F.col(f"{end}_b"))
+    return (
+        a.join(b, [*keys, "_week"])
+        .filter((F.col(f"{span_id}_a") < F.col(f"{span_id}_b")) & shares_day)
+        .drop("_week")
+        .distinct()
+    )
+
+
+def overlapping_enrolments(classes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Clients registered in two classes whose [start, end) periods share days
+    (an interval join bucketed by week, see ``overlapping_spans``)."""
     valid = classes.filter(
         F.col("started_at").isNotNull() & F.col("finished_at").isNotNull() & (F.col("started_at") < F.col("finished_at"))
     ).select(F.col("id").alias("class_id"), "started_at", "finished_at")
@@ -119,21 +150,14 @@ def overlapping_enrolments(classes: DataFrame, orders: DataFrame) -> DataFrame:
         .distinct()
         .join(valid, "class_id")
     )
-    a = regs.select(
+    pairs = overlapping_spans(regs, ["client_id"], "class_id", "started_at", "finished_at")
+    days = F.datediff(F.least("finished_at_a", "finished_at_b"), F.greatest("started_at_a", "started_at_b"))
+    return pairs.select(
         "client_id",
-        F.col("class_id").alias("class_a"),
-        F.col("started_at").alias("a_start"),
-        F.col("finished_at").alias("a_end"),
+        F.col("class_id_a").alias("class_a"),
+        F.col("class_id_b").alias("class_b"),
+        days.cast("int").alias("overlap_days"),
     )
-    b = regs.select(
-        "client_id",
-        F.col("class_id").alias("class_b"),
-        F.col("started_at").alias("b_start"),
-        F.col("finished_at").alias("b_end"),
-    )
-    joined = a.join(b, "client_id").filter(F.col("class_a") < F.col("class_b"))
-    days = F.datediff(F.least("a_end", "b_end"), F.greatest("a_start", "b_start"))
-    return joined.filter(days > 0).select("client_id", "class_a", "class_b", days.cast("int").alias("overlap_days"))
 
 
 def class_date_anomalies(classes: DataFrame, as_of) -> DataFrame:
@@ -159,28 +183,30 @@ def leave_anomalies(leaves: DataFrame, orders: DataFrame, classes: DataFrame) ->
     their class, with the first issue that applies."""
     keys = ["group_class_id", "client_id", "start_date", "finish_date"]
     counted = leaves.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    # Overlap: any other row of the same class and client sharing a day of
-    # [start, finish).  A range self-join within one (class, client) group;
-    # a client's leaves in one class are few.
+    # Overlap: another row of the same class and client sharing a day of
+    # [start, finish).  Distinct spans are numbered within their (class,
+    # client) and paired by the week-bucketed interval join; a span stored
+    # twice overlaps its own copy, which the 'duplicate' issue reports first.
     spans = counted.filter(
         F.col("start_date").isNotNull() & F.col("finish_date").isNotNull() & (F.col("finish_date") > F.col("start_date"))
-    )
-    a = spans.select(*keys, "copies")
-    b = spans.select(
-        "group_class_id",
-        "client_id",
-        F.col("start_date").alias("o_start"),
-        F.col("finish_date").alias("o_finish"),
-    )
-    shared = (F.col("o_start") < F.col("finish_date")) & (F.col("start_date") < F.col("o_finish"))
-    same = (F.col("o_start") == F.col("start_date")) & (F.col("o_finish") == F.col("finish_date"))
-    overlapping = (
-        a.join(b, ["group_class_id", "client_id"])
-        .filter(shared & (~same | (F.col("copies") > 1)))
-        .select(*keys)
-        .distinct()
-        .withColumn("overlaps", F.lit(True))
-    )
+    ).withColumn("_span", F.monotonically_increasing_id())
+    pairs = overlapping_spans(
+        spans.select("group_class_id", "client_id", "_span", "start_date", "finish_date"),
+        ["group_class_id", "client_id"],
+        "_span",
+        "start_date",
+        "finish_date",
+    )
+    ends = [
+        pairs.select(
+            "group_class_id",
+            "client_id",
+            F.col(f"start_date_{side}").alias("start_date"),
+            F.col(f"finish_date_{side}").alias("finish_date"),
+        )
+        for side in ("a", "b")
+    ]
+    overlapping = ends[0].unionByName(ends[1]).distinct().withColumn("overlaps", F.lit(True))
     registered = (
         orders.filter(F.col("aasm_state") == REGISTERED)
         .select("group_class_id", "client_id")
