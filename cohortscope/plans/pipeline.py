@@ -77,7 +77,10 @@ class ClassLogRun:
 
     @cached_property
     def recovered(self) -> DataFrame:
-        return documents.recovered_rows(self.orphans, self.enrolments, self.sources.documents)
+        # only documents dated inside some class window can be orphans, so the
+        # scan of the (wide) document text is pruned to that span
+        docs = self.document_plan.prune(self.sources.documents)
+        return documents.recovered_rows(self.orphans, self.enrolments, docs)
 
     @cached_property
     def candidates(self) -> DataFrame:
