@@ -30,7 +30,7 @@ def backfill_class_log(sources: Sources, store: LogStore, from_date, until_date=
     distinct union of the days' rows not yet stored gives the same table as
     appending each day's new rows in turn.  Returns the appended rows.
     """
-    run = ClassLogRun(sources, from_date, until_date, **sizing)
+    run = ClassLogRun(sources, from_date, until_date, **sizing).checkpoint_candidates()
     store.ensure()
     store.replace_rejects(run.rejected, run.lo, run.hi)
     return store.append(run.log_rows)
@@ -47,7 +47,7 @@ def class_log_replace(sources: Sources, store: LogStore, from_date, until_date=N
     """Recompute end dates after source corrections and replace their stored
     rows (and rejects); dates whose new result is empty are cleared.  Returns
     the stored rows of the range."""
-    run = ClassLogRun(sources, from_date, until_date, **sizing)
+    run = ClassLogRun(sources, from_date, until_date, **sizing).checkpoint_candidates()
     store.ensure()
     store.replace_rejects(run.rejected, run.lo, run.hi)
     store.replace(run.log_rows, run.lo, run.hi)

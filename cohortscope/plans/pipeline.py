@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, documents, quality, readings, scores
 from cohortscope.schemas import MEASUREMENT_GROUP
+from cohortscope.session import shared_dir
 from cohortscope.sources.tables import Sources
 
 
@@ -91,6 +92,17 @@ class ClassLogRun:
     def checked(self) -> DataFrame:
         return quality.with_reason(self.candidates)
 
+    def checkpoint_candidates(self) -> "ClassLogRun":
+        """Materialise the validated candidates once (``checkpoint()`` in the
+        shared checkpoint folder), so rejects, log rows and scores are all
+        derived from them without recomputing the joins and rankings, and a
+        lost executor does not send the run back to the sources."""
+        for name in ("accepted", "log_rows"):
+            self.__dict__.pop(name, None)
+        shared_dir(self.sources.classes.sparkSession)
+        self.__dict__["checked"] = self.checked.checkpoint(eager=True)
+        return self
+
     @property
     def rejected(self) -> DataFrame:
         return quality.rejected(self.checked)

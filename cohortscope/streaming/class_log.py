@@ -129,6 +129,8 @@ class IncrementalClassLog:
         landed = self.landed()
         classes = self.classes.join(affected.withColumnRenamed("class_id", "id"), "id", "left_semi")
         run = ClassLogRun(Sources(classes, landed.orders, landed.leaves, landed.entries, landed.documents), self.lo, self.hi)
+        if "log" in self.products or "rejects" in self.products:
+            run.checkpoint_candidates()
         outputs = {
             "log": (run.log_rows, LOG_SCHEMA),
             "rejects": (run.rejected, REJECT_SCHEMA),
