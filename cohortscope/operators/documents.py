@@ -22,7 +22,7 @@ def document_plan(enrolments: DataFrame, **sizing) -> EnrolmentPlan:
     return EnrolmentPlan.measure(enrolments, F.col("started_at"), F.col("finished_at"), **sizing)
 
 
-def orphan_documents(plan: EnrolmentPlan, documents: DataFrame, entries: DataFrame) -> DataFrame:
+def orphan_documents(plan: EnrolmentPlan, documents: DataFrame, entries: DataFrame, as_of_run: bool = False) -> DataFrame:
     """Documents inside an enrolment's class window (no leave extension) that
     no raw reading links by client, date and document id.
 
@@ -36,19 +36,29 @@ def orphan_documents(plan: EnrolmentPlan, documents: DataFrame, entries: DataFra
     candidates = (
         plan.join(docs.select("id", "member_id", "date", "provider"), "member_id", ["id"])
         .filter((d >= F.col("started_at")) & (d < F.col("finished_at")))
-        .select("class_id", "client_id", F.col("id").alias("document_id"), "date", "provider")
+        .select("class_id", "client_id", F.col("id").alias("document_id"), "date", "provider", "finished_at")
     )
-    keys = candidates.select("client_id", "date", "document_id").distinct()
-    linked = (
+    link = ["client_id", "date", "document_id"]
+    keys = candidates.select(*link).distinct()
+    pointing = (
         plan.prune(entries)
         .filter(F.col("measurement_id").isNotNull())
-        .select("client_id", "date", F.col("measurement_id").alias("document_id"))
-        .join(keys, ["client_id", "date", "document_id"], "left_semi")
-        .distinct()
+        .select("client_id", "date", F.col("measurement_id").alias("document_id"), "created_at")
+        .join(keys, link, "left_semi")
     )
-    return candidates.join(linked, ["client_id", "date", "document_id"], "left_anti").select(
-        "class_id", "client_id", "document_id", "date", "provider"
+    cols = ["class_id", "client_id", "document_id", "date", "provider"]
+    if not as_of_run:
+        return candidates.join(pointing.select(*link).distinct(), link, "left_anti").select(*cols)
+    # As the class's default run saw it: linked only by a reading written
+    # before that run (a reading without a write time counts as written).
+    first_written = pointing.groupBy(*link).agg(
+        F.min(F.coalesce("created_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))).alias("_first")
     )
+    c, l = candidates.alias("c"), first_written.alias("l")
+    cond = [F.col(f"c.{k}") == F.col(f"l.{k}") for k in link] + [
+        F.col("l._first") < F.date_add(F.col("c.finished_at"), 1).cast("timestamp_ntz")
+    ]
+    return c.join(l, cond, "left_anti").select(*cols)
 
 
 def explode_fields(df: DataFrame, data_col: str = "data") -> DataFrame:

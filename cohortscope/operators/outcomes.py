@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.values import DECIMAL_TEXT
 from cohortscope.operators.cohorts import BASELINE_BEFORE
+from cohortscope.operators.readings import seen_by_default_run
 from cohortscope.plans.sizing import EnrolmentPlan
 from cohortscope.schemas import LOG_COLUMNS
 
@@ -57,12 +58,11 @@ def late_readings_for_rerun(plan: EnrolmentPlan, readings: DataFrame) -> DataFra
     day after the class end), which that run could not see."""
     joined = plan.join(plan.prune(readings), "client_id", ["key", "date"])
     d = F.col("date")
-    run_time = F.date_add("finished_at", 1).cast("timestamp_ntz")
     return joined.filter(
         (d >= F.col("started_at"))
         & (d < F.date_add("finished_at", F.col("extension_days")))
         & F.col("created_at").isNotNull()
-        & (F.col("created_at") >= run_time)
+        & ~seen_by_default_run()
     ).select("class_id", "finished_at", "client_id", "key", "date", "created_at")
 
 

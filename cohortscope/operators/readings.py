@@ -34,23 +34,6 @@ EXCLUDED_SUFFIXES = ("min", "max")
 BASELINE = "baseline"
 DAILY = "daily"
 
-LOG_OUTPUT = [
-    "program_id",
-    "class_id",
-    "started_at",
-    "finished_at",
-    "key",
-    "client_id",
-    "week",
-    "which_day",
-    "date",
-    "value",
-    "source",
-    "by_measurements",
-    "user_id",
-]
-
-
 def clean_readings(entries: DataFrame, exclude_suffixes=EXCLUDED_SUFFIXES) -> DataFrame:
     """One text value per reading; empty readings and range-bound keys dropped
     (case-sensitive suffix test on the key as stored); sentinels filled."""
@@ -83,13 +66,28 @@ def plan_for(enrolments_ext: DataFrame, **sizing) -> EnrolmentPlan:
     return EnrolmentPlan.measure(enrolments_ext, lower, upper, **sizing)
 
 
-def readings_in_windows(plan: EnrolmentPlan, readings: DataFrame) -> DataFrame:
+def default_run_time(finished_at="finished_at"):
+    """When the default daily run of a class happens: 00:00 on the day after
+    its end date."""
+    return F.date_add(F.col(finished_at), 1).cast("timestamp_ntz")
+
+
+def seen_by_default_run(created_at="created_at", finished_at="finished_at"):
+    """A reading the class's default run could see: written before the run
+    (a reading without a write time is taken as seen)."""
+    return F.col(created_at).isNull() | (F.col(created_at) < default_run_time(finished_at))
+
+
+def readings_in_windows(plan: EnrolmentPlan, readings: DataFrame, as_of_run: bool = False) -> DataFrame:
     """Clean readings of enrolled clients inside baseline or daily windows,
     one row per enrolment and reading, tagged with ``in_baseline`` and
-    ``in_daily``."""
+    ``in_daily``.  With ``as_of_run`` only readings the class's default run
+    could see are kept."""
     s, f, e = F.col("started_at"), F.col("finished_at"), F.col("extension_days")
     lower, upper = _window_bounds()
     joined = plan.join(plan.prune(readings), "client_id", ["key", "date"])
+    if as_of_run:
+        joined = joined.filter(seen_by_default_run())
     d = F.col("date")
     return (
         joined.filter((d >= lower) & (d < upper))
@@ -139,10 +137,12 @@ def as_log_rows(ranked: DataFrame) -> DataFrame:
     )
 
 
-def baseline_and_daily(plan: EnrolmentPlan, readings: DataFrame, parts=(BASELINE, DAILY)) -> DataFrame:
+def baseline_and_daily(
+    plan: EnrolmentPlan, readings: DataFrame, parts=(BASELINE, DAILY), as_of_run: bool = False
+) -> DataFrame:
     """Baseline and daily log rows (with their ``part``) from one join and one
     ranking."""
-    return as_log_rows(ranked_parts(readings_in_windows(plan, readings), parts))
+    return as_log_rows(ranked_parts(readings_in_windows(plan, readings, as_of_run), parts))
 
 
 def baseline_class_wide(plan: EnrolmentPlan, readings: DataFrame) -> DataFrame:

@@ -304,11 +304,13 @@ def log_lookup(spark, root):
 
 
 def log_drift(spark, root):
-    """Stored log of a backfill against a fresh computation of the same dates."""
+    """The log as the default daily runs stored it (readings written after a
+    class's run left out) against a fresh computation of the same end dates:
+    'new' rows come from late readings, 'stale' rows are those they replace."""
     sources = read_sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
-    jobs.backfill_class_log(sources, store, lo, hi)
+    jobs.backfill_class_log(sources, store, lo, hi, as_of_run=True)
     return quality.log_drift(store.log(), ClassLogRun(sources, lo, hi).log_rows, lo, hi)
 
 

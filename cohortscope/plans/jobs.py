@@ -23,14 +23,18 @@ def default_run_date(today: dt.date | None = None) -> dt.date:
     return (today or dt.date.today()) - dt.timedelta(days=1)
 
 
-def backfill_class_log(sources: Sources, store: LogStore, from_date, until_date=None, **sizing) -> DataFrame:
+def backfill_class_log(
+    sources: Sources, store: LogStore, from_date, until_date=None, as_of_run: bool = False, **sizing
+) -> DataFrame:
     """Append the log of every end date from ``from_date`` to ``until_date``.
 
     Equivalent to the daily job once per date, in any order: appending the
     distinct union of the days' rows not yet stored gives the same table as
     appending each day's new rows in turn.  Returns the appended rows.
+    ``as_of_run`` reproduces what the default daily runs stored (readings
+    written after a class's run are left out).
     """
-    run = ClassLogRun(sources, from_date, until_date, **sizing).checkpoint_candidates()
+    run = ClassLogRun(sources, from_date, until_date, as_of_run=as_of_run, **sizing).checkpoint_candidates()
     store.ensure()
     store.replace_rejects(run.rejected, run.lo, run.hi)
     return store.append(run.log_rows)

@@ -27,8 +27,12 @@ class ClassLogRun:
     enrolment measurements (one aggregate row each) are the only eager steps.
     """
 
-    def __init__(self, sources: Sources, from_date, until_date=None, **sizing):
+    def __init__(self, sources: Sources, from_date, until_date=None, as_of_run: bool = False, **sizing):
+        """``as_of_run`` builds the log as each class's default daily run saw
+        it: only readings written before 00:00 on the day after the class end
+        count, for the rankings and for linking documents."""
         self.sources = sources
+        self.as_of_run = as_of_run
         self.lo, self.hi = cohorts.date_range(from_date, until_date)
         self.sizing = sizing
 
@@ -62,19 +66,25 @@ class ClassLogRun:
 
     @cached_property
     def baseline_and_daily(self) -> DataFrame:
-        return readings.baseline_and_daily(self.reading_plan, self.readings)
+        return readings.baseline_and_daily(self.reading_plan, self.readings, as_of_run=self.as_of_run)
 
     @property
     def baseline(self) -> DataFrame:
-        return readings.baseline_and_daily(self.reading_plan, self.readings, parts=(readings.BASELINE,)).drop("part")
+        return readings.baseline_and_daily(
+            self.reading_plan, self.readings, parts=(readings.BASELINE,), as_of_run=self.as_of_run
+        ).drop("part")
 
     @property
     def daily(self) -> DataFrame:
-        return readings.baseline_and_daily(self.reading_plan, self.readings, parts=(readings.DAILY,)).drop("part")
+        return readings.baseline_and_daily(
+            self.reading_plan, self.readings, parts=(readings.DAILY,), as_of_run=self.as_of_run
+        ).drop("part")
 
     @cached_property
     def orphans(self) -> DataFrame:
-        return documents.orphan_documents(self.document_plan, self.sources.documents, self.sources.entries)
+        return documents.orphan_documents(
+            self.document_plan, self.sources.documents, self.sources.entries, as_of_run=self.as_of_run
+        )
 
     @cached_property
     def recovered(self) -> DataFrame:

@@ -61,3 +61,10 @@ def test_date_parameters():
 
     assert cohorts.date_range("20250127") == (dt.date(2025, 1, 27), dt.date(2025, 1, 27))
     assert cohorts.date_range("2025-01-01", "2025-01-31") == (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
+
+
+def test_log_as_the_default_run_saw_it(spark):
+    # the run of 2025-01-28 00:00 cannot see client 102's reading written on 2025-02-02
+    run = ClassLogRun(golden.sources(spark), golden.RUN_DATE, as_of_run=True)
+    late = (1, 102, "weight", 5, 63, "2025-02-02", "57.0", 8, 0)
+    assert golden.log_tuples(run.log_rows) == sorted(r for r in golden.EXPECTED_LOG if r != late)
