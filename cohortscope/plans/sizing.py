@@ -12,8 +12,9 @@ span its windows need, one aggregate row) and then
 * prunes the scan of readings and documents to that date span (the bounds are
   literals, so they reach the Parquet row-group statistics);
 * broadcasts the enrolments when their measured row count is within
-  ``max_broadcast_rows``: the big side is then joined where it lies, with no
-  shuffle and no hot task;
+  ``max_broadcast_rows`` (default 500,000 rows of seven narrow columns, a few
+  tens of MB, since a broadcast passes through the driver): the big side is
+  then joined where it lies, with no shuffle and no hot task;
 * otherwise salts the join: each big-side row gets a salt from its own
   columns, the enrolment side is replicated over all salts, and the join key
   is ``(client_id, salt)``, which splits any hot client over
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 DEFAULT_SALT_BUCKETS = 16
 
 
