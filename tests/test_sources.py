@@ -28,7 +28,5 @@ def test_retyped_column_stops(spark):
 
 def test_reads_the_test_tables(spark, data_dir):
     src = read_sources(spark, str(data_dir / "sf0.001"))
-    assert src.entries.schema == schemas.ENTRIES or [f.dataType for f in src.entries.schema] == [
-        f.dataType for f in schemas.ENTRIES
-    ]
+    assert [(f.name, f.dataType) for f in src.entries.schema] == [(f.name, f.dataType) for f in schemas.ENTRIES]
     assert src.documents.filter(F.col("id").isNull()).count() == 0
