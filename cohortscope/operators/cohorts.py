@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import whole_weeks
@@ -106,12 +106,12 @@ def enrolment_windows(enrolments_ext: DataFrame) -> DataFrame:
 BUCKET_DAYS = 7
 
 
-def week_buckets(start, end) -> "F.Column":
+def week_buckets(start: Column, end: Column) -> Column:
     """Week numbers (days since 1970-01-01 divided by 7) that the half-open
     span [start, end) touches; empty for an empty span."""
     first = F.floor(F.datediff(start, F.lit("1970-01-01")) / BUCKET_DAYS)
     last = F.floor((F.datediff(end, F.lit("1970-01-01")) - 1) / BUCKET_DAYS)
-    return F.when(F.col("_span_days") > 0, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.datediff(end, start) > 0, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
 def overlapping_spans(spans: DataFrame, keys: list[str], span_id: str, start: str, end: str) -> DataFrame:
@@ -124,9 +124,7 @@ def overlapping_spans(spans: DataFrame, keys: list[str], span_id: str, start: st
     with many classes or leaves stays linear).  A pair sharing several weeks
     is formed once per week and collapsed.
     """
-    bucketed = spans.withColumn("_span_days", F.datediff(end, start)).withColumn(
-        "_week", F.explode(week_buckets(F.col(start), F.col(end)))
-    ).drop("_span_days")
+    bucketed = spans.withColumn("_week", F.explode(week_buckets(F.col(start), F.col(end))))
     a = bucketed.select(*keys, "_week", *[F.col(c).alias(f"{c}_a") for c in (span_id, start, end)])
     b = bucketed.select(*keys, "_week", *[F.col(c).alias(f"{c}_b") for c in (span_id, start, end)])
     shares_day = (F.col(f"{start}_b") < F.col(f"{end}_a")) & (F.col(f"{start}_a") < F.col(f"{end}_b"))
