@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.json_fields import parse_document
 from cohortscope.functions.values import class_day, iso_week, source_code
+from cohortscope.operators.readings import seen_by_default_run
 from cohortscope.plans.sizing import EnrolmentPlan
 
 SKIPPED_PROVIDER = "FileUpload"
@@ -26,39 +27,35 @@ def orphan_documents(plan: EnrolmentPlan, documents: DataFrame, entries: DataFra
     """Documents inside an enrolment's class window (no leave extension) that
     no raw reading links by client, date and document id.
 
-    The candidates (documents of enrolled clients in their windows) are far
-    fewer than readings, so the link test first reduces readings to those
-    pointing at a candidate (a semi-join, whose build side is the candidate
-    keys) and then anti-joins the candidates with that small result.
+    Both sides go through the enrolment join (broadcast or salted, see
+    ``EnrolmentPlan``): candidate documents, and raw readings that carry a
+    document id and fall in the same window.  Only those two per-enrolment
+    sets meet in the anti-join, so readings of clients without a due class
+    never reach a shuffle.  A reading links a document only on its own date,
+    and that date lies in the class window whenever the document's does.
+    With ``as_of_run`` a document counts as linked only by a reading written
+    before the class's default run.
     """
-    docs = plan.prune(documents.filter(F.col("provider") != SKIPPED_PROVIDER))
     d = F.col("date")
+    in_window = (d >= F.col("started_at")) & (d < F.col("finished_at"))
+    docs = plan.prune(documents.filter(F.col("provider") != SKIPPED_PROVIDER))
     candidates = (
         plan.join(docs.select("id", "member_id", "date", "provider"), "member_id", ["id"])
-        .filter((d >= F.col("started_at")) & (d < F.col("finished_at")))
-        .select("class_id", "client_id", F.col("id").alias("document_id"), "date", "provider", "finished_at")
+        .filter(in_window)
+        .select("class_id", "client_id", F.col("id").alias("document_id"), "date", "provider")
     )
-    link = ["client_id", "date", "document_id"]
-    keys = candidates.select(*link).distinct()
-    pointing = (
-        plan.prune(entries)
-        .filter(F.col("measurement_id").isNotNull())
-        .select("client_id", "date", F.col("measurement_id").alias("document_id"), "created_at")
-        .join(keys, link, "left_semi")
-    )
-    cols = ["class_id", "client_id", "document_id", "date", "provider"]
-    if not as_of_run:
-        return candidates.join(pointing.select(*link).distinct(), link, "left_anti").select(*cols)
-    # As the class's default run saw it: linked only by a reading written
-    # before that run (a reading without a write time counts as written).
-    first_written = pointing.groupBy(*link).agg(
-        F.min(F.coalesce("created_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))).alias("_first")
+    pointing = plan.prune(entries).filter(F.col("measurement_id").isNotNull())
+    linked = plan.join(
+        pointing.select("client_id", "date", F.col("measurement_id").alias("document_id"), "created_at"),
+        "client_id",
+        ["document_id", "date"],
+    ).filter(in_window)
+    if as_of_run:
+        linked = linked.filter(seen_by_default_run())
+    link = ["class_id", "client_id", "date", "document_id"]
+    return candidates.join(linked.select(*link).distinct(), link, "left_anti").select(
+        "class_id", "client_id", "document_id", "date", "provider"
     )
-    c, l = candidates.alias("c"), first_written.alias("l")
-    cond = [F.col(f"c.{k}") == F.col(f"l.{k}") for k in link] + [
-        F.col("l._first") < F.date_add(F.col("c.finished_at"), 1).cast("timestamp_ntz")
-    ]
-    return c.join(l, cond, "left_anti").select(*cols)
 
 
 def explode_fields(df: DataFrame, data_col: str = "data") -> DataFrame:
