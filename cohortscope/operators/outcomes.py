@@ -27,7 +27,11 @@ def weekly_results(log_rows: DataFrame) -> DataFrame:
 def weekly_results_wide(weekly: DataFrame) -> DataFrame:
     """Weekly results pivoted: one row per class, client and week, each
     metric's last value of the week in its own column (baseline rows form
-    their own week label, as in the long table)."""
+    their own week label, as in the long table).
+
+    The metric names become columns: Spark finds them with one distinct
+    query over the weekly rows (metric names are a small vocabulary; Spark
+    refuses more than ``spark.sql.pivotMaxValues`` of them)."""
     keys = ["program_id", "class_id", "started_at", "finished_at", "client_id", "week", "user_id"]
     return weekly.groupBy(*keys).pivot("key").agg(F.first("value"))
 

@@ -8,6 +8,11 @@ checkpointed state store; each micro-batch emits only the groups it changed
 (update mode) and the sink lands them under their batch id.  A group's
 current row is its row from the highest batch, so a newer reading replaces
 the day's row and an older late one changes nothing.
+
+Late rows of any age must still count, so the state keeps one small struct
+per (client, key, day) ever seen; for large histories run it with the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``), which keeps
+state on local disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
