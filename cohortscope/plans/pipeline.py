@@ -119,7 +119,9 @@ class ClassLogRun:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return quality.accepted(self.checked)
+        """Valid, distinct candidates, hash-partitioned by measurement group so
+        the score aggregation and window reuse the de-duplication shuffle."""
+        return quality.accepted(self.checked, partition_by=MEASUREMENT_GROUP)
 
     @property
     def scores(self) -> DataFrame:
@@ -136,8 +138,7 @@ class ClassLogRun:
         One shuffle by measurement group serves both the de-duplication and
         the score window, so the candidates are computed once.
         """
-        grouped = quality.accepted(self.checked, partition_by=MEASUREMENT_GROUP)
-        return scores.with_scores(grouped)
+        return scores.with_scores(self.accepted)
 
     @property
     def windows(self) -> DataFrame:
