@@ -281,7 +281,7 @@ def class_log_restart(spark, root):
     store = _store(spark)
     jobs.daily_class_log(sources, store, lo)
     jobs.backfill_class_log(sources, store, lo, hi)
-    return store.in_range(lo, hi)
+    return store.in_range(lo, hi, complete_only=True)
 
 
 def new_log_rows(spark, root):

@@ -9,12 +9,13 @@ unchanged the second time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 
 from cohortscope.operators.cohorts import date_range
 from cohortscope.plans.pipeline import ClassLogRun
-from cohortscope.plans.store import LogStore
+from cohortscope.plans.store import COMPLETED, STARTED, LogStore
 from cohortscope.sources.tables import Sources
 
 
@@ -35,9 +36,13 @@ def backfill_class_log(
     written after a class's run are left out).
     """
     run = ClassLogRun(sources, from_date, until_date, as_of_run=as_of_run, **sizing).checkpoint_candidates()
+    run_id = uuid.uuid4().hex
     store.ensure()
+    store.mark(run.lo, run.hi, STARTED, run_id)
     store.replace_rejects(run.rejected, run.lo, run.hi)
-    return store.append(run.log_rows)
+    appended = store.append(run.log_rows)
+    store.mark(run.lo, run.hi, COMPLETED, run_id)
+    return appended
 
 
 def daily_class_log(sources: Sources, store: LogStore, run_date=None, **sizing) -> DataFrame:
@@ -52,7 +57,10 @@ def class_log_replace(sources: Sources, store: LogStore, from_date, until_date=N
     rows (and rejects); dates whose new result is empty are cleared.  Returns
     the stored rows of the range."""
     run = ClassLogRun(sources, from_date, until_date, **sizing).checkpoint_candidates()
+    run_id = uuid.uuid4().hex
     store.ensure()
+    store.mark(run.lo, run.hi, STARTED, run_id)
     store.replace_rejects(run.rejected, run.lo, run.hi)
     store.replace(run.log_rows, run.lo, run.hi)
+    store.mark(run.lo, run.hi, COMPLETED, run_id)
     return store.in_range(run.lo, run.hi)

@@ -12,6 +12,11 @@ dates whose new result is empty included).  Both are idempotent, so a run
 that stopped part way is completed by running it again with the same
 parameters: an append adds only what is missing, a replace rewrites the same
 dates with the same rows.
+
+Each run also appends marks to ``{root}/runs``: ``started`` for its end dates
+before it writes and ``completed`` after both tables are written.  Readers
+that must not see a half-written date read ``log(complete_only=True)``, which
+keeps the end dates whose latest mark is ``completed``.
 """
 
 from __future__ import annotations
@@ -36,12 +41,24 @@ def _without(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != name])
 
 
+MARK_SCHEMA = T.StructType(
+    [
+        T.StructField("finished_at", T.DateType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("marked_at", T.TimestampNTZType()),
+    ]
+)
+STARTED, COMPLETED = "started", "completed"
+
+
 class LogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/log"
         self.reject_path = f"{self.root}/rejects"
+        self.marks_path = f"{self.root}/runs"
 
     # -- definition -------------------------------------------------------
     def ensure(self) -> "LogStore":
@@ -50,14 +67,40 @@ class LogStore:
         for path, schema in ((self.log_path, LOG_SCHEMA), (self.reject_path, REJECT_SCHEMA)):
             empty = self.spark.createDataFrame([], _nullable(schema))
             empty.write.mode("ignore").partitionBy("finished_at").parquet(path)
+        self.spark.createDataFrame([], MARK_SCHEMA).write.mode("ignore").parquet(self.marks_path)
         return self
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         cols = [f.name for f in schema.fields]
         return self.spark.read.schema(_nullable(schema)).parquet(path).select(*cols)
 
-    def log(self) -> DataFrame:
-        return self._read(self.log_path, LOG_SCHEMA)
+    def log(self, complete_only: bool = False) -> DataFrame:
+        """Stored log rows; with ``complete_only`` only end dates whose last
+        run finished (a run that stopped part way leaves its dates out until
+        it is run again)."""
+        df = self._read(self.log_path, LOG_SCHEMA)
+        if complete_only:
+            df = df.join(self.complete_dates(), "finished_at", "left_semi")
+        return df
+
+    # -- run marks ----------------------------------------------------------
+    def mark(self, lo: dt.date, hi: dt.date, state: str, run_id: str) -> None:
+        """Append one mark per end date lo..hi (marks are never rewritten)."""
+        marks = self.spark.range(1).select(
+            F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("finished_at"),
+            F.lit(state).alias("state"),
+            F.lit(run_id).alias("run_id"),
+            F.localtimestamp().alias("marked_at"),
+        )
+        marks.write.mode("append").parquet(self.marks_path)
+
+    def complete_dates(self) -> DataFrame:
+        """End dates whose latest mark says their run completed."""
+        marks = self.spark.read.schema(MARK_SCHEMA).parquet(self.marks_path)
+        latest = marks.groupBy("finished_at").agg(
+            F.max_by("state", F.struct("marked_at", F.col("state") == COMPLETED)).alias("state")
+        )
+        return latest.filter(F.col("state") == COMPLETED).select("finished_at")
 
     def rejects(self) -> DataFrame:
         return self._read(self.reject_path, REJECT_SCHEMA)
@@ -140,8 +183,8 @@ class LogStore:
             df = df.filter(F.col("date") <= F.lit(until_date))
         return df
 
-    def in_range(self, lo: dt.date, hi: dt.date) -> DataFrame:
-        return self.log().filter(F.col("finished_at").between(F.lit(lo), F.lit(hi)))
+    def in_range(self, lo: dt.date, hi: dt.date, complete_only: bool = False) -> DataFrame:
+        return self.log(complete_only).filter(F.col("finished_at").between(F.lit(lo), F.lit(hi)))
 
 
 def log_table_definition(spark: SparkSession, classes: DataFrame, orders: DataFrame, entries: DataFrame) -> DataFrame:

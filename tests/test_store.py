@@ -80,8 +80,12 @@ def test_restart_after_a_partial_write(spark, tmp_path):
     # a run that stopped after writing part of its rows
     stopped = LogStore(spark, str(tmp_path / "stopped")).ensure()
     part = ClassLogRun(src, "2025-01-27").log_rows.filter(F.col("client_id") == 101).checkpoint()
+    stopped.mark(golden.RUN_DATE, golden.RUN_DATE, "started", "stopped-run")
     stopped._write(part, stopped.log_path, "append")
+    # the half-written date is not visible to readers of complete dates
+    assert stopped.log(complete_only=True).count() == 0 and stopped.log().count() > 0
     jobs.daily_class_log(src, stopped, "2025-01-27")
+    assert _sorted(stopped.log(complete_only=True)) == _sorted(whole.log())
     assert _sorted(stopped.log()) == _sorted(whole.log())
     assert sorted(tuple(r) for r in stopped.rejects().collect()) == sorted(tuple(r) for r in whole.rejects().collect())
 
