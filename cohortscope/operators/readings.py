@@ -61,9 +61,11 @@ def _window_bounds():
 
 def plan_for(enrolments_ext: DataFrame, **sizing) -> EnrolmentPlan:
     """Measure enrolments for the reading windows (baseline start to the end
-    of the extended daily window)."""
+    of the extended daily window).  The span also reaches the class end, so
+    the same measurement serves the document windows ``[start, end)`` even
+    when a negative leave total shortens the daily window."""
     lower, upper = _window_bounds()
-    return EnrolmentPlan.measure(enrolments_ext, lower, upper, **sizing)
+    return EnrolmentPlan.measure(enrolments_ext, lower, F.greatest(upper, F.col("finished_at")), **sizing)
 
 
 def default_run_time(finished_at="finished_at"):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, documents, quality, readings, scores
+from cohortscope.plans.sizing import EnrolmentPlan
 from cohortscope.schemas import MEASUREMENT_GROUP
 from cohortscope.session import shared_dir
 from cohortscope.sources.tables import Sources
@@ -62,7 +63,10 @@ class ClassLogRun:
 
     @cached_property
     def document_plan(self):
-        return documents.document_plan(self.enrolments, **self.sizing)
+        """The reading plan's measurement (its span covers every document
+        window) applied to the enrolments without their extension."""
+        rp = self.reading_plan
+        return EnrolmentPlan(self.enrolments, rp.rows, rp.first_day, rp.end_day, rp.max_broadcast_rows, rp.salt_buckets)
 
     @cached_property
     def baseline_and_daily(self) -> DataFrame:
