@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from cohortscope.operators import outcomes
 from cohortscope.operators.cohorts import date_range
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import COMPLETED, STARTED, LogStore
@@ -64,3 +65,19 @@ def class_log_replace(sources: Sources, store: LogStore, from_date, until_date=N
     store.replace(run.log_rows, run.lo, run.hi)
     store.mark(run.lo, run.hi, COMPLETED, run_id)
     return store.in_range(run.lo, run.hi)
+
+
+def write_weekly_results(store: LogStore, from_date, until_date=None) -> DataFrame:
+    """Write the weekly results table (``{root}/weekly``, every column as
+    text) for the stored log's complete end dates from ``from_date`` to
+    ``until_date``, replacing those end dates.  Returns the written rows."""
+    lo, hi = date_range(from_date, until_date)
+    weekly = outcomes.weekly_results(store.in_range(lo, hi, complete_only=True)).checkpoint(eager=True)
+    (
+        weekly.repartition("finished_at")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("finished_at")
+        .parquet(store.weekly_path)
+    )
+    return weekly

@@ -59,6 +59,7 @@ class LogStore:
         self.log_path = f"{self.root}/log"
         self.reject_path = f"{self.root}/rejects"
         self.marks_path = f"{self.root}/runs"
+        self.weekly_path = f"{self.root}/weekly"
 
     # -- definition -------------------------------------------------------
     def ensure(self) -> "LogStore":

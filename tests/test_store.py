@@ -108,3 +108,13 @@ def test_table_definition(spark):
     assert by["class_id"].data_type == "bigint" and by["week"].data_type == "int" and by["date"].data_type == "date"
     assert not any(r.nullable for r in rows)
     assert "excluded" in by["finished_at"].comment and "0 means no document" in by["by_measurements"].comment
+
+
+def test_weekly_results_table(spark, tmp_path):
+    src = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.daily_class_log(src, store, "2025-01-27")
+    written = jobs.write_weekly_results(store, "2025-01-27", "2025-01-27")
+    stored = spark.read.parquet(store.weekly_path)
+    assert stored.count() == written.count() == len(golden.EXPECTED_LOG) - 1
+    assert all(f.dataType.simpleString() == "string" for f in stored.schema.fields if f.name != "finished_at")
