@@ -8,6 +8,9 @@ DECIMAL(20,6) and the score in hundredths is an integral division
     (20000 * |L| + |W|) div (2 * |W|)
 
 with the sign of L / W, so no intermediate quotient is ever rounded.
+
+A group needs at least ``min_limbs`` limb readings (default 1: any limbs
+present are summed; 4 asks for both arms and both legs).
 """
 
 from __future__ import annotations
@@ -63,9 +66,9 @@ def _components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
     )
 
 
-def _scorable() -> Column:
+def _scorable(min_limbs: int = 1) -> Column:
     return (
-        (F.col("limb_rows") > 0)
+        (F.col("limb_rows") >= max(min_limbs, 1))
         & (F.col("weight_rows") > 0)
         & (F.col("bad_limbs") == 0)
         & (F.col("bad_weights") == 0)
@@ -96,13 +99,13 @@ def _score_columns() -> list[Column]:
     ]
 
 
-def so_score_rows(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
+def so_score_rows(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1) -> DataFrame:
     """One score row per measurement group that has a limb and a weight, all
     of them decimal numbers, and a non-zero weight."""
-    return _components(rows, prefixes).filter(_scorable()).select(*_score_columns())
+    return _components(rows, prefixes).filter(_scorable(min_limbs)).select(*_score_columns())
 
 
-def with_scores(accepted: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
+def with_scores(accepted: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1) -> DataFrame:
     """Accepted rows plus their score rows, in one pass.
 
     ``accepted`` must be distinct and hash-partitioned by the measurement
@@ -131,12 +134,12 @@ def with_scores(accepted: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
     own = F.struct(*[F.col(c) for c in LOG_COLUMNS])
     score_cols = _score_columns()
     score = F.struct(*score_cols)
-    new_score = F.coalesce(_scorable(), F.lit(False)) & ~F.array_contains("_held", hundredths_text(_hundredths()))
+    new_score = F.coalesce(_scorable(min_limbs), F.lit(False)) & ~F.array_contains("_held", hundredths_text(_hundredths()))
     emit = F.when(F.col("_first") & new_score, F.array(own, score)).otherwise(F.array(own))
     return flagged.select(F.explode(emit).alias("_r")).select("_r.*")
 
 
-def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
+def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1) -> DataFrame:
     """The inputs behind each score group: which limbs, their exact sum, the
     weight, and whether the group is scored."""
     comp = _components(rows, prefixes)
@@ -154,5 +157,5 @@ def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
         F.when((F.col("weight_rows") > 0) & (F.col("bad_weights") == 0), F.col("weight"))
         .cast("decimal(18,6)")
         .alias("weight"),
-        F.coalesce(_scorable(), F.lit(False)).alias("scored"),
+        F.coalesce(_scorable(min_limbs), F.lit(False)).alias("scored"),
     )

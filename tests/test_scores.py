@@ -76,3 +76,12 @@ def test_components(spark):
 def test_against_decimal_arithmetic(spark, limbs, weight):
     rows = [_row(f"left_{i}_muscle", v) for i, v in enumerate(limbs)] + [_row("weight", weight)]
     assert _scores(spark, rows) == {(1, 101): _exact(limbs, weight)}
+
+
+def test_minimum_limb_count(spark):
+    rows = [_row("left_arm_muscle", "3.0", doc=1), _row("weight", "80.0", doc=1)] + [
+        _row(k, "3.0", doc=2) for k in ("left_arm_muscle", "right_arm_muscle", "left_leg_muscle", "right_leg_muscle")
+    ] + [_row("weight", "80.0", doc=2)]
+    df = spark.createDataFrame(rows, LOG_SCHEMA)
+    assert {r.by_measurements for r in so_score_rows(df).collect()} == {1, 2}
+    assert {r.by_measurements for r in so_score_rows(df, min_limbs=4).collect()} == {2}
