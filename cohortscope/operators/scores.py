@@ -44,7 +44,7 @@ def _component_aggregates(prefixes=LIMB_PREFIXES) -> dict[str, Column]:
     numeric = v.rlike(DECIMAL_TEXT)
     return {
         "limb_rows": F.count(F.when(limb, 1)),
-        "limb_keys": F.size(F.collect_set(F.when(limb, F.col("key")))),
+        "limb_names": F.collect_set(F.when(limb, F.col("key"))),
         "weight_rows": F.count(F.when(weight, 1)),
         "bad_limbs": F.count(F.when(limb & ~numeric, 1)),
         "bad_weights": F.count(F.when(weight & ~numeric, 1)),
@@ -70,7 +70,7 @@ def _components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
 def _scorable(min_limbs: int = 1) -> Column:
     return (
         (F.col("limb_rows") > 0)
-        & (F.col("limb_keys") >= min_limbs)
+        & (F.size("limb_names") >= min_limbs)
         & (F.col("weight_rows") > 0)
         & (F.col("bad_limbs") == 0)
         & (F.col("bad_weights") == 0)
