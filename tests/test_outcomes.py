@@ -112,3 +112,21 @@ def test_json_field_inventory(spark):
             longest = max(lengths) if lengths else None
             want[(provider, k)] = (docs_ + 1, nulls + (v is None), numeric + is_num, longest)
     assert got == want
+
+
+def test_recover_one_document(spark):
+    src = golden.sources(spark)
+
+    def rows(class_id, document_id):
+        df = documents.recover_one_document(src.classes, src.orders, src.documents, class_id, document_id)
+        return sorted((r.client_id, r.key, r.value, r.week, r.which_day, r.source, r.bad_json) for r in df.collect())
+
+    assert rows(1, 502) == [
+        (101, "left_leg_muscle", "9.1", 51, 16, 12, False),
+        (101, "weight", "79.5", 51, 16, 12, False),
+        (101, "weight_max", "85", 51, 16, 12, False),
+    ]
+    # no window, provider or link test: the linked document 501 is returned too
+    assert [r[1] for r in rows(1, 501)] == ["bmi", "weight"]
+    # member 104 holds no order of class 1; unknown ids give nothing
+    assert rows(1, 506) == [] and rows(99, 502) == [] and rows(1, 999) == []
