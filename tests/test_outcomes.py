@@ -130,3 +130,19 @@ def test_recover_one_document(spark):
     assert [r[1] for r in rows(1, 501)] == ["bmi", "weight"]
     # member 104 holds no order of class 1; unknown ids give nothing
     assert rows(1, 506) == [] and rows(99, 502) == [] and rows(1, 999) == []
+
+
+def test_weekly_results_wide_matches_long(spark):
+    weekly = outcomes.weekly_results(_run(spark).log_rows)
+    wide = outcomes.weekly_results_wide(weekly)
+    long_rows = weekly.collect()
+    groups = {(r.class_id, r.client_id, r.week) for r in long_rows}
+    assert wide.count() == len(groups)
+    cells = {
+        (r.class_id, r.client_id, r.week, k): r[k]
+        for r in wide.collect()
+        for k in wide.columns
+        if k not in ("program_id", "class_id", "started_at", "finished_at", "client_id", "week", "user_id")
+        and r[k] is not None
+    }
+    assert cells == {(r.class_id, r.client_id, r.week, r.key): r.value for r in long_rows}
