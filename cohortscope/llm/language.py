@@ -20,6 +20,10 @@ _SEARCH = dict(
     target_length=8, format=zstd.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0,
 )
 
+# A short block that hardly shrinks is stored plainly, whatever the dictionary.
+# This run costs a few bytes in every language and keeps blocks compressible.
+_FILLER = bytes(64)
+
 
 @dataclass
 class LanguageModel:
@@ -62,7 +66,7 @@ class LanguageModel:
         if not text or not self.samples or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
         data, step = text.lower().encode("utf-8", "surrogatepass"), self.block_bytes
-        blocks = [data[i : i + step] for i in range(0, len(data), step)]
+        blocks = [data[i : i + step] + _FILLER for i in range(0, len(data), step)]
         sizes = dict.fromkeys(self.samples, 0)
         for turn in zip(*self._compressors().values()):
             for lang, coder in zip(sizes, turn):

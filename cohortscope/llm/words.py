@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Digits, small letters and every byte of a non-ASCII character stay; capitals
 # become small letters; all other ASCII characters separate words.
@@ -58,19 +60,18 @@ def row_key(id_col: str, text_col: str) -> Column:
 def per_text(
     docs: DataFrame, keys: list[str], text_col: str, schema: str, rows: Callable[[str | None], tuple]
 ) -> DataFrame:
-    """One output row per input row: its ``keys`` and what ``rows`` makes of the text."""
-    chosen = docs.select(*keys, F.col(text_col).alias("__text"))
-    kept = chosen.drop("__text").schema
-    out = chosen.limit(0).drop("__text").sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    arrow = to_arrow_schema(out)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [rows(t.as_py()) for t in batch.column(len(keys))]
-            columns = [pa.array([m[i] for m in made], f.type) for i, f in enumerate(arrow)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *columns], [*keys, *arrow.names])
-
-    return chosen.mapInArrow(run, StructType([*kept.fields, *out.fields]))
+    """One output row per input row: its ``keys`` and what ``rows`` makes of the text.
+
+    Only the text goes to Python and only the results come back.
+    """
+    shape = StructType.fromDDL(schema)
+    kinds = to_arrow_schema(shape)
+
+    @F.arrow_udf(shape)
+    def made(texts: pa.Array) -> pa.Array:
+        found = [rows(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], k.type) for i, k in enumerate(kinds)], fields=list(kinds))
+
+    # not repeated where a later filter or column uses one of the results
+    call = made.asNondeterministic()(F.col(text_col))
+    return docs.select(*keys, call.alias("__made")).select(*keys, "__made.*")
