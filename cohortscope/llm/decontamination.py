@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortscope.llm.stored import stored
 from cohortscope.llm.words import terms
-from cohortscope.session import scratch_path
 
 _BLOCK = 3  # words in a block of the shift table
 _HITS = "n_words long, spans array<struct<first:int,past:int>>, items array<string>"
@@ -86,9 +86,7 @@ def benchmark_hits(
         rows = benchmark.where(block_of == number).select(F.col(item_col).cast("string"), "text").collect()
         done = done.withColumn("__hits", _search(pattern_sets([tuple(r) for r in rows], window))("__text", "__hits"))
         if number < blocks - 1:
-            path = scratch_path(docs.sparkSession, "benchmark-hits")
-            done.write.parquet(path)
-            done = docs.sparkSession.read.parquet(path)
+            done = stored(done, "benchmark-hits")
     return done.select(*keep, "__hits.*").to(shape)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.components import connected_components
-from cohortscope.session import scratch_path
+from cohortscope.llm.stored import stored
 
 # Allowance for rounding, always towards more comparisons.
 _SLACK = 1e-5
@@ -127,10 +127,7 @@ def near_duplicate_vectors(
     Vectors that are null, zero or hold null or non-finite components link with
     nothing.  Rows with a null id take part; vectors must share one length.
     """
-    spark = vectors.sparkSession
-    path = scratch_path(spark, "unit-vectors")
-    _units(vectors, id_col, vector_col).withColumn("key", F.xxhash64("unit")).write.parquet(path)
-    units = spark.read.parquet(path)
+    units = stored(_units(vectors, id_col, vector_col).withColumn("key", F.xxhash64("unit")), "unit-vectors")
     classes = units.where("unit is not null").groupBy("key").agg(
         F.first("unit").alias("unit"), F.count("*").alias("n"), F.min("id").alias("first")
     )
@@ -140,20 +137,15 @@ def near_duplicate_vectors(
     pivots = [r.unit for r in classes.orderBy(F.xxhash64("key")).limit(wanted).select("unit").collect()]
     if pivots:
         placed = _assign_cells(classes, np.frombuffer(b"".join(map(bytes, pivots))).reshape(len(pivots), -1), radius)
-        path = scratch_path(spark, "cells")
-        placed.write.parquet(path)
-        placed = spark.read.parquet(path)
-        links = _links(placed, min_cosine, block_rows)
-        path = scratch_path(spark, "vector-links")
-        links.write.parquet(path)
-        links = spark.read.parquet(path)
+        links = stored(_links(stored(placed, "cells"), min_cosine, block_rows), "vector-links")
     else:
-        links = spark.createDataFrame([], "a long, b long, n long")
+        links = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
     counts = links.where("a = b").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("others"))
     linked = connected_components(links.where("a <> b").select("a", "b"))
     named = classes.select("key", "n", "first").join(counts, "key", "left").join(linked, F.col("key") == F.col("node"), "left")
     named = named.withColumn("class", F.coalesce("component", "key"))
-    lowest = named.groupBy("class").agg(F.min("first").alias("lowest"))
+    named = stored(named, "vector-classes")
+    lowest = stored(named.groupBy("class").agg(F.min("first").alias("lowest")), "lowest-vectors")
     found = named.join(lowest, "class").select("key", "lowest", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("links"))
     return (
         units.select("id", F.when(F.col("unit").isNotNull(), F.col("key")).alias("key"))

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.llm.stored import stored
 from cohortscope.llm.words import row_key
 
 _DIGIT = re.compile(r"\d")
@@ -76,7 +77,7 @@ def drop_template_lines(
         .select("template", "first")
     )
     dropped = (
-        found.join(recurring, "template")
+        found.join(stored(recurring, "recurring-templates"), "template")
         .where(~F.col("id").eqNullSafe(F.col("first")))
         .groupBy(F.col("row").alias("__key"))
         .agg(F.collect_set("line").alias("__dropped"))

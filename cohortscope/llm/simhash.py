@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.llm.components import connected_components
+from cohortscope.llm.stored import stored
 from cohortscope.llm.words import per_text
-from cohortscope.session import scratch_path
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SEED = 42
@@ -102,18 +102,16 @@ def near_duplicates(
     repeated id counts once in each group it falls into.  Other columns are
     ignored, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     made = per_text(docs, [id_col], text_col, "print long", lambda t: (fingerprint(t, shingle_words),))
-    path = scratch_path(spark, "fingerprints")
-    made.withColumnRenamed(id_col, "id").write.parquet(path)
-    prints = spark.read.parquet(path)
+    prints = stored(made.withColumnRenamed(id_col, "id"), "fingerprints")
 
     firsts = prints.groupBy("print").agg(F.min("id").alias("first"))
     linked = connected_components(fingerprint_links(firsts.select("print"), max_bits))
     classes = firsts.join(linked, firsts["print"] == linked["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("class")
     )
-    lowest = classes.groupBy("class").agg(F.min("first").alias("component_id"))
+    classes = stored(classes, "near-duplicate-classes")
+    lowest = stored(classes.groupBy("class").agg(F.min("first").alias("component_id")), "lowest-documents")
     named = classes.join(lowest, "class").select("print", "component_id")
     return prints.join(named, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"

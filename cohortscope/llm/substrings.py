@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.llm.stored import stored
 from cohortscope.llm.words import row_key, window_hashes, word_hashes, words
-from cohortscope.session import scratch_path
 
 
 def seeds(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +54,6 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     windows it stands for: if the extensions agree everywhere, all those windows
     repeat; if not, each full window is counted by itself.
     """
-    spark = docs.sparkSession
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +76,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     survivors = (
         found.select("row", "seed", "first", "last")
-        .join(repeated, "seed")
+        .join(stored(repeated, "repeated-seeds"), "seed")
         .groupBy("row")
         .agg(F.collect_list(F.struct("first", "last", "alike")).alias("found"))
     )
-    path = scratch_path(spark, "repeated-half-windows")
-    survivors.write.parquet(path)
-    survivors = spark.read.parquet(path)
+    survivors = stored(survivors, "repeated-half-windows")
     sure = survivors.select("row", F.explode(F.filter("found", lambda f: f["alike"])).alias("f")).select(
         "row", F.col("f.first").alias("first"), (F.col("f.last") + window).alias("past")
     )
@@ -98,10 +95,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     unsure = survivors.select("row", F.filter("found", lambda f: ~f["alike"]).alias("open")).where("size(open) > 0")
     windows = rows.join(unsure, "row").select("row", "text", "open").mapInArrow(extend, "row long, first int, full long")
-    path = scratch_path(spark, "full-windows")
-    windows.write.parquet(path)
-    windows = spark.read.parquet(path)
-    again = windows.groupBy("full").count().where("count > 1").select("full")
+    windows = stored(windows, "full-windows")
+    again = stored(windows.groupBy("full").count().where("count > 1").select("full"), "repeated-windows")
     more = windows.join(again, "full").select("row", "first", (F.col("first") + window).alias("past"))
     return sure.unionByName(more).groupBy("row").agg(F.collect_set(F.struct("first", "past")).alias("spans"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import decontamination, language, line_templates, simhash
 from cohortscope.llm.queries import token_digests
-from cohortscope.session import scratch_path
+from cohortscope.llm.stored import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,5 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        path = scratch_path(spark, "corpus")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), "corpus")
     return docs
