@@ -68,6 +68,11 @@ def _clean_text(s: str) -> str:
     return s
 
 
+# A few characters such as 1e999999999 would fill the memory when written out;
+# numbers with more digits than this stay as they are.
+MAX_DIGITS = 1_000_000
+
+
 def number_text(raw: str) -> str:
     """JSON number text in plain decimal notation: 7.055e+01 -> 70.55,
     70.50 -> 70.5, 0.0 -> 0, 85 -> 85."""
@@ -75,8 +80,8 @@ def number_text(raw: str) -> str:
         d = Decimal(raw)
     except InvalidOperation:
         return raw
-    if abs(d.adjusted()) > 1000:
-        return str(d.normalize())
+    if abs(d.adjusted()) > MAX_DIGITS:
+        return raw
     text = format(d, "f")
     if "." in text:
         text = text.rstrip("0").rstrip(".")
@@ -87,20 +92,24 @@ def number_text(raw: str) -> str:
 
 def compact(v) -> str:
     """Compact JSON text of a parsed value (no white space outside strings,
-    numbers as written)."""
-    if v is None:
-        return "null"
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if isinstance(v, _Obj):
-        return "{" + ",".join(json.dumps(_clean_text(k), ensure_ascii=False) + ":" + compact(x) for k, x in v) + "}"
-    if isinstance(v, list):
-        return "[" + ",".join(compact(x) for x in v) + "]"
-    if isinstance(v, _Num):
-        return str(v)
-    return json.dumps(_clean_text(v), ensure_ascii=False)
+    numbers as written).  Keeps its own stack, so depth doesn't matter."""
+    out, todo = [], [(v, "")]
+    while todo:
+        value, before = todo.pop()
+        out.append(before)
+        if isinstance(value, (_Obj, list)):
+            named = isinstance(value, _Obj)
+            out.append("{" if named else "[")
+            todo.append((_Num("}" if named else "]"), ""))
+            items = [(x, json.dumps(_clean_text(k), ensure_ascii=False) + ":") for k, x in value] if named else [(x, "") for x in value]
+            todo += [(x, ("," if i else "") + name) for i, (x, name) in reversed(list(enumerate(items)))]
+        elif isinstance(value, _Num):
+            out.append(str(value))
+        elif value is None or isinstance(value, bool):
+            out.append({None: "null", True: "true", False: "false"}[value])
+        else:
+            out.append(json.dumps(_clean_text(value), ensure_ascii=False))
+    return "".join(out)
 
 
 def scalar_text(v):

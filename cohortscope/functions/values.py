@@ -28,12 +28,12 @@ UNKNOWN_SOURCE = -1
 NO_DOCUMENT = 0
 
 # A decimal number as text: optional sign, digits, optional point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Scores are computed on values read as DECIMAL(20,6): up to 14 integer and
-# 6 fractional digits, which keeps every sum, product and quotient exact.
-SCORE_DECIMAL = "decimal(20,6)"
-SCORE_DECIMAL_TEXT = r"^[+-]?[0-9]{1,14}(\.[0-9]{1,6})?$"
+# Values of usual size, up to 6 integer and 6 fractional digits: every sum,
+# product and quotient of a score stays exact within Spark's integers.
+SCORE_DECIMAL = "decimal(12,6)"
+SCORE_DECIMAL_TEXT = r"^[+-]?[0-9]{1,6}(\.[0-9]{1,6})?\z"
 
 
 def col_(c) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import whole_weeks
@@ -187,7 +187,9 @@ def leave_anomalies(leaves: DataFrame, orders: DataFrame, classes: DataFrame) ->
     # twice overlaps its own copy, which the 'duplicate' issue reports first.
     spans = counted.filter(
         F.col("start_date").isNotNull() & F.col("finish_date").isNotNull() & (F.col("finish_date") > F.col("start_date"))
-    ).withColumn("_span", F.monotonically_increasing_id())
+    )
+    by_date = Window.partitionBy("group_class_id", "client_id").orderBy("start_date", "finish_date")
+    spans = spans.withColumn("_span", F.row_number().over(by_date))
     pairs = overlapping_spans(
         spans.select("group_class_id", "client_id", "_span", "start_date", "finish_date"),
         ["group_class_id", "client_id"],

@@ -10,8 +10,9 @@ from cohortscope.operators.cohorts import BASELINE_BEFORE
 from cohortscope.operators.readings import seen_by_default_run
 from cohortscope.plans.sizing import EnrolmentPlan
 from cohortscope.schemas import LOG_COLUMNS
+from cohortscope.session import shared_dir
 
-CHANGE_DECIMAL = "decimal(30,8)"
+CHANGE_DECIMAL = "decimal(38,16)"
 
 
 def weekly_results(log_rows: DataFrame) -> DataFrame:
@@ -29,11 +30,28 @@ def weekly_results_wide(weekly: DataFrame) -> DataFrame:
     metric's last value of the week in its own column (baseline rows form
     their own week label, as in the long table).
 
-    The metric names become columns: Spark finds them with one distinct
-    query over the weekly rows (metric names are a small vocabulary; Spark
-    refuses more than ``spark.sql.pivotMaxValues`` of them)."""
+    The metric names become columns, in alphabetical order.  Column names don't
+    differ by case, so a name that another metric or a leading column has
+    already taken gets a number: ``weight`` after ``Weight`` is ``weight_2``.
+    The weekly rows are checkpointed, since they are read for the names first."""
     keys = ["program_id", "class_id", "started_at", "finished_at", "client_id", "week", "user_id"]
-    return weekly.groupBy(*keys).pivot("key").agg(F.first("value"))
+    shared_dir(weekly.sparkSession)
+    weekly = weekly.checkpoint(eager=True)
+    metrics = sorted(r[0] for r in weekly.select("key").distinct().collect())
+    return weekly.groupBy(*keys).pivot("key", metrics).agg(F.first("value")).toDF(*unique_names(keys, metrics))
+
+
+def unique_names(taken: list[str], names: list[str]) -> list[str]:
+    """``taken`` and then ``names``, numbered where they differ by case at most."""
+    out, used = list(taken), {n.lower() for n in taken}
+    for name in names:
+        own, number = name, 1
+        while own.lower() in used:
+            number += 1
+            own = f"{name}_{number}"
+        used.add(own.lower())
+        out.append(own)
+    return out
 
 
 def entries_window_extract(plan: EnrolmentPlan, entries: DataFrame) -> DataFrame:
@@ -159,7 +177,7 @@ def baseline_to_final_change(baseline: DataFrame, daily: DataFrame) -> DataFrame
         "baseline_value",
         "final_date",
         "final_value",
-        F.when(both_numeric, diff).cast("decimal(18,6)").alias("change"),
+        F.when(both_numeric, diff).try_cast("decimal(18,6)").alias("change"),
         F.datediff("final_date", "baseline_date").cast("int").alias("days"),
     )
 

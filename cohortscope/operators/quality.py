@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.schemas import KEY_MAX_LENGTH, LOG_COLUMNS, VALUE_MAX_LENGTH
 
-SCORE_TEXT = r"^-?[0-9]+\.[0-9]{2}$"
+SCORE_TEXT = r"^-?[0-9]+\.[0-9]{2}\z"
 
 
 def _any_null(cols=LOG_COLUMNS) -> Column:

@@ -162,12 +162,12 @@ def orphan_rate_by_provider(documents: DataFrame, entries: DataFrame) -> DataFra
     )
 
 
-def approx_active_clients_weekly(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_clients_weekly(entries: DataFrame, log2_size: int = 14) -> DataFrame:
     """Readings and an estimate of distinct clients per ISO week and device.
 
-    HyperLogLog++ keeps a fixed-size sketch per group, so the work grows with
-    the rows but the state does not; rsd 1% keeps every group well within
-    5% of the exact count.
+    The sketch of a group holds its clients themselves while they are few, so
+    small groups are counted exactly, and has a bounded size beyond; with
+    2**14 entries the error stays far below 5%.
     """
     return (
         entries.select(
@@ -179,7 +179,7 @@ def approx_active_clients_weekly(entries: DataFrame, rsd: float = 0.01) -> DataF
         .groupBy("iso_year", "iso_week", "source")
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            F.approx_count_distinct("client_id", rsd).cast("double").alias("clients_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log2_size)).cast("double").alias("clients_estimate"),
         )
     )
 

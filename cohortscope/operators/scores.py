@@ -2,12 +2,13 @@
 
 Per measurement group of log rows (same class, client, week, date, device and
 document) the score is ``round(100 * sum(limb muscle) / max(weight), 2)``.
-The rounding is exact, half away from zero: limbs and weight are read as
-DECIMAL(20,6) and the score in hundredths is an integral division
+The rounding is exact, half away from zero: limbs and weight of usual size are
+read as DECIMAL(12,6) and the score in hundredths is an integral division
 
     (20000 * |L| + |W|) div (2 * |W|)
 
-with the sign of L / W, so no intermediate quotient is ever rounded.
+with the sign of L / W, so no intermediate quotient is ever rounded.  Groups
+with a longer number are rare; they are computed with Python's fractions.
 
 A group needs at least ``min_limbs`` limb readings (default 1: any limbs
 present are summed; 4 asks for both arms and both legs).
@@ -15,11 +16,18 @@ present are summed; 4 asks for both arms and both legs).
 
 from __future__ import annotations
 
+import re
+import sys
+from fractions import Fraction
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscope.functions.values import DECIMAL_TEXT, SCORE_DECIMAL, SCORE_DECIMAL_TEXT, hundredths_text
-from cohortscope.schemas import LOG_COLUMNS, MEASUREMENT_GROUP
+from cohortscope.schemas import LOG_COLUMNS, MEASUREMENT_GROUP, VALUE_MAX_LENGTH
 
 SCORE_KEY = "so_score"
 LIMB_PREFIXES = ("left", "right")
@@ -51,9 +59,56 @@ def _component_aggregates(prefixes=LIMB_PREFIXES) -> dict[str, Column]:
         "out_of_range": F.count(F.when((limb | weight) & numeric & number.isNull(), 1)),
         "limb_sum": F.sum(F.when(limb, number)),
         "weight": F.max(F.when(weight, number)),
+        "limb_values": F.collect_list(F.when(limb, v)),
+        "weight_values": F.collect_list(F.when(weight, v)),
     }
 
 
+_PLAIN_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+
+
+def rounded_text(number: Fraction, places: int) -> str:
+    """A fraction with a fixed number of decimals, rounded half away from zero."""
+    scaled = abs(number) * 10**places
+    digits = str((2 * scaled.numerator + scaled.denominator) // (2 * scaled.denominator)).rjust(places + 1, "0")
+    sign = "-" if number < 0 and digits.strip("0") else ""
+    return f"{sign}{digits[:-places]}.{digits[-places:]}"
+
+
+def exact_components(limbs: list[str], weights: list[str]) -> tuple[str | None, str | None, str | None]:
+    """Limb sum, largest weight and score of a group, for numbers of any length."""
+
+    def numbers(values):
+        return [Fraction(v) for v in values] if all(map(_PLAIN_NUMBER.fullmatch, values)) else []
+
+    limb, weight = numbers(limbs), numbers(weights)
+    score = rounded_text(100 * sum(limb) / max(weight), 2) if limb and weight and max(weight) else None
+    return (
+        rounded_text(sum(limb), 6) if limb else None,
+        rounded_text(max(weight), 6) if weight else None,
+        score if score and len(score) <= VALUE_MAX_LENGTH else None,
+    )
+
+
+def _exact_batch(limbs: pd.Series, weights: pd.Series) -> pd.DataFrame:
+    rows = [(None,) * 3 if a is None else exact_components(list(a), list(b)) for a, b in zip(limbs, weights)]
+    return pd.DataFrame(rows, columns=["limb_sum", "weight", "score"], dtype=object)
+
+
+# Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_exact_udf = F.pandas_udf(
+    _exact_batch, T.StructType([T.StructField(name, T.StringType()) for name in ("limb_sum", "weight", "score")])
+)
+
+
+def _with_exact(groups: DataFrame) -> DataFrame:
+    """Adds ``_exact`` to groups with a number beyond the usual size, else nulls."""
+    wide = F.col("out_of_range") > 0
+    return groups.withColumn("_exact", _exact_udf(F.when(wide, F.col("limb_values")), F.when(wide, F.col("weight_values"))))
+
+
 def _flag(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
     return rows.withColumn("_limb", is_limb(prefixes=prefixes)).withColumn("_weight", F.col("key") == WEIGHT_KEY)
 
@@ -61,9 +116,11 @@ def _flag(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
 def _components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
     flagged = _flag(rows, prefixes).filter(F.col("_limb") | F.col("_weight"))
     aggs = _component_aggregates(prefixes)
-    return flagged.groupBy(*MEASUREMENT_GROUP).agg(
-        *[a.alias(n) for n, a in aggs.items()],
-        F.array_sort(F.collect_set(F.when(F.col("_limb"), F.col("key")))).alias("limbs"),
+    return _with_exact(
+        flagged.groupBy(*MEASUREMENT_GROUP).agg(
+            *[a.alias(n) for n, a in aggs.items()],
+            F.array_sort(F.collect_set(F.when(F.col("_limb"), F.col("key")))).alias("limbs"),
+        )
     )
 
 
@@ -74,8 +131,7 @@ def _scorable(min_limbs: int = 1) -> Column:
         & (F.col("weight_rows") > 0)
         & (F.col("bad_limbs") == 0)
         & (F.col("bad_weights") == 0)
-        & (F.col("out_of_range") == 0)
-        & (F.col("weight") != 0)
+        & F.when(F.col("out_of_range") > 0, F.col("_exact.score").isNotNull()).otherwise(F.col("weight") != 0)
     )
 
 
@@ -87,12 +143,16 @@ def _hundredths() -> Column:
     return F.when(negative & (F.col("limb_sum") != 0), -magnitude).otherwise(magnitude)
 
 
+def _score_text() -> Column:
+    return F.when(F.col("out_of_range") > 0, F.col("_exact.score")).otherwise(hundredths_text(_hundredths()))
+
+
 def _score_columns() -> list[Column]:
     """The 13 log columns of a group's score row."""
     return [
         F.lit(SCORE_KEY).alias("key")
         if c == "key"
-        else hundredths_text(_hundredths()).alias("value")
+        else _score_text().alias("value")
         if c == "value"
         else (F.datediff("date", "started_at") + 1).cast("int").alias("which_day")
         if c == "which_day"
@@ -133,10 +193,11 @@ def with_scores(accepted: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1)
         held_scores.over(whole).alias("_held"),
         (F.row_number().over(first) == 1).alias("_first"),
     )
+    flagged = _with_exact(flagged)
     own = F.struct(*[F.col(c) for c in LOG_COLUMNS])
     score_cols = _score_columns()
     score = F.struct(*score_cols)
-    new_score = F.coalesce(_scorable(min_limbs), F.lit(False)) & ~F.array_contains("_held", hundredths_text(_hundredths()))
+    new_score = F.coalesce(_scorable(min_limbs), F.lit(False)) & ~F.array_contains("_held", _score_text())
     emit = F.when(F.col("_first") & new_score, F.array(own, score)).otherwise(F.array(own))
     return flagged.select(F.explode(emit).alias("_r")).select("_r.*")
 
@@ -145,6 +206,7 @@ def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1
     """The inputs behind each score group: which limbs, their exact sum, the
     weight, and whether the group is scored."""
     comp = _components(rows, prefixes)
+    either = lambda name: F.when(F.col("out_of_range") > 0, F.col(f"_exact.{name}")).otherwise(F.col(name).cast("string"))
     return comp.select(
         "class_id",
         "client_id",
@@ -153,11 +215,11 @@ def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1
         "source",
         "by_measurements",
         "limbs",
-        F.when((F.col("limb_rows") > 0) & (F.col("bad_limbs") == 0), F.col("limb_sum"))
-        .cast("decimal(18,6)")
+        F.when((F.col("limb_rows") > 0) & (F.col("bad_limbs") == 0), either("limb_sum"))
+        .try_cast("decimal(18,6)")
         .alias("limb_sum"),
-        F.when((F.col("weight_rows") > 0) & (F.col("bad_weights") == 0), F.col("weight"))
-        .cast("decimal(18,6)")
+        F.when((F.col("weight_rows") > 0) & (F.col("bad_weights") == 0), either("weight"))
+        .try_cast("decimal(18,6)")
         .alias("weight"),
         F.coalesce(_scorable(min_limbs), F.lit(False)).alias("scored"),
     )

@@ -291,7 +291,7 @@ def new_log_rows(spark, root):
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.daily_class_log(sources, store, lo)
-    return quality.new_log_rows(ClassLogRun(sources, lo, hi).log_rows, store.log())
+    return quality.new_log_rows(ClassLogRun(sources, lo, hi).log_rows, store.in_range(lo, hi))
 
 
 def log_lookup(spark, root):

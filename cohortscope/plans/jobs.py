@@ -41,7 +41,7 @@ def backfill_class_log(
     store.ensure()
     store.mark(run.lo, run.hi, STARTED, run_id)
     store.replace_rejects(run.rejected, run.lo, run.hi)
-    appended = store.append(run.log_rows)
+    appended = store.append(run.log_rows, run.lo, run.hi)
     store.mark(run.lo, run.hi, COMPLETED, run_id)
     return appended
 
@@ -70,14 +70,9 @@ def class_log_replace(sources: Sources, store: LogStore, from_date, until_date=N
 def write_weekly_results(store: LogStore, from_date, until_date=None) -> DataFrame:
     """Write the weekly results table (``{root}/weekly``, every column as
     text) for the stored log's complete end dates from ``from_date`` to
-    ``until_date``, replacing those end dates.  Returns the written rows."""
+    ``until_date``, replacing those end dates; dates without rows are cleared.
+    Returns the written rows."""
     lo, hi = date_range(from_date, until_date)
     weekly = outcomes.weekly_results(store.in_range(lo, hi, complete_only=True)).checkpoint(eager=True)
-    (
-        weekly.repartition("finished_at")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("finished_at")
-        .parquet(store.weekly_path)
-    )
+    store.replace_weekly(weekly, lo, hi)
     return weekly

@@ -63,11 +63,11 @@ class LogStore:
 
     # -- definition -------------------------------------------------------
     def ensure(self) -> "LogStore":
-        """Create both tables if missing (``mode("ignore")`` writes nothing
-        when the folder exists)."""
+        """Create the tables if missing (``mode("ignore")`` writes nothing when
+        the folder exists).  Each starts with one file without rows beside the
+        end-date folders to come: it gives plain readers the column types."""
         for path, schema in ((self.log_path, LOG_SCHEMA), (self.reject_path, REJECT_SCHEMA)):
-            empty = self.spark.createDataFrame([], _nullable(schema))
-            empty.write.mode("ignore").partitionBy("finished_at").parquet(path)
+            self.spark.createDataFrame([], _nullable(schema)).write.mode("ignore").parquet(path)
         self.spark.createDataFrame([], MARK_SCHEMA).write.mode("ignore").parquet(self.marks_path)
         return self
 
@@ -132,14 +132,15 @@ class LogStore:
         rows = df.filter(F.col("finished_at").between(F.lit(lo), F.lit(hi))).select("finished_at").distinct().collect()
         return {r[0] for r in rows}
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Append the rows the log does not hold; return exactly those rows.
+    def append(self, rows: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+        """Append the rows of end dates lo..hi the log does not hold; return
+        exactly those rows.  Only the stored rows of these dates are read.
 
         The difference is checkpointed (cut from its lineage, in the shared
         checkpoint folder) before the write, so the returned frame does not
         re-evaluate against the grown table.
         """
-        fresh = new_log_rows(rows, self.log()).checkpoint(eager=True)
+        fresh = new_log_rows(rows, self.in_range(lo, hi)).checkpoint(eager=True)
         self._write(fresh, self.log_path, "append")
         return fresh
 
@@ -162,6 +163,32 @@ class LogStore:
             self._write(rows, self.log_path, "overwrite")
         self._clear_dates(self.log_path, LOG_SCHEMA, stale)
 
+    def replace_weekly(self, weekly: DataFrame, lo: dt.date, hi: dt.date) -> None:
+        """Make the weekly table hold exactly ``weekly`` for end dates lo..hi.
+
+        The table is partitioned by ``end_date``, a copy of ``finished_at``, so
+        that all columns of the result stay text."""
+        schema = T.StructType([*_nullable(weekly.schema).fields, T.StructField("end_date", T.DateType())])
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.weekly_path)
+        stored = self.spark.read.schema(schema).parquet(self.weekly_path).select("end_date")
+        old = {r[0] for r in stored.filter(F.col("end_date").between(F.lit(lo), F.lit(hi))).distinct().collect()}
+        new = {r[0] for r in weekly.select(F.col("finished_at").cast("date")).distinct().collect()}
+        (
+            weekly.withColumn("end_date", F.col("finished_at").cast("date"))
+            .repartitionByRange("end_date", "class_id", "client_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("end_date")
+            .parquet(self.weekly_path)
+        )
+        for day in sorted(old - new):
+            empty = self.spark.createDataFrame([], weekly.schema)
+            empty.write.mode("overwrite").parquet(f"{self.weekly_path}/end_date={day.isoformat()}")
+
+    def weekly(self) -> DataFrame:
+        """The weekly results table, every column as text."""
+        return self.spark.read.parquet(self.weekly_path).select(*LOG_COLUMNS)
+
     # -- reads ------------------------------------------------------------
     def lookup(
         self,

@@ -14,17 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope import schemas
+from cohortscope.session import shared_dir
 from cohortscope.sources.tables import Sources, conform
 
-# Default source table names in the operational database.
-SOURCE_TABLES = {
-    "cohort_classes": "group_classes",
-    "class_orders": "group_class_orders",
-    "service_leaves": "subscription_service_leaves",
-    "body_entries": "client_entries",
-    "device_documents": "measurements",
-}
-
 
 def _reader(spark: SparkSession, url: str, options: dict, session_init: str | None):
     reader = spark.read.format("jdbc").option("url", url)
@@ -38,26 +30,25 @@ def _reader(spark: SparkSession, url: str, options: dict, session_init: str | No
 def read_jdbc_sources(
     spark: SparkSession,
     url: str,
+    tables: dict[str, str],
+    client_bounds: tuple[int, int],
     options: dict | None = None,
-    tables: dict | None = None,
     session_init: str | None = None,
     slices: int = 64,
-    client_bounds: tuple[int, int] | None = None,
 ) -> Sources:
     """Read the five source tables over JDBC and conform them to fixed schemas.
 
-    ``options`` carries connection settings (driver, user, password, ...).
-    ``client_bounds`` gives the client id range used to cut readings and
-    documents into ``slices`` parallel range queries; without it each table
-    is read by one query.
+    ``tables`` names each source table in the database, and ``options`` carries
+    connection settings (driver, user, password, ...).  ``client_bounds`` gives
+    the client id range used to cut readings and documents into ``slices``
+    parallel range queries, so that no task reads a whole table.
     """
     options = dict(options or {})
     options.setdefault("fetchsize", "10000")
-    names = {**SOURCE_TABLES, **(tables or {})}
 
     def load(name: str, part_col: str | None = None) -> DataFrame:
-        reader = _reader(spark, url, options, session_init).option("dbtable", names[name])
-        if part_col and client_bounds:
+        reader = _reader(spark, url, options, session_init).option("dbtable", tables[name])
+        if part_col:
             reader = (
                 reader.option("partitionColumn", part_col)
                 .option("lowerBound", str(client_bounds[0]))
@@ -111,7 +102,9 @@ def append_new_rows_jdbc(
     query = f"SELECT * FROM {table} WHERE finished_at IN ({in_list})"
     stored = _reader(spark, url, options, None).option("query", query).load()
     stored = stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LOG_SCHEMA.fields])
-    fresh = new_log_rows(rows, stored)
+    shared_dir(spark)
+    # cut from its lineage, else it would be compared again with the grown table
+    fresh = new_log_rows(rows, stored).checkpoint(eager=True)
     writer = fresh.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
     for k, v in options.items():
         writer = writer.option(k, v)

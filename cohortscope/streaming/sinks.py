@@ -18,13 +18,17 @@ def stream_table(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A source table read as a stream of the Parquet files in ``folder``
-    whose names match ``glob`` (default ``{name}.parquet``), with its fixed
-    schema.  New files are picked up as they arrive, in any order."""
-    reader = spark.readStream.schema(schemas.SOURCES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    """A source table read as a stream with its fixed schema: ``{name}.parquet``
+    in ``folder``, whether one file or a folder of part files, or with ``glob``
+    the files in ``folder`` whose names match it.  New files are picked up as
+    they arrive, in any order."""
+    reader = spark.readStream.schema(schemas.SOURCES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # written as a pattern, since a stream takes a plain path for a folder only
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols=()) -> None:

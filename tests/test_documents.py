@@ -98,3 +98,11 @@ def test_real_documents_match_brute_force(spark, data_dir):
         key=repr,
     )
     assert got == _brute_force(raw)
+
+
+def test_extreme_numbers_and_deep_nesting():
+    assert number_text("1e1200") == "1" + "0" * 1200
+    assert number_text("1e-1200") == "0." + "0" * 1199 + "1"
+    assert number_text("1e999999999") == "1e999999999"
+    deep = "[" * 700 + '{"a":[1,null,true,"x"],"b":{}}' + "]" * 700
+    assert flatten_document('{"v": ' + deep + "}") == ("object", [("v", deep)])

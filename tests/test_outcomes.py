@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortscope import schemas
 from cohortscope.functions.json_fields import flatten_document
-from cohortscope.operators import documents, outcomes, quality, reports
+from cohortscope.operators import cohorts, documents, outcomes, quality, reports
 from cohortscope.plans.pipeline import ClassLogRun
 from tests import golden
 
@@ -146,3 +146,40 @@ def test_weekly_results_wide_matches_long(spark):
         and r[k] is not None
     }
     assert cells == {(r.class_id, r.client_id, r.week, r.key): r.value for r in long_rows}
+
+
+def test_wide_columns_never_clash(spark, tmp_path):
+    row = ("1", "2", "2025-01-01", "2025-02-01", "3", "9", "4")
+    keys = ["program_id", "class_id", "started_at", "finished_at", "client_id", "week", "user_id"]
+    weekly = spark.createDataFrame([(*row, k, f"v-{k}") for k in ("weight", "Weight", "week", "weight_2")], [*keys, "key", "value"])
+    wide = outcomes.weekly_results_wide(weekly)
+    assert wide.columns[7:] == ["Weight", "week_2", "weight_2", "weight_2_2"]
+    wide.write.parquet(str(tmp_path / "wide"))
+    assert spark.read.parquet(str(tmp_path / "wide")).first()[7:] == ("v-Weight", "v-week", "v-weight", "v-weight_2")
+
+
+def test_change_too_large_for_its_column_is_null(spark):
+    shape = "class_id long, client_id long, key string, date date, value string"
+    day = dt.date(2025, 1, 1)
+    side = lambda *values: spark.createDataFrame([(1, 2, f"k{i}", day, v) for i, v in enumerate(values)], shape)
+    found = outcomes.baseline_to_final_change(side("1", "0.1234564", "5\n"), side("1000000000001", "0.1234569", "6")).collect()
+    assert [None if r.change is None else float(r.change) for r in sorted(found)] == [None, 0.000001, None]
+
+
+def test_small_groups_of_clients_are_counted_exactly(spark):
+    shape = "date date, source int, client_id long"
+    day = dt.date(2025, 1, 6)
+    rows = [(day + dt.timedelta(weeks=g % 50), g // 50, g * 1000 + c) for g in range(400) for c in range(2 + g % 19)]
+    found = reports.approx_active_clients_weekly(spark.createDataFrame(rows, shape)).collect()
+    assert len(found) == 400 and all(round(r.clients_estimate) == r.readings for r in found)
+
+
+def test_overlapping_leaves_find_each_other(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    leaves = [(1, c, day(s), day(e)) for c in range(60) for s, e in ((2, 5), (4, 9), (9, 12))]
+    leaves = spark.createDataFrame(leaves, schemas.LEAVES).repartition(8)
+    orders = spark.createDataFrame([(1, c, "registered") for c in range(60)], schemas.ORDERS)
+    classes = spark.createDataFrame([(1, 1, 1, 0, "finished", day(1), day(28))], schemas.CLASSES)
+    found = cohorts.leave_anomalies(leaves, orders, classes).collect()
+    assert sorted((r.client_id, r.start_date.day) for r in found) == [(c, s) for c in range(60) for s in (2, 4)]
+    assert {r.issue for r in found} == {"overlap"}

@@ -85,3 +85,20 @@ def test_minimum_limb_count(spark):
     df = spark.createDataFrame(rows, LOG_SCHEMA)
     assert {r.by_measurements for r in so_score_rows(df).collect()} == {1, 2}
     assert {r.by_measurements for r in so_score_rows(df, min_limbs=4).collect()} == {2}
+
+
+def test_numbers_of_any_length_are_exact(spark):
+    cases = [
+        ("30.1234567", "80"), ("99999999999999", "0.000001"), ("1" * 20, "3"), ("0." + "1" * 30, "0." + "7" * 30),
+        ("-0.0000000001", "50"), ("30\n", "80"), ("9" * 32, "0." + "0" * 29 + "1"), ("5", "0.00000000"),
+    ]
+    rows = [r for i, (limb, weight) in enumerate(cases) for r in (_row("left_arm_muscle", limb, i), _row("weight", weight, i))]
+    found = _scores(spark, rows)
+    assert {doc for doc, _ in found} == {0, 1, 2, 3, 4}
+    assert [found[i, 101] for i in range(5)] == [
+        "37.65", "9999999999999900000000.00", "370370370370370370366.67", "14.29", "0.00",
+    ]
+    parts = {r.by_measurements: r for r in score_components(spark.createDataFrame(rows, LOG_SCHEMA)).collect()}
+    assert parts[0].limb_sum == Decimal("30.123457") and parts[0].weight == 80
+    assert parts[1].limb_sum is None and parts[1].weight == Decimal("0.000001") and parts[1].scored
+    assert parts[5].limb_sum is None and not parts[5].scored

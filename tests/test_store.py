@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cohortscope.operators.quality import new_log_rows
 from cohortscope.plans import jobs
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore, log_table_definition
-from cohortscope.schemas import LOG_COLUMNS
+from cohortscope.schemas import LOG_COLUMNS, LOG_SCHEMA
 from cohortscope.sources.tables import Sources
 from tests import golden
 
@@ -115,6 +116,37 @@ def test_weekly_results_table(spark, tmp_path):
     store = LogStore(spark, str(tmp_path / "store"))
     jobs.daily_class_log(src, store, "2025-01-27")
     written = jobs.write_weekly_results(store, "2025-01-27", "2025-01-27")
-    stored = spark.read.parquet(store.weekly_path)
+    stored = store.weekly()
+    assert stored.columns == LOG_COLUMNS
     assert stored.count() == written.count() == len(golden.EXPECTED_LOG) - 1
-    assert all(f.dataType.simpleString() == "string" for f in stored.schema.fields if f.name != "finished_at")
+    assert all(f.dataType.simpleString() == "string" for f in stored.schema.fields)
+
+
+def test_weekly_results_of_an_emptied_end_date_go(spark, tmp_path):
+    src = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.daily_class_log(src, store, "2025-01-27")
+    jobs.write_weekly_results(store, "2025-01-27", "2025-01-27")
+    day = dt.date(2025, 1, 27)
+    store.replace(store.log().limit(0), day, day)
+    jobs.write_weekly_results(store, "2025-01-27", "2025-01-27")
+    assert store.weekly().count() == 0
+
+
+def test_new_log_has_its_columns(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path / "store")).ensure()
+    plain = spark.read.parquet(store.log_path)
+    assert {f.name: f.dataType for f in plain.schema} == {f.name: f.dataType for f in LOG_SCHEMA}
+    assert plain.count() == store.log().count() == 0
+    jobs.daily_class_log(golden.sources(spark), store, "2025-01-27")
+    plain = spark.read.parquet(store.log_path)
+    assert {f.name: f.dataType for f in plain.schema} == {f.name: f.dataType for f in LOG_SCHEMA}
+    assert plain.count() == len(golden.EXPECTED_LOG)
+
+
+def test_new_rows_are_compared_within_the_run_dates(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.daily_class_log(golden.sources(spark), store, "2025-01-27")
+    day = dt.date(2025, 1, 27)
+    plan = new_log_rows(store.log(), store.in_range(day, day))._jdf.queryExecution().toString()
+    assert "finished_at#" in plan and "2025-01-27" in plan.split("PartitionFilters")[-1]
