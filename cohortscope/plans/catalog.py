@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators import cohorts, documents, outcomes, quality, readings, reports
+from cohortscope.operators import cohorts, documents, outcomes, progress, quality, readings, reports
 from cohortscope.plans import jobs
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore, log_table_definition
@@ -240,6 +240,20 @@ def baseline_to_final_change(spark, root):
     return outcomes.baseline_to_final_change(run.baseline, run.daily)
 
 
+def programme_progress_curve(spark, root):
+    run = whole_run(spark, root)
+    return progress.programme_progress_curve(run.baseline, run.daily)
+
+
+def results_after_class(spark, root):
+    run = whole_run(spark, root)
+    return progress.results_after_class(run.daily, run.windows, readings.client_daily_latest(run.readings))
+
+
+def implausible_readings(spark, root):
+    return progress.implausible_readings(read_sources(spark, root).entries)
+
+
 def class_outcome_summary(spark, root):
     run = whole_run(spark, root)
     change = outcomes.baseline_to_final_change(run.baseline, run.daily)

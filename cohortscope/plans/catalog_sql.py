@@ -332,7 +332,64 @@ SELECT w.class_id, w.class_week,
 FROM weeks w"""
 )
 
+_NUMBER = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+
+PROGRAMME_PROGRESS_CURVE = (
+    "WITH base AS ("
+    + BASELINE_READINGS
+    + "), days AS ("
+    + DAILY_LATEST_READINGS
+    + f"""), weekly AS (
+  SELECT *, CAST(ceil(which_day / 7.0) AS INTEGER) AS class_week FROM days
+  WHERE regexp_full_match(value, {_NUMBER}) AND length(value) <= 32
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY class_id, client_id, key, class_week ORDER BY date DESC) = 1
+)
+SELECT w.program_id, w.key, w.class_week, count(*) AS enrolments,
+       CAST(sum(CAST(w.value AS DECIMAL(30,6)) - CAST(b.value AS DECIMAL(30,6))) AS DOUBLE) / count(*) AS mean_change
+FROM weekly w JOIN base b USING (class_id, client_id, key)
+WHERE regexp_full_match(b.value, {_NUMBER}) AND length(b.value) <= 32
+GROUP BY ALL"""
+)
+
+RESULTS_AFTER_CLASS = (
+    "WITH days AS ("
+    + DAILY_LATEST_READINGS
+    + "), spans AS ("
+    + ENROLMENT_WINDOWS
+    + "), latest AS ("
+    + CLIENT_DAILY_LATEST
+    + f"""), final AS (
+  SELECT d.class_id, d.client_id, d.key, d.date AS final_date, d.value AS final_value, s.daily_until
+  FROM days d JOIN spans s USING (class_id, client_id)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY d.class_id, d.client_id, d.key ORDER BY d.date DESC) = 1
+), follow AS (
+  SELECT f.class_id, f.client_id, f.key, l.date AS follow_date, l.value AS follow_value
+  FROM final f JOIN latest l ON l.client_id = f.client_id AND l.key = f.key AND l.date >= f.daily_until
+   AND abs(datediff('day', f.daily_until, l.date) - 90) <= 14
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY f.class_id, f.client_id, f.key
+                             ORDER BY abs(datediff('day', f.daily_until, l.date) - 90), l.date) = 1
+)
+SELECT class_id, client_id, key, final_date, final_value, follow_date, follow_value,
+       CASE WHEN regexp_full_match(final_value, {_NUMBER}) AND regexp_full_match(follow_value, {_NUMBER})
+            THEN CAST(CAST(follow_value AS DECIMAL(30,6)) - CAST(final_value AS DECIMAL(30,6)) AS DECIMAL(18,6)) END AS change
+FROM final LEFT JOIN follow USING (class_id, client_id, key)"""
+)
+
+IMPLAUSIBLE_READINGS = """
+WITH numbers AS (
+  SELECT client_id, date, key, number_value FROM body_entries
+  WHERE number_value IS NOT NULL AND NOT ends_with(key, 'min') AND NOT ends_with(key, 'max')
+), usual AS (
+  SELECT client_id, key, quantile_disc(number_value, 0.5) AS typical FROM numbers GROUP BY ALL
+)
+SELECT client_id, date, key, number_value, typical, CASE WHEN number_value < 0 THEN 'negative' ELSE 'far_off' END AS issue
+FROM numbers JOIN usual USING (client_id, key)
+WHERE number_value < 0 OR typical > 0 AND (number_value > 2 * typical OR number_value * 2 < typical)"""
+
 ORACLES = {
+    "programme_progress_curve": PROGRAMME_PROGRESS_CURVE,
+    "results_after_class": RESULTS_AFTER_CLASS,
+    "implausible_readings": IMPLAUSIBLE_READINGS,
     "finished_cohorts": FINISHED_COHORTS,
     "class_enrolments": CLASS_ENROLMENTS,
     "clean_readings": CLEAN_READINGS,
