@@ -55,15 +55,11 @@ def finished_cohorts(classes: DataFrame, from_date, until_date=None, kinds=DUE_K
 def class_enrolments(cohorts: DataFrame, orders: DataFrame, state=REGISTERED) -> DataFrame:
     """One row per due class and registered client, with class attributes.
 
-    Orders are reduced to distinct (class, client) pairs before the join, so
-    repeated orders never multiply rows; the class side is the small one.
+    Only orders of due classes, the small side, are kept before repeated orders
+    are removed.
     """
-    pairs = (
-        orders.filter(F.col("aasm_state") == state)
-        .select(F.col("group_class_id").alias("class_id"), "client_id")
-        .distinct()
-    )
-    return pairs.join(cohorts, "class_id").select(
+    registered = orders.filter(F.col("aasm_state") == state).select(F.col("group_class_id").alias("class_id"), "client_id")
+    return registered.join(cohorts, "class_id").dropDuplicates(["class_id", "client_id"]).select(
         "class_id", "client_id", "program_id", "user_id", "started_at", "finished_at"
     )
 

@@ -231,17 +231,17 @@ def class_week_retention(spark, root):
 
 
 def enrolment_coverage(spark, root):
-    run = whole_run(spark, root)
+    run = whole_run(spark, root).checkpoint_readings()
     return outcomes.enrolment_coverage(run.enrolments, run.baseline, run.daily, run.orphans)
 
 
 def baseline_to_final_change(spark, root):
-    run = whole_run(spark, root)
+    run = whole_run(spark, root).checkpoint_readings()
     return outcomes.baseline_to_final_change(run.baseline, run.daily)
 
 
 def programme_progress_curve(spark, root):
-    run = whole_run(spark, root)
+    run = whole_run(spark, root).checkpoint_readings()
     return progress.programme_progress_curve(run.baseline, run.daily)
 
 
@@ -255,7 +255,7 @@ def implausible_readings(spark, root):
 
 
 def class_outcome_summary(spark, root):
-    run = whole_run(spark, root)
+    run = whole_run(spark, root).checkpoint_readings()
     change = outcomes.baseline_to_final_change(run.baseline, run.daily)
     return outcomes.class_outcome_summary(run.cohorts, run.enrolments, run.daily, change, run.log_rows)
 

@@ -36,6 +36,7 @@ class ClassLogRun:
         self.as_of_run = as_of_run
         self.lo, self.hi = cohorts.date_range(from_date, until_date)
         self.sizing = sizing
+        self._ranked: DataFrame | None = None
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -72,17 +73,26 @@ class ClassLogRun:
     def baseline_and_daily(self) -> DataFrame:
         return readings.baseline_and_daily(self.reading_plan, self.readings, as_of_run=self.as_of_run)
 
-    @property
-    def baseline(self) -> DataFrame:
+    def _part(self, part: str) -> DataFrame:
+        if self._ranked is not None:
+            return self._ranked.filter(F.col("part") == part).drop("part")
         return readings.baseline_and_daily(
-            self.reading_plan, self.readings, parts=(readings.BASELINE,), as_of_run=self.as_of_run
+            self.reading_plan, self.readings, parts=(part,), as_of_run=self.as_of_run
         ).drop("part")
 
+    @property
+    def baseline(self) -> DataFrame:
+        return self._part(readings.BASELINE)
+
     @property
     def daily(self) -> DataFrame:
-        return readings.baseline_and_daily(
-            self.reading_plan, self.readings, parts=(readings.DAILY,), as_of_run=self.as_of_run
-        ).drop("part")
+        return self._part(readings.DAILY)
+
+    def checkpoint_readings(self) -> "ClassLogRun":
+        """Rank the baseline and daily readings once, for reports that use both."""
+        shared_dir(self.sources.classes.sparkSession)
+        self._ranked = self.baseline_and_daily.checkpoint(eager=True)
+        return self
 
     @cached_property
     def orphans(self) -> DataFrame:
@@ -94,7 +104,8 @@ class ClassLogRun:
     def recovered(self) -> DataFrame:
         # only documents dated inside some class window can be orphans, so the
         # scan of the (wide) document text is pruned to that span
-        docs = self.document_plan.prune(self.sources.documents)
+        # and to the providers that orphans come from
+        docs = self.document_plan.prune(self.sources.documents).filter(F.col("provider") != documents.SKIPPED_PROVIDER)
         return documents.recovered_rows(self.orphans, self.enrolments, docs)
 
     @cached_property

@@ -1,6 +1,8 @@
 """Physical plans: no cartesian or nested-loop joins, no unpartitioned windows,
 Python only for document text, filters pushed to the readings scan."""
 
+import re
+
 import pytest
 
 from cohortscope.plans import catalog
@@ -33,10 +35,13 @@ def test_no_cartesian_or_nested_loop(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["class_log_rows", "daily_latest_readings", "baseline_readings", "weekly_results"])
-def test_python_only_for_documents(spark, data_dir, name):
+def test_python_only_for_documents_and_long_numbers(spark, data_dir, name):
     plan = _plan(getattr(catalog, name)(spark, str(data_dir / "sf0.001")))
     assert "BatchEvalPython" not in plan
-    assert plan.count("ArrowEvalPython") <= 1
+    # document text, and scores with numbers too long for Spark's decimals
+    used = re.findall(r"ArrowEvalPython \[(\w+)\(", plan)
+    assert len(used) == plan.count("ArrowEvalPython") <= 2
+    assert len(set(used)) == len(used) and set(used) <= {"_parse_batch", "_exact_batch"}
 
 
 def test_readings_scan_is_pruned_and_ranked_before_shuffle(spark, data_dir):
