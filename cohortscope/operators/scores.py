@@ -59,8 +59,8 @@ def _component_aggregates(prefixes=LIMB_PREFIXES) -> dict[str, Column]:
         "out_of_range": F.count(F.when((limb | weight) & numeric & number.isNull(), 1)),
         "limb_sum": F.sum(F.when(limb, number)),
         "weight": F.max(F.when(weight, number)),
-        "limb_values": F.collect_list(F.when(limb, v)),
-        "weight_values": F.collect_list(F.when(weight, v)),
+        "long_limbs": F.collect_list(F.when(limb & numeric & number.isNull(), v)),
+        "long_weights": F.collect_list(F.when(weight & numeric & number.isNull(), v)),
     }
 
 
@@ -104,9 +104,14 @@ _exact_udf = F.pandas_udf(
 
 
 def _with_exact(groups: DataFrame) -> DataFrame:
-    """Adds ``_exact`` to groups with a number beyond the usual size, else nulls."""
-    wide = F.col("out_of_range") > 0
-    return groups.withColumn("_exact", _exact_udf(F.when(wide, F.col("limb_values")), F.when(wide, F.col("weight_values"))))
+    """Adds ``_exact`` to groups with a number beyond the usual size, else nulls.
+    Only the long numbers and the result for the others go to Python."""
+
+    def numbers(long: str, others: str) -> Column:
+        found = F.array_compact(F.array_append(long, F.col(others).cast("string")))
+        return F.when(F.col("out_of_range") > 0, found)
+
+    return groups.withColumn("_exact", _exact_udf(numbers("long_limbs", "limb_sum"), numbers("long_weights", "weight")))
 
 
 def _flag(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
