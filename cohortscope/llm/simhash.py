@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,23 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(majority.view("<i8")[0])
 
 
+def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Of all links within a small group, just enough to connect what belongs
+    together: fewer than the group has members."""
+    near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= max_bits
+    free, links = np.ones(len(prints), bool), []
+    for first in range(len(prints)):
+        todo = [first] if free[first] else []
+        free[first] = False
+        while todo:
+            at = todo.pop()
+            found = np.flatnonzero(near[at] & free).tolist()
+            free[found] = False
+            links += [(int(prints[at]), int(prints[i])) for i in found]
+            todo += found
+    return links
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int, bucket_rows: int = 256) -> DataFrame:
     """Links ``(a, b)`` that join every pair of the distinct fingerprints
     ``(print)`` within ``max_bits`` differing bits, directly or through others.
@@ -64,11 +83,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int, bucket_rows: int = 256)
     )
     sized = variants.withColumn("size", F.count("*").over(Window.partitionBy("entry"))).where("size > 1")
 
-    near = lambda x: (x > F.col("a")) & (F.bit_count(x.bitwiseXOR(F.col("a"))) <= max_bits)
     groups = sized.where(F.col("size") <= bucket_rows).groupBy("entry").agg(F.collect_list("print").alias("prints"))
-    pairs = groups.select("prints", F.explode("prints").alias("a")).select(
-        "a", F.explode(F.filter("prints", near)).alias("b")
-    )
+    near = lambda a, b: (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
+    linked = groups.where(F.exists("prints", lambda a: F.exists("prints", lambda b: near(a, b))))
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [link for group in batch.column(0) for link in spanning_links(group.values.to_numpy(), max_bits)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    pairs = linked.select("prints").mapInArrow(span, "a long, b long")
 
     crowded = sized.where(F.col("size") > bucket_rows).select("print").distinct()
     reached = crowded.select("print", F.explode(_longs(_flips((max_bits + 1) // 2))).alias("flip")).select(
