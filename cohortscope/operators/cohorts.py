@@ -11,6 +11,7 @@ from cohortscope.functions.values import whole_weeks
 
 DUE_KINDS = (0, 2)
 DUE_STATE = "finished"
+RUNNING_STATES = ("ongoing", "finished")
 REGISTERED = "registered"
 BASELINE_BEFORE = 7
 BASELINE_AFTER = 3
@@ -38,11 +39,25 @@ def finished_cohorts(classes: DataFrame, from_date, until_date=None, kinds=DUE_K
     The filter is on plain columns, so it reaches the Parquet scan.
     """
     lo, hi = date_range(from_date, until_date)
-    return classes.filter(
-        F.col("kind").isin(list(kinds))
-        & (F.col("aasm_state") == state)
-        & F.col("finished_at").between(F.lit(lo), F.lit(hi))
-    ).select(
+    return _attributes(
+        classes.filter(
+            F.col("kind").isin(list(kinds))
+            & (F.col("aasm_state") == state)
+            & F.col("finished_at").between(F.lit(lo), F.lit(hi))
+        )
+    )
+
+
+def running_cohorts(classes: DataFrame, as_of, kinds=DUE_KINDS, states=RUNNING_STATES) -> DataFrame:
+    """Classes of the given kinds and states that started by ``as_of``."""
+    day = F.lit(_as_date(as_of))
+    return _attributes(
+        classes.filter(F.col("kind").isin(list(kinds)) & F.col("aasm_state").isin(list(states)) & (F.col("started_at") <= day))
+    )
+
+
+def _attributes(classes: DataFrame) -> DataFrame:
+    return classes.select(
         F.col("id").alias("class_id"),
         "program_id",
         "user_id",
@@ -99,6 +114,31 @@ def enrolment_windows(enrolments_ext: DataFrame) -> DataFrame:
     )
 
 
+def touched_end_dates(windows: DataFrame, entries: DataFrame, since) -> DataFrame:
+    """End dates with an enrolment that readings written or changed at or after
+    ``since`` may affect, and the number of those readings.
+
+    A reading affects an enrolment if its day lies in any of the windows; it
+    counts once for each end date, in however many classes the client is.
+    """
+    moment = F.lit(str(since)).cast("timestamp_ntz")
+    changed = entries.filter((F.col("created_at") >= moment) | (F.col("updated_at") >= moment))
+    changed = changed.groupBy("client_id", "date").agg(F.count("*").alias("n"))
+    day = F.col("date")
+    inside = (
+        ((day >= F.col("baseline_from")) & (day < F.col("baseline_until")))
+        | ((day >= F.col("started_at")) & (day < F.greatest("daily_until", "document_until")))
+    )
+    return (
+        changed.join(windows, "client_id")
+        .filter(inside)
+        .select("finished_at", "client_id", "date", "n")
+        .distinct()
+        .groupBy("finished_at")
+        .agg(F.sum("n").alias("changed_readings"))
+    )
+
+
 BUCKET_DAYS = 7
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.json_fields import parse_document
-from cohortscope.functions.values import class_day, iso_week, source_code
+from cohortscope.functions.values import class_day, is_decimal_text, iso_week, source_code
 from cohortscope.operators.readings import seen_by_default_run
 from cohortscope.plans.sizing import EnrolmentPlan
 
@@ -165,3 +165,36 @@ def document_parse_failures(documents: DataFrame) -> DataFrame:
         F.length("data").cast("int").alias("data_length"),
         F.col("_p.kind").alias("kind"),
     )
+
+
+def partly_synced_documents(documents: DataFrame, entries: DataFrame, tolerance: str = "0.05") -> DataFrame:
+    """Fields of linked documents that no reading holds (``missing``) or that
+    readings hold with another number (``different``).
+
+    Only fields whose name is in use as a metric count.  Readings keep one
+    decimal, hence the ``tolerance``.
+    """
+    of_document = [F.col("measurement_id").alias("document_id"), "client_id"]
+    pointing = entries.where(F.col("measurement_id").isNotNull())
+    synced = documents.where(F.col("provider") != SKIPPED_PROVIDER).select(
+        F.col("id").alias("document_id"), F.col("member_id").alias("client_id"), "date", "data"
+    )
+    synced = synced.join(pointing.select(*of_document).distinct(), ["document_id", "client_id"], "left_semi")
+    fields = explode_fields(synced).where(~F.col("bad_json") & F.col("value").isNotNull())
+    fields = fields.join(entries.select("key").distinct(), "key", "left_semi")
+    filled = pointing.where(F.col("number_value").isNotNull() | F.col("string_value").isNotNull())
+    filled = filled.select(*of_document, "key", "number_value", F.lit(1).alias("filled"))
+    # digits after the sixth only matter as "a little more", which one digit says
+    short = F.regexp_replace("value", r"^([+-]?[0-9]+\.[0-9]{6})[0-9]*[1-9][0-9]*\z", "$11").try_cast("decimal(30,7)")
+    near = F.abs(short - F.col("number_value")) <= F.lit(tolerance).cast("decimal(9,7)")
+    issue = F.when(F.col("readings") == 0, "missing").when(
+        is_decimal_text("document_value") & ~F.coalesce("near", F.lit(False)), "different"
+    )
+    return (
+        fields.join(filled, ["document_id", "client_id", "key"], "left")
+        .groupBy("document_id", "key", "client_id", "date", F.col("value").alias("document_value"))
+        .agg(F.count("filled").alias("readings"), F.max(near).alias("near"))
+        .withColumn("issue", issue)
+        .where(F.col("issue").isNotNull())
+        .drop("readings", "near")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import DECIMAL_TEXT, ends_with_any
+from cohortscope.operators import cohorts, readings
 from cohortscope.operators.outcomes import CHANGE_DECIMAL
 from cohortscope.operators.readings import EXCLUDED_SUFFIXES
 from cohortscope.schemas import VALUE_MAX_LENGTH
@@ -64,10 +65,10 @@ def results_after_class(
         F.date_add(target, within_days).alias("to_day"),
     ).where("from_day <= to_day")
     wanted = wanted.withColumn("week", F.explode(F.sequence(week(F.col("from_day")), week(F.col("to_day")))))
-    readings = latest.select("client_id", "key", F.col("date").alias("follow_date"), F.col("value").alias("follow_value"))
+    later = latest.select("client_id", "key", F.col("date").alias("follow_date"), F.col("value").alias("follow_value"))
     nearest = F.struct(F.abs(F.datediff("follow_date", "target")), "follow_date", "follow_value")
     follow = (
-        wanted.join(readings.withColumn("week", week(F.col("follow_date"))), ["client_id", "key", "week"])
+        wanted.join(later.withColumn("week", week(F.col("follow_date"))), ["client_id", "key", "week"])
         .where(F.col("follow_date").between(F.col("from_day"), F.col("to_day")))
         .groupBy(*ENROLMENT_KEY)
         .agg(F.min(nearest).alias("nearest"))
@@ -92,3 +93,35 @@ def implausible_readings(entries: DataFrame, factor: float = 2, exclude_suffixes
     return numbers.join(typical, ["client_id", "key"]).withColumn("issue", issue).where("issue is not null").select(
         "client_id", "date", "key", "number_value", "typical", "issue"
     )
+
+
+def running_class_report(
+    classes: DataFrame, orders: DataFrame, leaves: DataFrame, entries: DataFrame, as_of, **sizing
+) -> DataFrame:
+    """How each participant of a running class is doing on the day ``as_of``:
+    the day of the class, the latest reading and the change in weight.
+
+    A class runs for a participant until its end and their leave extension.
+    Later readings are ignored; participants without readings are listed too.
+    """
+    day = F.lit(cohorts.date_range(as_of)[0])
+    enrolled = cohorts.class_enrolments(cohorts.running_cohorts(classes, as_of), orders)
+    enrolled = cohorts.with_extension(enrolled, cohorts.leave_extension(leaves))
+    enrolled = enrolled.where(F.date_add("finished_at", F.col("extension_days")) > day)
+    plan = readings.plan_for(enrolled, **sizing)
+    found = readings.baseline_and_daily(plan, readings.clean_readings(entries.where(F.col("date") <= day)))
+    daily, weight = F.col("part") == readings.DAILY, F.col("key") == "weight"
+    latest = found.groupBy("class_id", "client_id").agg(
+        F.max(F.when(daily, F.col("date"))).alias("last_date"),
+        F.max(F.when(~daily & weight, F.col("value"))).alias("baseline_weight"),
+        F.max(F.when(daily & weight, F.struct("date", "value"))).alias("latest"),
+    )
+    return (
+        enrolled.join(latest, ["class_id", "client_id"], "left")
+        .withColumn("latest_weight", F.col("latest.value"))
+        .select(
+            "class_id", "client_id", "user_id", (F.datediff(day, "started_at") + 1).alias("which_day"), "last_date",
+            F.datediff(day, "last_date").alias("silent_days"), "baseline_weight", "latest_weight",
+            _change("latest_weight", "baseline_weight").try_cast("decimal(18,6)").alias("weight_change"),
+        )
+    )

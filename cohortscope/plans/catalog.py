@@ -146,6 +146,11 @@ def recover_one_document(spark, root):
     return documents.recover_one_document(s.classes, s.orders, s.documents, first[0], first[1])
 
 
+def partly_synced_documents(spark, root):
+    s = read_sources(spark, root)
+    return documents.partly_synced_documents(s.documents, s.entries)
+
+
 def document_parse_failures(spark, root):
     return documents.document_parse_failures(read_sources(spark, root).documents)
 
@@ -250,6 +255,13 @@ def results_after_class(spark, root):
     return progress.results_after_class(run.daily, run.windows, readings.client_daily_latest(run.readings))
 
 
+def running_class_report(spark, root):
+    """Every running class four weeks before the latest class end."""
+    s = read_sources(spark, root)
+    day = end_date_span(s)[1] - dt.timedelta(weeks=4)
+    return progress.running_class_report(s.classes, s.orders, s.leaves, s.entries, day)
+
+
 def implausible_readings(spark, root):
     return progress.implausible_readings(read_sources(spark, root).entries)
 
@@ -288,6 +300,30 @@ def class_log_replace(spark, root):
     return jobs.class_log_replace(sources, store, lo, hi)
 
 
+def class_log_catch_up(spark, root):
+    """A log as the daily runs stored it, caught up with the last 90 days' writes."""
+    sources = read_sources(spark, root)
+    lo, hi = end_date_span(sources)
+    last = sources.entries.agg(F.max(F.greatest("created_at", "updated_at"))).first()[0] or dt.datetime.now()
+    store = _store(spark)
+    jobs.backfill_class_log(sources, store, lo, hi, as_of_run=True)
+    jobs.write_weekly_results(store, lo, hi)
+    return jobs.class_log_catch_up(sources, store, last - dt.timedelta(days=90), lo, hi)
+
+
+def erase_clients(spark, root):
+    """Everyone in the class with the smallest id that has a log, erased after a
+    backfill of all classes."""
+    sources = read_sources(spark, root)
+    lo, hi = end_date_span(sources)
+    store = _store(spark)
+    jobs.backfill_class_log(sources, store, lo, hi)
+    jobs.write_weekly_results(store, lo, hi)
+    enrolled = ClassLogRun(sources, lo, hi).enrolments
+    first = enrolled.agg(F.min("class_id")).first()[0]
+    return jobs.erase_clients(store, [r[0] for r in enrolled.where(F.col("class_id") == first).select("client_id").collect()])
+
+
 def class_log_restart(spark, root):
     """A backfill that stopped after its first end date, started again."""
     sources = read_sources(spark, root)

@@ -1,4 +1,4 @@
-"""Batch jobs over the stored log: daily, backfill, replace and restart.
+"""Batch jobs over the stored log: daily, backfill, replace, catch-up and erasure.
 
 Each job computes the class log for its end dates in one plan, validates it,
 then writes.  Rejected rows of the run's end dates replace earlier rejects of
@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortscope.operators import outcomes
-from cohortscope.operators.cohorts import date_range
+from cohortscope.operators.cohorts import date_range, touched_end_dates
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import COMPLETED, STARTED, LogStore
+from cohortscope.session import shared_dir
 from cohortscope.sources.tables import Sources
 
 
@@ -53,26 +57,71 @@ def daily_class_log(sources: Sources, store: LogStore, run_date=None, **sizing)
     return backfill_class_log(sources, store, day, day, **sizing)
 
 
-def class_log_replace(sources: Sources, store: LogStore, from_date, until_date=None, **sizing) -> DataFrame:
+def class_log_replace(
+    sources: Sources, store: LogStore, from_date, until_date=None, only: list[dt.date] | None = None, **sizing
+) -> DataFrame:
     """Recompute end dates after source corrections and replace their stored
-    rows (and rejects); dates whose new result is empty are cleared.  Returns
-    the stored rows of the range."""
+    rows (and rejects); dates whose new result is empty are cleared.  With
+    ``only`` just those dates of the range are replaced.  Returns the stored
+    rows of the range."""
+    if only is not None:
+        sources = replace(sources, classes=sources.classes.filter(F.col("finished_at").isin(only)))
     run = ClassLogRun(sources, from_date, until_date, **sizing).checkpoint_candidates()
     run_id = uuid.uuid4().hex
     store.ensure()
-    store.mark(run.lo, run.hi, STARTED, run_id)
-    store.replace_rejects(run.rejected, run.lo, run.hi)
-    store.replace(run.log_rows, run.lo, run.hi)
-    store.mark(run.lo, run.hi, COMPLETED, run_id)
+    store.mark(run.lo, run.hi, STARTED, run_id, only)
+    store.replace_rejects(run.rejected, run.lo, run.hi, only)
+    store.replace(run.log_rows, run.lo, run.hi, only)
+    store.mark(run.lo, run.hi, COMPLETED, run_id, only)
     return store.in_range(run.lo, run.hi)
 
 
-def write_weekly_results(store: LogStore, from_date, until_date=None) -> DataFrame:
+def class_log_catch_up(sources: Sources, store: LogStore, since, from_date, until_date=None, **sizing) -> DataFrame:
+    """Bring the stored tables up to date with readings written or changed at or
+    after ``since``.
+
+    Only the end dates with an enrolment that such a reading touches are
+    computed again; their log, rejects and weekly results are replaced.
+    Returns these dates with the changed readings and the log rows now stored.
+    """
+    run = ClassLogRun(sources, from_date, until_date, **sizing)
+    touched = touched_end_dates(run.windows, run.reading_plan.prune(sources.entries), since)
+    shared_dir(store.spark)
+    touched = touched.checkpoint(eager=True)
+    dates = sorted(r[0] for r in touched.select("finished_at").collect())  # one for each day at most
+    store.ensure()
+    if dates:
+        class_log_replace(sources, store, dates[0], dates[-1], dates, **sizing)
+        write_weekly_results(store, dates[0], dates[-1], dates)
+    rows = store.log().filter(F.col("finished_at").isin(dates)).groupBy("finished_at").agg(F.count("*").alias("log_rows"))
+    return touched.join(rows, "finished_at", "left").select(
+        "finished_at", "changed_readings", F.coalesce("log_rows", F.lit(0)).cast("long").alias("log_rows")
+    )
+
+
+def erase_clients(store: LogStore, client_ids: Iterable[int | None]) -> DataFrame:
+    """Remove the given clients from all stored tables, as a privacy request asks.
+
+    Returns one row per client and table with the number of rows removed.  The
+    source tables stay as they are; temporary copies in the checkpoint folder go
+    when that folder is cleaned.
+    """
+    shared_dir(store.spark)
+    ids = sorted({i for i in client_ids if i is not None})
+    return store.ensure().erase(store.spark.createDataFrame([(i,) for i in ids], "client_id long"))
+
+
+def write_weekly_results(
+    store: LogStore, from_date, until_date=None, only: list[dt.date] | None = None
+) -> DataFrame:
     """Write the weekly results table (``{root}/weekly``, every column as
     text) for the stored log's complete end dates from ``from_date`` to
-    ``until_date``, replacing those end dates; dates without rows are cleared.
-    Returns the written rows."""
+    ``until_date``, or of those in ``only``, replacing those end dates; dates
+    without rows are cleared.  Returns the written rows."""
     lo, hi = date_range(from_date, until_date)
-    weekly = outcomes.weekly_results(store.in_range(lo, hi, complete_only=True)).checkpoint(eager=True)
-    store.replace_weekly(weekly, lo, hi)
+    log = store.in_range(lo, hi, complete_only=True)
+    if only is not None:
+        log = log.filter(F.col("finished_at").isin(only))
+    weekly = outcomes.weekly_results(log).checkpoint(eager=True)
+    store.replace_weekly(weekly, lo, hi, only)
     return weekly

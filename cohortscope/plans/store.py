@@ -22,6 +22,7 @@ keeps the end dates whose latest mark is ``completed``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ MARK_SCHEMA = T.StructType(
 )
 STARTED, COMPLETED = "started", "completed"
 
+# Weekly results are text throughout; ``end_date`` is the partition.
+WEEKLY_SCHEMA = T.StructType(
+    [*(T.StructField(c, T.StringType()) for c in LOG_COLUMNS), T.StructField("end_date", T.DateType())]
+)
+
 
 class LogStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -69,6 +75,7 @@ class LogStore:
         for path, schema in ((self.log_path, LOG_SCHEMA), (self.reject_path, REJECT_SCHEMA)):
             self.spark.createDataFrame([], _nullable(schema)).write.mode("ignore").parquet(path)
         self.spark.createDataFrame([], MARK_SCHEMA).write.mode("ignore").parquet(self.marks_path)
+        self.spark.createDataFrame([], WEEKLY_SCHEMA).write.mode("ignore").parquet(self.weekly_path)
         return self
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
@@ -85,14 +92,17 @@ class LogStore:
         return df
 
     # -- run marks ----------------------------------------------------------
-    def mark(self, lo: dt.date, hi: dt.date, state: str, run_id: str) -> None:
-        """Append one mark per end date lo..hi (marks are never rewritten)."""
+    def mark(self, lo: dt.date, hi: dt.date, state: str, run_id: str, only: list[dt.date] | None = None) -> None:
+        """Append one mark per end date lo..hi, or per date of ``only`` (marks
+        are never rewritten)."""
         marks = self.spark.range(1).select(
             F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("finished_at"),
             F.lit(state).alias("state"),
             F.lit(run_id).alias("run_id"),
             F.localtimestamp().alias("marked_at"),
         )
+        if only is not None:
+            marks = marks.filter(F.col("finished_at").isin(only))
         marks.write.mode("append").parquet(self.marks_path)
 
     def complete_dates(self) -> DataFrame:
@@ -128,9 +138,9 @@ class LogStore:
         for d in dates:
             empty.write.mode("overwrite").parquet(f"{path}/finished_at={d.isoformat()}")
 
-    def _stored_dates(self, df: DataFrame, lo: dt.date, hi: dt.date) -> set:
+    def _stored_dates(self, df: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> set:
         rows = df.filter(F.col("finished_at").between(F.lit(lo), F.lit(hi))).select("finished_at").distinct().collect()
-        return {r[0] for r in rows}
+        return {r[0] for r in rows if only is None or r[0] in only}
 
     def append(self, rows: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
         """Append the rows of end dates lo..hi the log does not hold; return
@@ -144,34 +154,38 @@ class LogStore:
         self._write(fresh, self.log_path, "append")
         return fresh
 
-    def replace_rejects(self, rejected: DataFrame, lo: dt.date, hi: dt.date) -> None:
-        """Make the reject table hold exactly ``rejected`` for end dates lo..hi."""
+    def replace_rejects(
+        self, rejected: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None
+    ) -> None:
+        """Make the reject table hold exactly ``rejected`` for end dates lo..hi,
+        or for those in ``only``."""
         rejected = rejected.checkpoint(eager=True)
         new_dates = {r[0] for r in rejected.select("finished_at").distinct().collect()}
-        stale = sorted(self._stored_dates(self.rejects(), lo, hi) - new_dates)
+        stale = sorted(self._stored_dates(self.rejects(), lo, hi, only) - new_dates)
         if new_dates:
             self._write(rejected, self.reject_path, "overwrite")
         self._clear_dates(self.reject_path, REJECT_SCHEMA, stale)
 
-    def replace(self, rows: DataFrame, lo: dt.date, hi: dt.date) -> None:
-        """Make the log hold exactly ``rows`` for end dates lo..hi; other end
-        dates stay untouched."""
+    def replace(self, rows: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
+        """Make the log hold exactly ``rows`` for end dates lo..hi, or for those
+        in ``only``; other end dates stay untouched."""
         rows = rows.select(*LOG_COLUMNS).checkpoint(eager=True)
         new_dates = {r[0] for r in rows.select("finished_at").distinct().collect()}
-        stale = sorted(self._stored_dates(self.log(), lo, hi) - new_dates)
+        stale = sorted(self._stored_dates(self.log(), lo, hi, only) - new_dates)
         if new_dates:
             self._write(rows, self.log_path, "overwrite")
         self._clear_dates(self.log_path, LOG_SCHEMA, stale)
 
-    def replace_weekly(self, weekly: DataFrame, lo: dt.date, hi: dt.date) -> None:
-        """Make the weekly table hold exactly ``weekly`` for end dates lo..hi.
+    def replace_weekly(self, weekly: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
+        """Make the weekly table hold exactly ``weekly`` for end dates lo..hi, or
+        for those in ``only``.
 
         The table is partitioned by ``end_date``, a copy of ``finished_at``, so
         that all columns of the result stay text."""
-        schema = T.StructType([*_nullable(weekly.schema).fields, T.StructField("end_date", T.DateType())])
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.weekly_path)
-        stored = self.spark.read.schema(schema).parquet(self.weekly_path).select("end_date")
-        old = {r[0] for r in stored.filter(F.col("end_date").between(F.lit(lo), F.lit(hi))).distinct().collect()}
+        self.ensure()
+        stored = self._read(self.weekly_path, WEEKLY_SCHEMA).select(F.col("end_date").alias("finished_at"))
+        old = self._stored_dates(stored, lo, hi, only)
+        weekly = weekly.checkpoint(eager=True)
         new = {r[0] for r in weekly.select(F.col("finished_at").cast("date")).distinct().collect()}
         (
             weekly.withColumn("end_date", F.col("finished_at").cast("date"))
@@ -189,6 +203,47 @@ class LogStore:
         """The weekly results table, every column as text."""
         return self.spark.read.parquet(self.weekly_path).select(*LOG_COLUMNS)
 
+    def erase(self, clients: DataFrame) -> DataFrame:
+        """Remove every row of ``clients`` (``client_id``, distinct) from the log,
+        the rejects and the weekly results; return how many rows each client
+        had in each table.
+
+        The end dates that hold such rows are rewritten without them, so no
+        file keeps them.  A stop on the way leaves those dates marked as
+        started; replace them then from the sources.
+        """
+        tables = {
+            "log": (self.log(), self.replace),
+            "rejects": (self.rejects(), self.replace_rejects),
+            "weekly_results": (self.weekly(), self.replace_weekly),
+        }
+        found = [
+            table.select(F.col("client_id").cast("long"), F.col("finished_at").cast("date"), F.lit(name).alias("table_name"))
+            for name, (table, _) in tables.items()
+        ]
+        held = (
+            found[0].unionByName(found[1]).unionByName(found[2]).join(clients, "client_id", "left_semi")
+            .groupBy("client_id", "table_name", "finished_at").count().checkpoint(eager=True)
+        )
+        dates: dict[str, list[dt.date]] = {}
+        for r in held.select("table_name", "finished_at").distinct().collect():
+            dates.setdefault(r.table_name, []).append(r.finished_at)
+        if dates:
+            days = sorted({d for own in dates.values() for d in own})
+            complete = [r[0] for r in self.complete_dates().filter(F.col("finished_at").isin(days)).collect()]
+            run_id = uuid.uuid4().hex
+            self.mark(days[0], days[-1], STARTED, run_id, days)
+            for name, own in dates.items():
+                table, replace = tables[name]
+                stays = table.filter(F.col("finished_at").isin([d.isoformat() for d in own] if name == "weekly_results" else own))
+                replace(stays.join(clients, "client_id", "left_anti").select(table.columns), min(own), max(own), own)
+            self.mark(days[0], days[-1], COMPLETED, run_id, complete)
+        names = self.spark.createDataFrame([(name,) for name in tables], "table_name string")
+        removed = held.groupBy("client_id", "table_name").agg(F.sum("count").alias("rows_removed"))
+        return clients.crossJoin(names).join(removed, ["client_id", "table_name"], "left").select(
+            "client_id", "table_name", F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed")
+        )
+
     # -- reads ------------------------------------------------------------
     def lookup(
         self,
