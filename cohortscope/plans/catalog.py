@@ -24,6 +24,11 @@ from cohortscope.sources.tables import Sources, read_sources
 FAR_PAST = dt.date(1900, 1, 1)
 
 
+def _sources(spark: SparkSession, root: str) -> Sources:
+    """The source tables; exports of one large file still use all cores."""
+    return read_sources(spark, root, spread_scans=True)
+
+
 def end_date_span(sources: Sources) -> tuple[dt.date, dt.date]:
     """Smallest and largest class end date (one aggregate row)."""
     row = sources.classes.agg(F.min("finished_at").alias("lo"), F.max("finished_at").alias("hi")).first()
@@ -34,7 +39,7 @@ def end_date_span(sources: Sources) -> tuple[dt.date, dt.date]:
 
 
 def whole_run(spark: SparkSession, root: str) -> ClassLogRun:
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     return ClassLogRun(sources, lo, hi)
 
@@ -53,7 +58,7 @@ def class_enrolments(spark, root):
 
 
 def leave_extension(spark, root):
-    return cohorts.leave_extension(read_sources(spark, root).leaves)
+    return cohorts.leave_extension(_sources(spark, root).leaves)
 
 
 def enrolment_windows(spark, root):
@@ -61,25 +66,25 @@ def enrolment_windows(spark, root):
 
 
 def overlapping_enrolments(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return cohorts.overlapping_enrolments(s.classes, s.orders)
 
 
 def leave_anomalies(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return cohorts.leave_anomalies(s.leaves, s.orders, s.classes)
 
 
 def class_date_anomalies(spark, root):
     """``as_of`` is the snapshot day: the day after the latest reading."""
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     last = s.entries.agg(F.max("date")).first()[0] or dt.date.today()
     return cohorts.class_date_anomalies(s.classes, last + dt.timedelta(days=1))
 
 
 # -- readings -----------------------------------------------------------------
 def clean_readings(spark, root):
-    return readings.clean_readings(read_sources(spark, root).entries)
+    return readings.clean_readings(_sources(spark, root).entries)
 
 
 def baseline_readings(spark, root):
@@ -101,11 +106,11 @@ def cohort_day_alignment(spark, root):
 
 
 def client_daily_latest(spark, root):
-    return readings.client_daily_latest(readings.clean_readings(read_sources(spark, root).entries))
+    return readings.client_daily_latest(readings.clean_readings(_sources(spark, root).entries))
 
 
 def same_day_corrections(spark, root):
-    return readings.same_day_corrections(readings.clean_readings(read_sources(spark, root).entries))
+    return readings.same_day_corrections(readings.clean_readings(_sources(spark, root).entries))
 
 
 def entries_window_extract(spark, root):
@@ -120,7 +125,7 @@ def late_readings_for_rerun(spark, root):
 
 # -- documents ------------------------------------------------------------
 def provider_source_codes(spark, root):
-    return documents.provider_source_codes(read_sources(spark, root).documents)
+    return documents.provider_source_codes(_sources(spark, root).documents)
 
 
 def orphan_documents(spark, root):
@@ -128,7 +133,7 @@ def orphan_documents(spark, root):
 
 
 def flatten_documents(spark, root):
-    return documents.flatten_documents(read_sources(spark, root).documents)
+    return documents.flatten_documents(_sources(spark, root).documents)
 
 
 def recovered_rows(spark, root):
@@ -147,58 +152,58 @@ def recover_one_document(spark, root):
 
 
 def partly_synced_documents(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return documents.partly_synced_documents(s.documents, s.entries)
 
 
 def document_parse_failures(spark, root):
-    return documents.document_parse_failures(read_sources(spark, root).documents)
+    return documents.document_parse_failures(_sources(spark, root).documents)
 
 
 def json_field_inventory(spark, root):
-    docs = read_sources(spark, root).documents
+    docs = _sources(spark, root).documents
     flat = documents.explode_fields(docs.select(F.col("id").alias("document_id"), "provider", "data"))
     return reports.json_field_inventory(flat)
 
 
 def unknown_providers(spark, root):
-    return reports.unknown_providers(read_sources(spark, root).documents)
+    return reports.unknown_providers(_sources(spark, root).documents)
 
 
 def document_link_mismatch(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return reports.document_link_mismatch(s.entries, s.documents)
 
 
 def source_code_mismatch(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return reports.source_code_mismatch(s.entries, s.documents)
 
 
 def orphan_rate_by_provider(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return reports.orphan_rate_by_provider(s.documents, s.entries)
 
 
 # -- raw-table reports ------------------------------------------------------
 def duplicate_entries_report(spark, root):
-    return reports.duplicate_entries_report(read_sources(spark, root).entries)
+    return reports.duplicate_entries_report(_sources(spark, root).entries)
 
 
 def metric_key_inventory(spark, root):
-    return reports.metric_key_inventory(read_sources(spark, root).entries)
+    return reports.metric_key_inventory(_sources(spark, root).entries)
 
 
 def key_variants(spark, root):
-    return reports.key_variants(read_sources(spark, root).entries)
+    return reports.key_variants(_sources(spark, root).entries)
 
 
 def approx_active_clients_weekly(spark, root):
-    return reports.approx_active_clients_weekly(read_sources(spark, root).entries)
+    return reports.approx_active_clients_weekly(_sources(spark, root).entries)
 
 
 def approx_metric_quantiles(spark, root):
-    return reports.approx_metric_quantiles(read_sources(spark, root).entries)
+    return reports.approx_metric_quantiles(_sources(spark, root).entries)
 
 
 # -- the log ---------------------------------------------------------------
@@ -256,14 +261,16 @@ def results_after_class(spark, root):
 
 
 def running_class_report(spark, root):
-    """Every running class four weeks before the latest class end."""
-    s = read_sources(spark, root)
-    day = end_date_span(s)[1] - dt.timedelta(weeks=4)
+    """Every class running four weeks after the median class start."""
+    s = _sources(spark, root)
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(started_at))").cast("int")
+    start = cohorts.running_cohorts(s.classes, dt.date.max).agg(median).first()[0] or 0
+    day = dt.date(1970, 1, 1) + dt.timedelta(days=start + 28)
     return progress.running_class_report(s.classes, s.orders, s.leaves, s.entries, day)
 
 
 def implausible_readings(spark, root):
-    return progress.implausible_readings(read_sources(spark, root).entries)
+    return progress.implausible_readings(_sources(spark, root).entries)
 
 
 def class_outcome_summary(spark, root):
@@ -273,27 +280,27 @@ def class_outcome_summary(spark, root):
 
 
 def log_table_definition_of(spark, root):
-    s = read_sources(spark, root)
+    s = _sources(spark, root)
     return log_table_definition(spark, s.classes, s.orders, s.entries)
 
 
 # -- stored-log jobs --------------------------------------------------------
 def daily_class_log(spark, root):
     """The daily job for the latest class end date, into a new stored log."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     _, hi = end_date_span(sources)
     return jobs.daily_class_log(sources, _store(spark), hi)
 
 
 def backfill_class_log(spark, root):
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     return jobs.backfill_class_log(sources, _store(spark), lo, hi)
 
 
 def class_log_replace(spark, root):
     """Backfill every end date, then replace them all from the sources."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi)
@@ -301,20 +308,20 @@ def class_log_replace(spark, root):
 
 
 def class_log_catch_up(spark, root):
-    """A log as the daily runs stored it, caught up with the last 90 days' writes."""
-    sources = read_sources(spark, root)
+    """A log as the daily runs stored it, caught up with the last year's writes."""
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     last = sources.entries.agg(F.max(F.greatest("created_at", "updated_at"))).first()[0] or dt.datetime.now()
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi, as_of_run=True)
     jobs.write_weekly_results(store, lo, hi)
-    return jobs.class_log_catch_up(sources, store, last - dt.timedelta(days=90), lo, hi)
+    return jobs.class_log_catch_up(sources, store, last - dt.timedelta(days=365), lo, hi)
 
 
 def erase_clients(spark, root):
     """Everyone in the class with the smallest id that has a log, erased after a
     backfill of all classes."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi)
@@ -326,7 +333,7 @@ def erase_clients(spark, root):
 
 def class_log_restart(spark, root):
     """A backfill that stopped after its first end date, started again."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.daily_class_log(sources, store, lo)
@@ -337,7 +344,7 @@ def class_log_restart(spark, root):
 def new_log_rows(spark, root):
     """Rows of the whole run that a log holding only the earliest end date
     does not hold yet."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.daily_class_log(sources, store, lo)
@@ -346,7 +353,7 @@ def new_log_rows(spark, root):
 
 def log_lookup(spark, root):
     """Stored weight rows of every class, after a backfill."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi)
@@ -357,7 +364,7 @@ def log_drift(spark, root):
     """The log as the default daily runs stored it (readings written after a
     class's run left out) against a fresh computation of the same end dates:
     'new' rows come from late readings, 'stale' rows are those they replace."""
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi, as_of_run=True)
@@ -365,7 +372,7 @@ def log_drift(spark, root):
 
 
 def stored_log_audit(spark, root):
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
     jobs.backfill_class_log(sources, store, lo, hi)
@@ -399,7 +406,7 @@ def _incremental(spark, root, products):
     from cohortscope.streaming.class_log import IncrementalClassLog
     from cohortscope.streaming.sinks import stream_table
 
-    sources = read_sources(spark, root)
+    sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     out = scratch_path(spark, "stream-class-log")
     log = IncrementalClassLog(spark, sources.classes, sources.orders, sources.leaves, f"{out}/tables", lo, hi, products)

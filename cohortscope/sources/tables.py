@@ -74,14 +74,17 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def read_sources(spark: SparkSession, root: str) -> Sources:
-    """All five source tables under one folder.  The two large ones
-    (readings and documents) are spread over all cores if they arrive in too
-    few splits."""
+def read_sources(spark: SparkSession, root: str, spread_scans: bool = False) -> Sources:
+    """All five source tables under one folder.  With ``spread_scans`` the two
+    large ones (readings and documents) are spread over all cores if they
+    arrive in too few splits, at the price of a shuffle."""
+    entries, documents = read_table(spark, root, "body_entries"), read_table(spark, root, "device_documents")
+    if spread_scans:
+        entries, documents = spread(entries, ["client_id", "date", "key"]), spread(documents, ["id"])
     return Sources(
         classes=read_table(spark, root, "cohort_classes"),
         orders=read_table(spark, root, "class_orders"),
         leaves=read_table(spark, root, "service_leaves"),
-        entries=spread(read_table(spark, root, "body_entries"), ["client_id", "date", "key"]),
-        documents=spread(read_table(spark, root, "device_documents"), ["id"]),
+        entries=entries,
+        documents=documents,
     )
