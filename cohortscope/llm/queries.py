@@ -34,7 +34,8 @@ def _ranks(spark: SparkSession) -> bytes:
 
 
 def documents_without_template_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The documents without lines whose template at least ten documents share."""
+    """The documents without passages that another has, and without lines whose
+    template at least ten documents share."""
     return line_templates.drop_template_lines(_table(spark, root, "documents"))
 
 

@@ -1,4 +1,4 @@
-from cohortscope.llm.line_templates import drop_template_lines, line_templates
+from cohortscope.llm.line_templates import drop_template_lines, line_templates, passages
 
 
 def cleaned(docs, **options):
@@ -37,3 +37,22 @@ def test_repeated_rows_null_ids_and_extra_columns(make_docs):
     assert sorted(str(r.doc_id) for r in found if r.text == line) == ["1", "1"]
     assert found[0]["row"] == "en"
     assert drop_template_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_of_two_documents_stay_once(make_docs, prose):
+    long, verse = prose(60), "\n".join(prose(4) for _ in range(12))
+    own = [prose(30) for _ in range(5)]
+    texts = [f"{own[0]}\n{long}", f"{long}\n\n{own[1]}", f"{own[2]}\n\n{verse}\n{own[3]}", f"{verse}\n{own[4]}"]
+    texts += [f"Title\n\n{own[0]} and more\n\nThe end\n"] * 2
+    found = cleaned(make_docs(texts))
+    assert [found[i].text for i in (0, 2, 4)] == [texts[i] for i in (0, 2, 4)]
+    assert (found[1].text, found[3].text) == (f"\n{own[1]}", own[4])
+    assert found[5].text.strip() == ""
+
+
+def test_passages_are_short_runs_that_reach_both_ends():
+    spans = lambda lines: [p[:2] for p in passages(lines, min_bytes=6)]
+    assert spans(["abcdef", "", "abc", "def", "x"]) == [(0, 0), (1, 3), (1, 4)]
+    assert spans(["x", "abcdef"]) == [(0, 1), (1, 1)]
+    assert spans(["ab", "- -", ""]) == spans([]) == []
+    assert spans(["", "äöü"]) == [(0, 1)]
