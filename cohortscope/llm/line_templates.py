@@ -42,6 +42,13 @@ def line_templates(line: str, depth: int = 2, min_tokens: int = 4, fields: int =
     return found
 
 
+def short_line(line: str, min_tokens: int = 4) -> list[int]:
+    """The one template of a line with too few tokens for others: all its tokens
+    as they are, since an open field would leave too little to compare."""
+    tokens = line.split()
+    return [_signed_hash("\n".join(tokens).encode("utf-8", "surrogatepass"))] if 0 < len(tokens) < min_tokens else []
+
+
 def passages(lines: list[str], min_bytes: int = 80) -> list[tuple[int, int, int]]:
     """The shortest runs of whole lines that are too long to recur by chance.
 
@@ -84,13 +91,12 @@ def drop_template_lines(
     ``n_dropped``.
 
     A template recurs if lines of at least ``min_docs`` documents follow it, since
-    a few may do so by chance.  The same ``passages`` of at least ``passage_bytes``
+    a few may do so by chance; a short line follows only its own words.  The same ``passages`` of at least ``passage_bytes``
     recur from two documents on.  The lines of both go from every document but
     that with the smallest id, so that a passage, or a document with copies,
-    stays once.  Null texts stay null
-    (no lines), and a text may end up empty.  Repeated rows count as documents
-    of their own and all share one result; rows with a null id keep nothing
-    that another document has.  All columns are kept.
+    stays once.  Null texts stay null (no lines), and a text may end up empty.
+    Repeated rows count as documents of their own and all share one result; rows
+    with a null id keep nothing that another document has.  All columns are kept.
     """
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +106,8 @@ def drop_template_lines(
                 own = (text.as_py() or "").split("\n")
                 found = [(*p, 2) for p in passages(own, passage_bytes)]
                 for number, line in enumerate(own):
-                    found += [(number, number, t, min_docs) for t in line_templates(line, depth, min_tokens)]
+                    templates = line_templates(line, depth, min_tokens) or short_line(line, min_tokens)
+                    found += [(number, number, t, min_docs) for t in templates]
                 seen: set[int] = set()
                 for first, last, template, needed in found:
                     for column, value in zip(out, (at, first, last, template, needed, template not in seen)):

@@ -56,3 +56,11 @@ def test_passages_are_short_runs_that_reach_both_ends():
     assert spans(["x", "abcdef"]) == [(0, 1), (1, 1)]
     assert spans(["ab", "- -", ""]) == spans([]) == []
     assert spans(["", "äöü"]) == [(0, 1)]
+
+
+def test_common_short_lines_stay_once(make_docs, prose):
+    own = [prose(12) for _ in range(12)]
+    texts = [f"Read more\n{own[i]}\n\nPage {i}" + "\nNine only" * (i < 9) for i in range(12)]
+    found = cleaned(make_docs(texts))
+    assert found[0].text == texts[0]
+    assert all(found[i].text == texts[i].removeprefix("Read more\n") for i in range(1, 12))
