@@ -22,6 +22,7 @@ from cohortscope.llm import (
     substrings,
     training_order,
 )
+from cohortscope.llm.stored import stored
 from cohortscope.session import scratch_path
 
 
@@ -82,16 +83,25 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(_table(spark, root, "embeddings"), min_cosine=0.95)
 
 
-def documents_in_training_order(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the corpus as byte-level token shards in a random but fixed order
-    and returns where each sequence is.
+def training_sequences(spark: SparkSession, docs: DataFrame, layout: training_order.Layout) -> DataFrame:
+    """The documents' tokens as sequences in a random but fixed order.
 
-    The ids are the UTF-8 bytes, which never take the values 255, used here as
-    the end of a document, and 254, the padding.
+    Ids take 4 bytes each, like those of ``bpe.encode_texts``.  The two ids after
+    the vocabulary mark the end of a document and the padding.  The tokens are
+    stored, so that each text is encoded once.
     """
-    layout = training_order.Layout()
-    tokens = _table(spark, root, "documents").select("doc_id", F.col("text").cast("binary").alias("ids"))
-    ordered = training_order.order_sequences(tokens, layout, key=42, end_id=b"\xff", pad_id=b"\xfe")
+    ranks = _ranks(spark)
+    end = bpe.encoding(ranks).n_vocab
+    tokens = stored(bpe.encode_texts(docs, ranks, ["doc_id"]).select("doc_id", "ids"), "training-tokens")
+    end_id, pad_id = (i.to_bytes(layout.id_bytes, "little") for i in (end, end + 1))
+    return training_order.order_sequences(tokens, layout, key=42, end_id=end_id, pad_id=pad_id)
+
+
+def documents_in_training_order(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the tokens of the corpus as shards in a random but fixed order and
+    returns where each sequence is."""
+    layout = training_order.Layout(id_bytes=4)
+    ordered = training_sequences(spark, _table(spark, root, "documents"), layout)
     training_order.write_shards(ordered, layout, scratch_path(spark, "training-shards"))
     slot = F.col("slot")
     return ordered.select(

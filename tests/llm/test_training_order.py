@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from cohortscope.llm import bpe
+from cohortscope.llm.queries import training_sequences
 from cohortscope.llm.training_order import Layout, Permutation, order_sequences, read_shard, write_shards
 
 
@@ -46,3 +48,14 @@ def test_empty_table_and_wider_ids(spark, tmp_path):
     rows = order_sequences(tokens.coalesce(1), layout, 1, b"\xff\xff", b"\xfe\xfe").collect()
     assert len(rows) == 3 and all(len(r.sequence) == 6 for r in rows)
     assert order_sequences(tokens.limit(0), layout, 1, b"\xff\xff", b"\xfe\xfe").count() == 0
+
+
+def test_sequences_hold_the_tokens_of_the_documents(spark, make_docs, ranks, prose):
+    texts = [prose(n) for n in range(40)] + [None, "naïve 漢字\nline", "twice", "twice"]
+    coder, layout = bpe.encoding(ranks), Layout(sequence_ids=32, id_bytes=4)
+    rows = training_sequences(spark, make_docs(texts), layout).collect()
+    index = Permutation(len(rows), 42).indices(np.array([r.slot for r in rows]))
+    stream = np.frombuffer(b"".join(bytes(rows[i].sequence) for i in np.argsort(index)), "<u4")
+    stream = stream[stream != coder.n_vocab + 1]
+    parts = np.split(stream, np.flatnonzero(stream == coder.n_vocab) + 1)[:-1]
+    assert sorted(p[:-1].tolist() for p in parts) == sorted(coder.encode_ordinary(t or "") for t in texts)
