@@ -32,11 +32,14 @@ class LanguageModel:
     Texts are compressed in blocks of ``block_bytes``, so that the dictionary
     matters for all of a long text.  The first dictionary of each language
     decides unless the margin is under ``min_margin``, as in many texts of a few
-    words; the others are then added one by one.
+    words; the others are then added one by one.  A text whose margin ends under
+    ``reject_margin`` is in none of the languages or in several: random letters
+    mostly stay below it, texts in one language hardly ever.
     """
 
     samples: dict[str, list[bytes]]
     min_margin: float = 0.0005
+    reject_margin: float = 0.015
     block_bytes: int = 1024
     _coders: dict = field(default=None, init=False, repr=False)
 
@@ -59,8 +62,8 @@ class LanguageModel:
 
         The margin is the share by which the best language's encoding is
         smaller than the second best; the score turns the difference in bytes
-        into a value from 0.5 (a tie) to 1.  A text whose margin stays narrow
-        is rejected, and its best guess kept; ties go to the language first in
+        into a value from 0.5 (a tie) to 1.  A text with a margin under
+        ``reject_margin`` is rejected, and its best guess kept; ties go to the language first in
         the alphabet.  Null and letterless texts are undetermined, with score 0.
         """
         if not text or not self.samples or not any(map(str.isalpha, text)):
@@ -74,7 +77,7 @@ class LanguageModel:
             (best, lang), (second, _) = _two_best(sizes)
             if (margin := (second - best) / second) >= self.min_margin:
                 break
-        return lang, 1 / (1 + math.exp((best - second) / 4)), margin, margin < self.min_margin
+        return lang, 1 / (1 + math.exp((best - second) / 4)), margin, margin < self.reject_margin
 
 
 def _two_best(sizes: dict[str, int]) -> list[tuple[int, str]]:

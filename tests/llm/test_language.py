@@ -38,3 +38,13 @@ def test_learning_without_labels_and_with_one(spark, labelled):
     one = learn_languages(labelled.where("lang = 'aa'"))
     assert one.predict("bami lotu")[::3] == ("aa", False)
     assert identify_language(labelled.limit(0), one, ["doc_id"]).count() == 0
+
+
+def test_random_letters_are_rejected_and_short_texts_stay(labelled):
+    import random
+
+    rng, model = random.Random(5), learn_languages(labelled.where(~held_out()))
+    noise = [" ".join("".join(rng.choices("fjkpqvwxyz", k=6)) for _ in range(60)) for _ in range(50)]  # made up
+    assert sum(model.predict(t)[3] for t in noise) >= 45
+    short = [" ".join(r.text.split()[:5]) for r in labelled.where(held_out()).collect()]
+    assert sum(model.predict(t)[3] for t in short) <= 0.01 * len(short)
