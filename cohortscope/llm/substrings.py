@@ -48,9 +48,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The word ranges ``spans`` of each document, by ``row`` (see ``row_key``),
     that windows occurring more than once cover.
 
-    The length is doubled level by level.  First only half-length windows are
-    counted, and of them only the representatives, about a tenth.  Those found
-    once end there.  Where one repeats, it is extended on both sides to all full
+    The length is doubled once.  First only half-length windows are counted, and
+    of them only the representatives, about a tenth.  Those found once end there:
+    the same full window has the same representative everywhere, so none that
+    repeats is lost, and shorter levels before would not change the result.  Where one repeats, it is extended on both sides to all full
     windows it stands for: if the extensions agree everywhere, all those windows
     repeat; if not, each full window is counted by itself.
     """
