@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm import (
+    alignment,
     bpe,
     decontamination,
+    divergence,
     embeddings,
     language,
     licenses,
     line_templates,
     simhash,
     substrings,
+    top_scores,
     training_order,
 )
 from cohortscope.llm.stored import stored
@@ -129,3 +132,27 @@ def documents_without_repeated_substrings(spark: SparkSession, root: str) -> Dat
     """What stays of every document without the 35-word windows that occur more than once."""
     cut = substrings.drop_repeated_substrings(_table(spark, root, "documents"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's wording lies from the other sources of its language,
+    and the terms that set it apart."""
+    return divergence.source_divergences(_table(spark, root, "documents"), min_docs=3, top_terms=200)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model align in every document."""
+    files = alignment.read_tokenizers(
+        spark, *(os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    )
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), files, ["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps", "n_group_links"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner product with each fiftieth one."""
+    return top_scores.top_scores(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
