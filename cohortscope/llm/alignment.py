@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cohortscope.llm import bpe
 from cohortscope.llm.stored import stored
+from cohortscope.llm.words import runs
 
 # Text encoded at a time, and links looked up at a time.
 _TEXT_BYTES = 1 << 20
@@ -163,16 +164,6 @@ def _align(pair: _Pair, texts: list[str | None]) -> list[list]:
     return [*sizes, np.diff(group_cuts), overlaps, within(shared, cuts[0]), texts_of, packed]
 
 
-def _runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cuts rows into runs of about ``limit`` in total size, one row at least."""
-    totals, at = np.cumsum(sizes), 0
-    while at < len(sizes):
-        before = totals[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(totals, before + limit, "right")))
-        yield at, to
-        at = to
-
-
 def align_tokens(docs: DataFrame, files: Tokenizers, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of every document with how its tokens align.
 
@@ -199,7 +190,7 @@ def align_tokens(docs: DataFrame, files: Tokenizers, keep: list[str], text_col:
         pair = _pair(files)
         for batch in batches:
             sizes = np.array([len(t.as_py() or "") for t in batch.column(len(keep))])
-            for at, to in _runs(sizes, _TEXT_BYTES):
+            for at, to in runs(sizes, _TEXT_BYTES):
                 part = batch.slice(at, to - at)
                 found = _align(pair, part.column(len(keep)).to_pylist())
                 found[5] = pa.array(found[5], pa.binary())
@@ -218,7 +209,7 @@ def _blocks(shape: StructType):
         for batch in batches:
             packed = [bytes(v.as_py() or b"") for v in batch.column(batch.num_columns - 1)]
             sizes = np.array(list(map(len, packed)), np.int64) // 8
-            for at, to in _runs(sizes, _BLOCK_LINKS):
+            for at, to in runs(sizes, _BLOCK_LINKS):
                 links = np.frombuffer(b"".join(packed[at:to]), "<i8")
                 pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
                 columns = [*batch.slice(at, to - at).columns[:-1], pa.array(sizes[at:to])]

@@ -7,78 +7,76 @@ term; each merged stripe then gives its term's share in every divergence.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.llm.stored import stored
+from cohortscope.llm.words import runs
 
 # Letters and every byte of a non-ASCII character stay, capitals become small
 # letters, and all else separates terms.
 _LETTER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
-_COUNTS = pa.struct([("source", pa.string()), ("docs", pa.int64()), ("n", pa.int64())])
 _STRIPE = "lang string, term string, sources array<struct<source: string, docs: long, n: long>>"
 
 # Shares are in billionths, with one added to every count so that none is zero.
 _SHARE = "1 + (1000000000BD * ({n} + 1)) div ({total} + kept)"
 
 
-def _packed(stripes: dict) -> Iterator[pa.RecordBatch]:
-    """Stripes as Arrow rows, a language at a time."""
-    for lang, terms in stripes.items():
-        entries = [(source, *counts) for stripe in terms.values() for source, counts in stripe.items()]
-        ends = np.cumsum([0, *map(len, terms.values())], dtype=np.int32)
-        fields = [pa.array(values, field.type) for values, field in zip(zip(*entries), _COUNTS)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([lang] * len(terms), pa.string()),
-                pa.array(list(terms), pa.binary()).cast(pa.string()),
-                pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, fields=list(_COUNTS))),
-            ],
-            ["lang", "term", "sources"],
-        )
-
-
-def _fold(max_stripes: int):
-    """Folds documents into stripes, which are handed on whenever a task holds ``max_stripes``.
+def _stripes(langs: pa.DictionaryArray, sources: pa.DictionaryArray, texts: pa.Array) -> pa.RecordBatch:
+    """Folds some documents, whose terms are separated by spaces, into stripes.
 
     The empty term, which no text holds, counts the documents themselves, so
     that sources without any term are known too.
     """
+    found = pc.ascii_split_whitespace(texts)
+    terms = pa.concat_arrays([found.flatten(), pa.array([""])]).dictionary_encode()
+    codes, names = terms.indices.to_numpy(), terms.dictionary
+    docs, blank = pc.list_parent_indices(found).to_numpy(), codes[-1]
+    real = codes[:-1] != blank
+    n_docs, n_terms, n_sources = len(texts), len(names), len(sources.dictionary)
+    in_doc = np.concatenate((docs[real] * n_terms + codes[:-1][real], np.arange(n_docs) * n_terms + blank))
+
+    entries, counts = np.unique(in_doc, return_counts=True)
+    docs, codes = np.divmod(entries, n_terms)
+    places = (langs.indices.to_numpy()[docs] * np.int64(n_terms) + codes) * n_sources + sources.indices.to_numpy()[docs]
+    entries, places, n_docs = np.unique(places, return_inverse=True, return_counts=True)
+    stripes, source = np.divmod(entries, n_sources)
+    keys, starts = np.unique(stripes, return_index=True)
+    lang, term = np.divmod(keys, n_terms)
+    columns = [sources.dictionary.take(pa.array(source)), pa.array(n_docs), pa.array(np.bincount(places, counts).astype(np.int64))]
+    rows = pa.StructArray.from_arrays(columns, ["source", "docs", "n"])
+    starts = pa.array(np.append(starts, len(rows)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [langs.dictionary.take(pa.array(lang)), names.take(pa.array(term)), pa.ListArray.from_arrays(starts, rows)],
+        ["lang", "term", "sources"],
+    )
+
+
+def _fold(max_bytes: int):
+    """Folds whole documents into stripes, which are handed on for about every ``max_bytes`` of text."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes, held = defaultdict(dict), 0
         for batch in batches:
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                terms = stripes[lang]
-                held -= len(terms)
-                for term, n in Counter([b"", *text.translate(_LETTER_BYTES).split()]).items():
-                    stripe = terms.get(term)
-                    if stripe is None:
-                        stripe = terms[term] = {}
-                    counts = stripe.get(source)
-                    if counts is None:
-                        stripe[source] = [1, n]
-                    else:
-                        counts[0] += 1
-                        counts[1] += n
-                held += len(terms)
-                if held >= max_stripes:
-                    yield from _packed(stripes)
-                    stripes, held = defaultdict(dict), 0
-        yield from _packed(stripes)
+            langs, sources = (column.dictionary_encode() for column in batch.columns[:2])
+            text = batch.column(2)
+            _, offsets, data = text.buffers()
+            letters = pa.py_buffer((data.to_pybytes() if data else b"").translate(_LETTER_BYTES))
+            terms = pa.StringArray.from_buffers(len(text), offsets, letters, offset=text.offset)
+            for at, to in runs(pc.binary_length(text).to_numpy(), max_bytes):
+                yield _stripes(*(column.slice(at, to - at) for column in (langs, sources, terms)))
 
     return fold
 
 
 def term_stripes(
     docs: DataFrame, min_docs: int = 3, lang_col: str = "lang", source_col: str = "source", text_col: str = "text",
-    max_stripes: int = 200_000,
+    max_bytes: int = 1 << 24,
 ) -> DataFrame:
     """``(lang, term, sources)``: for each term in at least ``min_docs`` documents
     of a language, its documents and occurrences by source.
@@ -88,9 +86,9 @@ def term_stripes(
     """
     read = docs.select(
         F.coalesce(lang_col, F.lit("")).alias("lang"), F.coalesce(source_col, F.lit("")).alias("source"),
-        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"),
+        F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    counts = read.mapInArrow(_fold(max_stripes), _STRIPE).repartition("lang", "term").select("lang", "term", F.inline("sources"))
+    counts = read.mapInArrow(_fold(max_bytes), _STRIPE).repartition("lang", "term").select("lang", "term", F.inline("sources"))
     merged = counts.groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     stripes = merged.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("sources")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cuts rows into runs of about ``limit`` in total size, one row at least."""
+    totals, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        before = totals[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(totals, before + limit, "right")))
+        yield at, to
+        at = to
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """Identifies a row by its id and text, so that null and repeated ids stay
     apart and exact repeats of a row share their result."""

@@ -62,8 +62,8 @@ def test_stripes_handed_on_early_give_the_same_sums(spark):
     rows = [("en", f"s{i % 3}", f"common {'often ' * (i % 4)} w{chr(97 + i % 7)}") for i in range(60)]
     docs = spark.createDataFrame(rows, "lang string, source string, text string").repartition(2)
     whole, early = (
-        {(r.lang, r.term, frozenset(r.sources.items())) for r in divergence.term_stripes(docs, max_stripes=n).collect()}
-        for n in (1000, 2)
+        {(r.lang, r.term, frozenset(r.sources.items())) for r in divergence.term_stripes(docs, max_bytes=n).collect()}
+        for n in (1 << 20, 40)
     )
     assert whole == early and len(whole) == 10
 
