@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -28,8 +29,8 @@ from cohortscope.llm.stored import stored
 from cohortscope.llm.words import runs
 
 # Text encoded at a time, and links looked up at a time.
-_TEXT_BYTES = 1 << 20
-_BLOCK_LINKS = 1 << 21
+_TEXT_BYTES = 1 << 18
+_BLOCK_LINKS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -189,7 +190,7 @@ def align_tokens(docs: DataFrame, files: Tokenizers, keep: list[str], text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(files)
         for batch in batches:
-            sizes = np.array([len(t.as_py() or "") for t in batch.column(len(keep))])
+            sizes = pc.fill_null(pc.binary_length(batch.column(len(keep))), 0).to_numpy()
             for at, to in runs(sizes, _TEXT_BYTES):
                 part = batch.slice(at, to - at)
                 found = _align(pair, part.column(len(keep)).to_pylist())
@@ -207,10 +208,10 @@ def _blocks(shape: StructType):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            packed = [bytes(v.as_py() or b"") for v in batch.column(batch.num_columns - 1)]
-            sizes = np.array(list(map(len, packed)), np.int64) // 8
+            packed = batch.column(batch.num_columns - 1)
+            sizes = pc.binary_length(packed).to_numpy().astype(np.int64) // 8
             for at, to in runs(sizes, _BLOCK_LINKS):
-                links = np.frombuffer(b"".join(packed[at:to]), "<i8")
+                links = np.frombuffer(b"".join(v.as_buffer() for v in packed.slice(at, to - at)), "<i8")
                 pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
                 columns = [*batch.slice(at, to - at).columns[:-1], pa.array(sizes[at:to])]
                 docs = pa.StructArray.from_arrays([c.cast(f.type) for c, f in zip(columns, row_type)], fields=list(row_type))
@@ -257,7 +258,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     frequent of its second id, ties included) and ``count_sum`` (over all links,
     how often their pair is linked in the whole corpus).
 
-    Documents are stored in blocks of about two million links.  Only the
+    Documents are stored in blocks of about half a million links.  Only the
     distinct pairs of a block take part in the count, so a pair that every
     document holds stays a few rows.
     """
