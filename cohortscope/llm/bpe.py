@@ -69,9 +69,9 @@ def _encode_pieces(coder: tiktoken.Encoding, text: str, at: int, end: int) -> li
     return ids
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text_col: str = "text", id_bytes: int = 4) -> DataFrame:
     """The ``keep`` columns of every document with ``n_tokens`` and ``ids``, the
-    token ids as consecutive little-endian unsigned 32-bit integers.
+    token ids as consecutive little-endian unsigned integers of ``id_bytes`` each.
 
     Null and empty texts have no tokens.  Rows are independent: repeats and
     null ids are encoded like any other, and an empty table stays empty.
@@ -84,7 +84,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text_col: str =
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [np.array(encode(coder, t.as_py()), "<u4") for t in part.column(len(keep))]
+                ids = [np.array(encode(coder, t.as_py()), f"<u{id_bytes}") for t in part.column(len(keep))]
                 columns = [pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], shape.names)
 

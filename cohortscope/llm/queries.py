@@ -89,13 +89,13 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def training_sequences(spark: SparkSession, docs: DataFrame, layout: training_order.Layout) -> DataFrame:
     """The documents' tokens as sequences in a random but fixed order.
 
-    Ids take 4 bytes each, like those of ``bpe.encode_texts``.  The two ids after
-    the vocabulary mark the end of a document and the padding.  The tokens are
-    stored, so that each text is encoded once.
+    The two ids after the vocabulary mark the end of a document and the
+    padding.  The tokens are stored, so that each text is encoded once.
     """
     ranks = _ranks(spark)
     end = bpe.encoding(ranks).n_vocab
-    tokens = stored(bpe.encode_texts(docs, ranks, ["doc_id"]).select("doc_id", "ids"), "training-tokens")
+    tokens = bpe.encode_texts(docs, ranks, ["doc_id"], id_bytes=layout.id_bytes).select("doc_id", "ids")
+    tokens = stored(tokens, "training-tokens", compression="zstd")
     end_id, pad_id = (i.to_bytes(layout.id_bytes, "little") for i in (end, end + 1))
     return training_order.order_sequences(tokens, layout, key=42, end_id=end_id, pad_id=pad_id)
 
@@ -103,7 +103,7 @@ def training_sequences(spark: SparkSession, docs: DataFrame, layout: training_or
 def documents_in_training_order(spark: SparkSession, root: str) -> DataFrame:
     """Writes the tokens of the corpus as shards in a random but fixed order and
     returns where each sequence is."""
-    layout = training_order.Layout(id_bytes=4)
+    layout = training_order.Layout(id_bytes=2)  # the vocabulary and both marks fit
     ordered = training_sequences(spark, _table(spark, root, "documents"), layout)
     training_order.write_shards(ordered, layout, scratch_path(spark, "training-shards"))
     slot = F.col("slot")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cohortscope.session import scratch_path
 
 
-def stored(table: DataFrame, purpose: str) -> DataFrame:
+def stored(table: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Writes a table once and reads it from there.
 
     Later steps then neither repeat its work nor depend on the executors that
@@ -15,5 +15,5 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     Spark split a side with a very frequent key.
     """
     path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path)
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path)

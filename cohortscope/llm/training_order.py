@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,16 +146,28 @@ def write_shards(ordered: DataFrame, layout: Layout, path: str) -> None:
     """Writes the sequences in slot order, one folder ``shard=N`` with one file each.
 
     Spark's text writer puts the bytes out unchanged with a line end after
-    each, on any file system and safe against lost executors.
+    each, on any file system and safe against lost executors.  Sequences are
+    compressed on their way through the shuffle.
     """
+
+    @F.arrow_udf("binary")
+    def packed(sequences: pa.Array) -> pa.Array:
+        press = zstandard.ZstdCompressor()
+        return pa.array([press.compress(s.as_buffer()) for s in sequences], pa.binary())
+
+    @F.arrow_udf("binary")
+    def unpacked(sequences: pa.Array) -> pa.Array:
+        press = zstandard.ZstdDecompressor()
+        return pa.array([press.decompress(s.as_buffer()) for s in sequences], pa.binary())
+
     placed = ordered.select(
-        F.floor(F.col("slot") / layout.shard_records).cast("int").alias("shard"), "slot", F.col("sequence").cast("string")
+        F.floor(F.col("slot") / layout.shard_records).cast("int").alias("shard"), "slot", packed("sequence").alias("sequence")
     )
     partitions = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         placed.repartitionById(partitions, F.pmod("shard", F.lit(partitions)).cast("int"))
         .sortWithinPartitions("shard", "slot")
-        .select("shard", "sequence")
+        .select("shard", unpacked("sequence").cast("string").alias("sequence"))
         .write.partitionBy("shard")
         .text(path)
     )
