@@ -9,7 +9,6 @@ unchanged the second time.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 from dataclasses import replace
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortscope.operators import outcomes
 from cohortscope.operators.cohorts import date_range, touched_end_dates
 from cohortscope.plans.pipeline import ClassLogRun
-from cohortscope.plans.store import COMPLETED, STARTED, LogStore
+from cohortscope.plans.store import LogStore, days
 from cohortscope.session import shared_dir
 from cohortscope.sources.tables import Sources
 
@@ -29,6 +28,11 @@ def default_run_date(today: dt.date | None = None) -> dt.date:
     return (today or dt.date.today()) - dt.timedelta(days=1)
 
 
+def _last_write(sources: Sources) -> dt.datetime | None:
+    """When the latest reading was written or changed."""
+    return sources.entries.agg(F.max(F.greatest("created_at", "updated_at"))).first()[0]
+
+
 def backfill_class_log(
     sources: Sources, store: LogStore, from_date, until_date=None, as_of_run: bool = False, **sizing
 ) -> DataFrame:
@@ -41,12 +45,11 @@ def backfill_class_log(
     written after a class's run are left out).
     """
     run = ClassLogRun(sources, from_date, until_date, as_of_run=as_of_run, **sizing).checkpoint_candidates()
-    run_id = uuid.uuid4().hex
-    store.ensure()
-    store.mark(run.lo, run.hi, STARTED, run_id)
-    store.replace_rejects(run.rejected, run.lo, run.hi)
-    appended = store.append(run.log_rows, run.lo, run.hi)
-    store.mark(run.lo, run.hi, COMPLETED, run_id)
+    until = None if as_of_run else _last_write(sources)
+    with store.ensure().one_version() as run_id:
+        store.replace_rejects(run.rejected, run.lo, run.hi)
+        appended = store.append(run.log_rows, run.lo, run.hi, until)
+    store.note_run(run_id, "backfill", run.lo, run.hi, run.counts)
     return appended
 
 
@@ -64,15 +67,17 @@ def class_log_replace(
     rows (and rejects); dates whose new result is empty are cleared.  With
     ``only`` just those dates of the range are replaced.  Returns the stored
     rows of the range."""
+    return _replace(sources, store, from_date, until_date, only, _last_write(sources), **sizing)
+
+
+def _replace(sources: Sources, store: LogStore, from_date, until_date, only, written_until, **sizing) -> DataFrame:
     if only is not None:
         sources = replace(sources, classes=sources.classes.filter(F.col("finished_at").isin(only)))
     run = ClassLogRun(sources, from_date, until_date, **sizing).checkpoint_candidates()
-    run_id = uuid.uuid4().hex
-    store.ensure()
-    store.mark(run.lo, run.hi, STARTED, run_id, only)
-    store.replace_rejects(run.rejected, run.lo, run.hi, only)
-    store.replace(run.log_rows, run.lo, run.hi, only)
-    store.mark(run.lo, run.hi, COMPLETED, run_id, only)
+    with store.ensure().one_version() as run_id:
+        store.replace_rejects(run.rejected, run.lo, run.hi, only)
+        store.replace(run.log_rows, run.lo, run.hi, only, written_until)
+    store.note_run(run_id, "replace", run.lo, run.hi, run.counts)
     return store.in_range(run.lo, run.hi)
 
 
@@ -80,19 +85,28 @@ def class_log_catch_up(sources: Sources, store: LogStore, since, from_date, unti
     """Bring the stored tables up to date with readings written or changed at or
     after ``since``.
 
+    Without ``since`` (None) this is the latest write time that earlier runs have taken in
+    for all end dates of the range, or all time if one was never run.  A run
+    that stops on the way does not move it.
+
     Only the end dates with an enrolment that such a reading touches are
     computed again; their log, rejects and weekly results are replaced.
     Returns these dates with the changed readings and the log rows now stored.
     """
     run = ClassLogRun(sources, from_date, until_date, **sizing)
+    known, until = store.ensure().written_until(run.lo, run.hi), _last_write(sources)
+    everything = since is None
+    if everything:
+        since = known or dt.datetime(1, 1, 1)
     touched = touched_end_dates(run.windows, run.reading_plan.prune(sources.entries), since)
     shared_dir(store.spark)
     touched = touched.checkpoint(eager=True)
     dates = sorted(r[0] for r in touched.select("finished_at").collect())  # one for each day at most
-    store.ensure()
     if dates:
-        class_log_replace(sources, store, dates[0], dates[-1], dates, **sizing)
+        _replace(sources, store, dates[0], dates[-1], dates, known, **sizing)
         write_weekly_results(store, dates[0], dates[-1], dates)
+    # only now, so that a run that stops on the way is caught up with later
+    store.confirm(days(run.lo, run.hi) if everything else dates, until)
     rows = store.log().filter(F.col("finished_at").isin(dates)).groupBy("finished_at").agg(F.count("*").alias("log_rows"))
     return touched.join(rows, "finished_at", "left").select(
         "finished_at", "changed_readings", F.coalesce("log_rows", F.lit(0)).cast("long").alias("log_rows")
@@ -108,18 +122,18 @@ def erase_clients(store: LogStore, client_ids: Iterable[int | None]) -> DataFram
     """
     shared_dir(store.spark)
     ids = sorted({i for i in client_ids if i is not None})
-    return store.ensure().erase(store.spark.createDataFrame([(i,) for i in ids], "client_id long"))
+    return store.ensure().erase(ids)
 
 
 def write_weekly_results(
     store: LogStore, from_date, until_date=None, only: list[dt.date] | None = None
 ) -> DataFrame:
     """Write the weekly results table (``{root}/weekly``, every column as
-    text) for the stored log's complete end dates from ``from_date`` to
+    text) for the stored log's end dates from ``from_date`` to
     ``until_date``, or of those in ``only``, replacing those end dates; dates
     without rows are cleared.  Returns the written rows."""
     lo, hi = date_range(from_date, until_date)
-    log = store.in_range(lo, hi, complete_only=True)
+    log = store.ensure().in_range(lo, hi)
     if only is not None:
         log = log.filter(F.col("finished_at").isin(only))
     weekly = outcomes.weekly_results(log).checkpoint(eager=True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, documents, quality, readings, scores
@@ -121,11 +121,20 @@ class ClassLogRun:
         """Materialise the validated candidates once (``checkpoint()`` in the
         shared checkpoint folder), so rejects, log rows and scores are all
         derived from them without recomputing the joins and rankings, and a
-        lost executor does not send the run back to the sources."""
+        lost executor does not send the run back to the sources.  ``counts``
+        then has their number, taken while they were written."""
         for name in ("accepted", "log_rows"):
             self.__dict__.pop(name, None)
         shared_dir(self.sources.classes.sparkSession)
-        self.__dict__["checked"] = self.checked.checkpoint(eager=True)
+        seen = Observation()
+        counted = self.checked.observe(
+            seen,
+            F.count(F.lit(1)).alias("candidates"),
+            F.count_if(F.col("reason").isNull()).alias("accepted"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        )
+        self.__dict__["checked"] = counted.checkpoint(eager=True)
+        self.counts = seen.get
         return self
 
     @property

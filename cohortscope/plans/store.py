@@ -1,30 +1,32 @@
-"""The stored log and reject tables: Parquet folders partitioned by class end
-date.
-
-Layout: ``{root}/log`` and ``{root}/rejects``, both ``partitionBy("finished_at")``
-with rows sorted by key, programme, dietitian and date inside each file, so
-lookups by end date prune whole folders and lookups by key, programme or
-dietitian skip row groups through Parquet statistics.
-
-Writes are either *append* (only rows not stored yet, compared on all 13
-columns) or *replace* (dynamic overwrite of exactly the end dates of the run,
-dates whose new result is empty included).  Both are idempotent, so a run
-that stopped part way is completed by running it again with the same
-parameters: an append adds only what is missing, a replace rewrites the same
-dates with the same rows.
-
-Each run also appends marks to ``{root}/runs``: ``started`` for its end dates
-before it writes and ``completed`` after both tables are written.  Readers
-that must not see a half-written date read ``log(complete_only=True)``, which
-keeps the end dates whose latest mark is ``completed``.
+"""The stored log, reject and weekly tables, which stay readable while a run
+writes them.
+
+Each table is a Parquet folder partitioned by class end date, with a second
+folder of the same form beside it (``log`` and ``log_other``).  Of every end
+date one folder holds the version that readers see.  A run writes its new
+version of a date to the other folder and then adds one small file to
+``versions`` that makes all its dates and tables visible at once.  A run that
+stops before that changes nothing for readers and is completed by running it
+again; readers keep the version they started with until the date has been
+written twice more.  Read the tables through ``LogStore``, not from their folders.
+
+``versions`` also keeps a digest of the rows that the last run found for each
+end date.  A run that finds the same rows again neither compares nor writes
+them.
+
+Rows are sorted by key, programme, dietitian and date inside each file, so
+lookups skip row groups by their statistics, and Bloom filters let lookups of
+a client do the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,143 +40,173 @@ def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
 
 
-def _without(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != name])
-
-
-MARK_SCHEMA = T.StructType(
-    [
-        T.StructField("finished_at", T.DateType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("marked_at", T.TimestampNTZType()),
-    ]
+# One row for each table and end date that a run made visible.  ``side`` says in
+# which folder, and is null for a date without rows.  ``found`` and ``digest``
+# describe the rows that the run computed; ``rows`` also counts those kept from before.
+VERSION_SCHEMA = (
+    "version long, table_name string, finished_at date, side int, rows long, found long, digest string, "
+    "written_until timestamp_ntz, run_id string"
 )
-STARTED, COMPLETED = "started", "completed"
+LOG, REJECTS, WEEKLY = "log", "rejects", "weekly"
 
 # Weekly results are text throughout; ``end_date`` is the partition.
 WEEKLY_SCHEMA = T.StructType(
     [*(T.StructField(c, T.StringType()) for c in LOG_COLUMNS), T.StructField("end_date", T.DateType())]
 )
+SCHEMAS = {LOG: LOG_SCHEMA, REJECTS: REJECT_SCHEMA, WEEKLY: WEEKLY_SCHEMA}
+PARTITION = {LOG: "finished_at", REJECTS: "finished_at", WEEKLY: "end_date"}
+NAMES = {LOG: "log", REJECTS: "rejects", WEEKLY: "weekly_results"}
+
+RUN_SCHEMA = "run_id string, job string, from_date date, until_date date, candidates long, accepted long, rejected long"
+
+
+def _on(part: str, days: Iterable[dt.date]) -> Column:
+    """Whether a row is of one of these end dates, as a filter on whole folders."""
+    listed = ", ".join(f"DATE'{d.isoformat()}'" for d in sorted(days))
+    return F.expr(f"{part} IN ({listed})") if listed else F.lit(False)
+
+
+def days(lo: dt.date, hi: dt.date) -> list[dt.date]:
+    return [lo + dt.timedelta(n) for n in range((hi - lo).days + 1)]
 
 
 class LogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/log"
-        self.reject_path = f"{self.root}/rejects"
-        self.marks_path = f"{self.root}/runs"
-        self.weekly_path = f"{self.root}/weekly"
+        self.log_path = f"{self.root}/{LOG}"
+        self.versions_path = f"{self.root}/versions"
+        self.runs_path = f"{self.root}/runs"
+        self._together: list[tuple] | None = None
+
+    def _paths(self, table: str) -> tuple[str, str]:
+        return f"{self.root}/{table}", f"{self.root}/{table}_other"
 
     # -- definition -------------------------------------------------------
     def ensure(self) -> "LogStore":
         """Create the tables if missing (``mode("ignore")`` writes nothing when
         the folder exists).  Each starts with one file without rows beside the
         end-date folders to come: it gives plain readers the column types."""
-        for path, schema in ((self.log_path, LOG_SCHEMA), (self.reject_path, REJECT_SCHEMA)):
-            self.spark.createDataFrame([], _nullable(schema)).write.mode("ignore").parquet(path)
-        self.spark.createDataFrame([], MARK_SCHEMA).write.mode("ignore").parquet(self.marks_path)
-        self.spark.createDataFrame([], WEEKLY_SCHEMA).write.mode("ignore").parquet(self.weekly_path)
+        tables = {path: _nullable(schema) for name, schema in SCHEMAS.items() for path in self._paths(name)}
+        for path, schema in {**tables, self.versions_path: VERSION_SCHEMA, self.runs_path: RUN_SCHEMA}.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
         return self
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        cols = [f.name for f in schema.fields]
-        return self.spark.read.schema(_nullable(schema)).parquet(path).select(*cols)
-
-    def log(self, complete_only: bool = False) -> DataFrame:
-        """Stored log rows; with ``complete_only`` only end dates whose last
-        run finished (a run that stopped part way leaves its dates out until
-        it is run again)."""
-        df = self._read(self.log_path, LOG_SCHEMA)
-        if complete_only:
-            df = df.join(self.complete_dates(), "finished_at", "left_semi")
-        return df
-
-    # -- run marks ----------------------------------------------------------
-    def mark(self, lo: dt.date, hi: dt.date, state: str, run_id: str, only: list[dt.date] | None = None) -> None:
-        """Append one mark per end date lo..hi, or per date of ``only`` (marks
-        are never rewritten)."""
-        marks = self.spark.range(1).select(
-            F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("finished_at"),
-            F.lit(state).alias("state"),
-            F.lit(run_id).alias("run_id"),
-            F.localtimestamp().alias("marked_at"),
-        )
-        if only is not None:
-            marks = marks.filter(F.col("finished_at").isin(only))
-        marks.write.mode("append").parquet(self.marks_path)
+    # -- versions -----------------------------------------------------------
+    def current(self, table: str) -> dict[dt.date, Row]:
+        """The latest version of every end date that a run has completed."""
+        versions = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).filter(F.col("table_name") == table)
+        latest = versions.groupBy("finished_at").agg(F.max_by(F.struct("*"), "version").alias("latest"))
+        return {r.finished_at: r for r in latest.select("latest.*").collect()}  # one for each day at most
 
     def complete_dates(self) -> DataFrame:
-        """End dates whose latest mark says their run completed."""
-        marks = self.spark.read.schema(MARK_SCHEMA).parquet(self.marks_path)
-        latest = marks.groupBy("finished_at").agg(
-            F.max_by("state", F.struct("marked_at", F.col("state") == COMPLETED)).alias("state")
-        )
-        return latest.filter(F.col("state") == COMPLETED).select("finished_at")
+        """End dates whose log a run has completed, with or without rows."""
+        return self.spark.createDataFrame([(d,) for d in self.current(LOG)], "finished_at date")
+
+    @contextmanager
+    def one_version(self) -> Iterator[str]:
+        """Makes all that is written inside visible together at the end, or
+        nothing if it fails.  Yields the run's id."""
+        self._together, run_id = [], uuid.uuid4().hex
+        try:
+            yield run_id
+            written = self._together
+        finally:
+            self._together = None
+        self._publish(written, run_id)
+
+    def _publish(self, written: list[tuple], run_id: str | None = None) -> None:
+        if self._together is not None:
+            self._together += written
+            return
+        if written:
+            last = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).agg(F.max("version")).first()[0]
+            rows = [((last or 0) + 1, *entry, run_id) for entry in written]
+            # a single file, so that readers see all of it or nothing
+            self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
+
+    def _visible(self, table: str, dates: Iterable[dt.date] | None = None, client_ids: list[int] | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its end dates or clients."""
+        schema, part = SCHEMAS[table], PARTITION[table]
+        current = self.current(table)
+        chosen = current if dates is None else set(dates) & current.keys()
+        sides = []
+        for side, path in enumerate(self._paths(table)):
+            own = [d for d in chosen if current[d].side == side]
+            rows = self.spark.read.schema(_nullable(schema)).parquet(path).filter(_on(part, own))
+            if client_ids is not None:
+                rows = rows.filter(F.col("client_id").isin(client_ids))
+            sides.append(rows.select(*schema.names))
+        return sides[0].unionByName(sides[1])
+
+    def log(self) -> DataFrame:
+        """The stored log rows of the last completed run of each end date."""
+        return self._visible(LOG)
 
     def rejects(self) -> DataFrame:
-        return self._read(self.reject_path, REJECT_SCHEMA)
+        return self._visible(REJECTS)
 
-    # -- writes -----------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        # Range partitioning by (end date, key, ...) balances tasks by sampled
-        # boundaries, keeps each task to a few adjacent end dates (few files)
-        # and leaves files sorted for row-group skipping.
-        writer = (
-            df.repartitionByRange("finished_at", *SORT_KEYS)
-            .sortWithinPartitions("finished_at", *SORT_KEYS)
-            .write.mode(mode)
-            .partitionBy("finished_at")
-        )
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-
-    def _clear_dates(self, path: str, schema: T.StructType, dates: list[dt.date]) -> None:
-        """Empty the partitions of the given end dates by overwriting each with
-        an empty dataset (through Spark's own overwrite)."""
-        empty = self.spark.createDataFrame([], _nullable(_without(schema, "finished_at")))
-        for d in dates:
-            empty.write.mode("overwrite").parquet(f"{path}/finished_at={d.isoformat()}")
-
-    def _stored_dates(self, df: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> set:
-        rows = df.filter(F.col("finished_at").between(F.lit(lo), F.lit(hi))).select("finished_at").distinct().collect()
-        return {r[0] for r in rows if only is None or r[0] in only}
-
-    def append(self, rows: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-        """Append the rows of end dates lo..hi the log does not hold; return
-        exactly those rows.  Only the stored rows of these dates are read.
+    def weekly(self) -> DataFrame:
+        """The weekly results table, every column as text."""
+        return self._visible(WEEKLY).select(*LOG_COLUMNS)
 
-        The difference is checkpointed (cut from its lineage, in the shared
-        checkpoint folder) before the write, so the returned frame does not
-        re-evaluate against the grown table.
-        """
-        fresh = new_log_rows(rows, self.in_range(lo, hi)).checkpoint(eager=True)
-        self._write(fresh, self.log_path, "append")
-        return fresh
+    # -- writes -----------------------------------------------------------
+    def _write(self, table: str, rows: DataFrame, sides: dict[dt.date, int]) -> None:
+        """Write the rows of each end date to the folder that ``sides`` names,
+        in place of what that folder held of the date."""
+        part = PARTITION[table]
+        keys = [part, *(SORT_KEYS if table != WEEKLY else ["class_id", "client_id"])]
+        for side, path in enumerate(self._paths(table)):
+            own = [d for d, s in sides.items() if s == side]
+            if own:
+                # Range partitioning balances tasks by sampled boundaries, keeps
+                # each task to a few adjacent end dates (few files) and leaves
+                # files sorted for row-group skipping.
+                (
+                    rows.filter(_on(part, own))
+                    .repartitionByRange(*keys)
+                    .sortWithinPartitions(*keys)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .option("parquet.bloom.filter.enabled#client_id", "true")
+                    .partitionBy(part)
+                    .parquet(path)
+                )
+
+    def _found(self, table: str, rows: DataFrame) -> dict[dt.date, Row]:
+        """Number and digest of the rows of each end date."""
+        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+        found = rows.groupBy(F.col(PARTITION[table]).alias("day")).agg(F.count("*").alias("rows"), digest.alias("digest"))
+        return {r.day: r for r in found.collect()}  # one for each day at most
+
+    def _replace(self, table: str, rows: DataFrame, lo, hi, only=None, written_until: dt.datetime | None = None) -> None:
+        self.ensure()
+        rows = rows.select(*SCHEMAS[table].names).checkpoint(eager=True)
+        current, found = self.current(table), self._found(table, rows)
+        sides, versions = {}, []
+        for day in days(lo, hi) if only is None else only:
+            old, new = current.get(day), found.get(day)
+            count, digest = (new.rows, new.digest) if new else (0, None)
+            if old and (old.rows, old.found, old.digest) == (count, count, digest):
+                side = old.side
+            else:
+                side = None if not new else 1 - old.side if old and old.side is not None else 0
+                if new:
+                    sides[day] = side
+            versions.append((table, day, side, count, count, digest, written_until))
+        self._write(table, rows, sides)
+        self._publish(versions)
+
+    def replace(self, rows: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None,
+                written_until: dt.datetime | None = None) -> None:
+        """Make the log hold exactly ``rows`` for end dates lo..hi, or for those
+        in ``only``; other end dates stay untouched."""
+        self._replace(LOG, rows, lo, hi, only, written_until)
 
-    def replace_rejects(
-        self, rejected: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None
-    ) -> None:
+    def replace_rejects(self, rejected: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
         """Make the reject table hold exactly ``rejected`` for end dates lo..hi,
         or for those in ``only``."""
-        rejected = rejected.checkpoint(eager=True)
-        new_dates = {r[0] for r in rejected.select("finished_at").distinct().collect()}
-        stale = sorted(self._stored_dates(self.rejects(), lo, hi, only) - new_dates)
-        if new_dates:
-            self._write(rejected, self.reject_path, "overwrite")
-        self._clear_dates(self.reject_path, REJECT_SCHEMA, stale)
-
-    def replace(self, rows: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
-        """Make the log hold exactly ``rows`` for end dates lo..hi, or for those
-        in ``only``; other end dates stay untouched."""
-        rows = rows.select(*LOG_COLUMNS).checkpoint(eager=True)
-        new_dates = {r[0] for r in rows.select("finished_at").distinct().collect()}
-        stale = sorted(self._stored_dates(self.log(), lo, hi, only) - new_dates)
-        if new_dates:
-            self._write(rows, self.log_path, "overwrite")
-        self._clear_dates(self.log_path, LOG_SCHEMA, stale)
+        self._replace(REJECTS, rejected, lo, hi, only)
 
     def replace_weekly(self, weekly: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
         """Make the weekly table hold exactly ``weekly`` for end dates lo..hi, or
@@ -182,68 +214,109 @@ class LogStore:
 
         The table is partitioned by ``end_date``, a copy of ``finished_at``, so
         that all columns of the result stay text."""
-        self.ensure()
-        stored = self._read(self.weekly_path, WEEKLY_SCHEMA).select(F.col("end_date").alias("finished_at"))
-        old = self._stored_dates(stored, lo, hi, only)
-        weekly = weekly.checkpoint(eager=True)
-        new = {r[0] for r in weekly.select(F.col("finished_at").cast("date")).distinct().collect()}
-        (
-            weekly.withColumn("end_date", F.col("finished_at").cast("date"))
-            .repartitionByRange("end_date", "class_id", "client_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("end_date")
-            .parquet(self.weekly_path)
-        )
-        for day in sorted(old - new):
-            empty = self.spark.createDataFrame([], weekly.schema)
-            empty.write.mode("overwrite").parquet(f"{self.weekly_path}/end_date={day.isoformat()}")
+        self._replace(WEEKLY, weekly.withColumn("end_date", F.col("finished_at").cast("date")), lo, hi, only)
 
-    def weekly(self) -> DataFrame:
-        """The weekly results table, every column as text."""
-        return self.spark.read.parquet(self.weekly_path).select(*LOG_COLUMNS)
+    def append(self, rows: DataFrame, lo: dt.date, hi: dt.date, written_until: dt.datetime | None = None) -> DataFrame:
+        """Append the rows of end dates lo..hi the log does not hold; return
+        exactly those rows.
 
-    def erase(self, clients: DataFrame) -> DataFrame:
-        """Remove every row of ``clients`` (``client_id``, distinct) from the log,
-        the rejects and the weekly results; return how many rows each client
-        had in each table.
+        Stored rows are read only for end dates whose digest differs from the
+        last run's.  The difference is checkpointed (cut from its lineage, in the
+        shared checkpoint folder) before the write, so the returned frame does
+        not re-evaluate against the grown table.
+        """
+        self.ensure()
+        rows = rows.select(*LOG_COLUMNS).checkpoint(eager=True)
+        current, found = self.current(LOG), self._found(LOG, rows)
+        known = lambda day: day in current and (current[day].found, current[day].digest) == (found[day].rows, found[day].digest)
+        changed = [day for day in found if not known(day)]
+        stored = [day for day in changed if day in current and current[day].rows]
+        fresh, kept = rows.filter(_on("finished_at", changed)), None
+        added = {day: found[day].rows for day in changed}
+        if stored:
+            kept = self._visible(LOG, stored)
+            fresh = new_log_rows(fresh, kept).checkpoint(eager=True)
+            added = {r[0]: r[1] for r in fresh.groupBy("finished_at").count().collect()}
+        sides, versions = {}, []
+        for day in days(lo, hi):
+            old, new = current.get(day), found.get(day)
+            side, count = (old.side, old.rows) if old else (None, 0)
+            if day in added:
+                side = sides[day] = 1 - side if side is not None else 0
+                count += added[day]
+            versions.append((LOG, day, side, count, *((new.rows, new.digest) if new else (0, None)), written_until))
+        self._write(LOG, fresh if kept is None else fresh.unionByName(kept), sides)
+        self._publish(versions)
+        return fresh
 
-        The end dates that hold such rows are rewritten without them, so no
-        file keeps them.  A stop on the way leaves those dates marked as
-        started; replace them then from the sources.
+    def erase(self, client_ids: list[int]) -> DataFrame:
+        """Remove every row of the given clients (distinct) from the log, the
+        rejects and the weekly results; return how many rows each client had in
+        each table.
+
+        Both folders of a table are written without them, so no file keeps
+        them.  Run it again if it stopped on the way.
         """
-        tables = {
-            "log": (self.log(), self.replace),
-            "rejects": (self.rejects(), self.replace_rejects),
-            "weekly_results": (self.weekly(), self.replace_weekly),
-        }
-        found = [
-            table.select(F.col("client_id").cast("long"), F.col("finished_at").cast("date"), F.lit(name).alias("table_name"))
-            for name, (table, _) in tables.items()
-        ]
-        held = (
-            found[0].unionByName(found[1]).unionByName(found[2]).join(clients, "client_id", "left_semi")
-            .groupBy("client_id", "table_name", "finished_at").count().checkpoint(eager=True)
-        )
-        dates: dict[str, list[dt.date]] = {}
-        for r in held.select("table_name", "finished_at").distinct().collect():
-            dates.setdefault(r.table_name, []).append(r.finished_at)
-        if dates:
-            days = sorted({d for own in dates.values() for d in own})
-            complete = [r[0] for r in self.complete_dates().filter(F.col("finished_at").isin(days)).collect()]
-            run_id = uuid.uuid4().hex
-            self.mark(days[0], days[-1], STARTED, run_id, days)
-            for name, own in dates.items():
-                table, replace = tables[name]
-                stays = table.filter(F.col("finished_at").isin([d.isoformat() for d in own] if name == "weekly_results" else own))
-                replace(stays.join(clients, "client_id", "left_anti").select(table.columns), min(own), max(own), own)
-            self.mark(days[0], days[-1], COMPLETED, run_id, complete)
-        names = self.spark.createDataFrame([(name,) for name in tables], "table_name string")
-        removed = held.groupBy("client_id", "table_name").agg(F.sum("count").alias("rows_removed"))
-        return clients.crossJoin(names).join(removed, ["client_id", "table_name"], "left").select(
-            "client_id", "table_name", F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed")
+        held = []
+        for table in SCHEMAS:
+            rows = self._visible(table, client_ids=client_ids)
+            held.append(rows.select(F.col("client_id").cast("long"), F.lit(NAMES[table]).alias("table_name")))
+        removed = held[0].unionByName(held[1]).unionByName(held[2]).groupBy("client_id", "table_name").count()
+        removed = removed.checkpoint(eager=True)
+        for table, schema in SCHEMAS.items():
+            part, current, versions = PARTITION[table], self.current(table), []
+            holding = {}
+            for side, path in enumerate(self._paths(table)):
+                found = self.spark.read.schema(_nullable(schema)).parquet(path).filter(F.col("client_id").isin(client_ids))
+                holding[side] = {r[0] for r in found.select(part).distinct().collect()}
+            dates = sorted(holding[0] | holding[1])
+            if not dates:
+                continue
+            stays = self._visible(table, dates).filter(~F.col("client_id").isin(client_ids)).checkpoint(eager=True)
+            counts = self._found(table, stays)
+            # A folder is only overwritten where there is something to write: a
+            # row without values, which no reader sees, stands in for no rows.
+            empty = [(d,) for d in dates if d not in counts]
+            blank = self.spark.createDataFrame(empty, T.StructType([T.StructField(part, T.DateType())]))
+            filled = stays.unionByName(blank, allowMissingColumns=True)
+            shown = {d: current[d].side for d in dates if d in current and current[d].side is not None}
+            other = {d: 1 - shown.get(d, 1) for d in dates}
+            self._write(table, filled, other)
+            for day in dates:
+                new, old = counts.get(day), current.get(day)
+                if old:
+                    count, digest = (new.rows, new.digest) if new else (0, None)
+                    versions.append((table, day, other[day] if new else None, count, count, digest, old.written_until))
+            self._publish(versions)
+            self._write(table, filled, {d: 1 - side for d, side in other.items() if d in holding[1 - side]})
+        clients = self.spark.createDataFrame([(c, n) for c in client_ids for n in NAMES.values()], "client_id long, table_name string")
+        return clients.join(removed, ["client_id", "table_name"], "left").select(
+            "client_id", "table_name", F.coalesce("count", F.lit(0)).cast("long").alias("rows_removed")
         )
 
+    # -- runs ---------------------------------------------------------------
+    def note_run(self, run_id: str, job: str, lo: dt.date, hi: dt.date, counts: dict[str, int]) -> None:
+        """Keep what a run found: candidate, accepted and rejected rows."""
+        row = (run_id, job, lo, hi, counts["candidates"], counts["accepted"], counts["rejected"])
+        self.spark.createDataFrame([row], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
+
+    def runs(self) -> DataFrame:
+        """One row for each completed run with its counts."""
+        return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
+
+    def written_until(self, lo: dt.date, hi: dt.date) -> dt.datetime | None:
+        """Up to which write time readings have certainly been taken into the
+        log of all end dates lo..hi; None if any of them has not been run."""
+        current = self.current(LOG)
+        times = [current[d].written_until if d in current else None for d in days(lo, hi)]
+        return None if None in times else min(times)
+
+    def confirm(self, dates: Iterable[dt.date], written_until: dt.datetime | None) -> None:
+        """Note that the log of these end dates needs no change up to a write time."""
+        current = self.current(LOG)
+        rows = [(LOG, d, r.side, r.rows, r.found, r.digest, written_until) for d in dates if (r := current.get(d))]
+        self._publish(rows)
+
     # -- reads ------------------------------------------------------------
     def lookup(
         self,
@@ -256,8 +329,8 @@ class LogStore:
     ) -> DataFrame:
         """Stored rows matching every given parameter (dates bound ``date``
         inclusively)."""
-        df = self.log()
-        for col, val in (("program_id", program_id), ("user_id", user_id), ("client_id", client_id), ("key", key)):
+        df = self._visible(LOG, client_ids=None if client_id is None else [client_id])
+        for col, val in (("program_id", program_id), ("user_id", user_id), ("key", key)):
             if val is not None:
                 df = df.filter(F.col(col) == F.lit(val))
         if from_date is not None:
@@ -266,8 +339,8 @@ class LogStore:
             df = df.filter(F.col("date") <= F.lit(until_date))
         return df
 
-    def in_range(self, lo: dt.date, hi: dt.date, complete_only: bool = False) -> DataFrame:
-        return self.log(complete_only).filter(F.col("finished_at").between(F.lit(lo), F.lit(hi)))
+    def in_range(self, lo: dt.date, hi: dt.date) -> DataFrame:
+        return self.log().filter(F.col("finished_at").between(F.lit(lo), F.lit(hi)))
 
 
 def log_table_definition(spark: SparkSession, classes: DataFrame, orders: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Stored log jobs: append once, replace whole end dates, restart safely."""
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortscope.operators import outcomes
 from cohortscope.operators.quality import new_log_rows
 from cohortscope.plans import jobs
 from cohortscope.plans.pipeline import ClassLogRun
@@ -48,7 +51,7 @@ def test_replace_after_correction(spark, tmp_path):
     jobs.backfill_class_log(src, store, "2025-01-20", "2025-01-27")
     # a row stored for another end date must survive the replace
     other = store.log().limit(1).withColumn("finished_at", F.lit(dt.date(2024, 6, 1)))
-    store._write(other.checkpoint(), store.log_path, "append")
+    store.replace(other, dt.date(2024, 6, 1), dt.date(2024, 6, 1))
     # correction: client 104's readings are withdrawn and class 5 is no longer finished
     corrected = Sources(
         classes=src.classes.filter(F.col("id") != 1),
@@ -74,23 +77,91 @@ def test_replace_clears_a_date_whose_result_is_empty(spark, tmp_path):
     assert store.log().count() == 0 and store.rejects().count() == 0
 
 
-def test_restart_after_a_partial_write(spark, tmp_path):
+def _stop_before(monkeypatch, store, method):
+    """The store's next runs stop there, with their rows written but not visible."""
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, method, stop)
+
+
+def test_restart_after_a_stopped_run(spark, tmp_path, monkeypatch):
     src = golden.sources(spark)
     whole = LogStore(spark, str(tmp_path / "whole"))
     jobs.daily_class_log(src, whole, "2025-01-27")
-    # a run that stopped after writing part of its rows
     stopped = LogStore(spark, str(tmp_path / "stopped")).ensure()
-    part = ClassLogRun(src, "2025-01-27").log_rows.filter(F.col("client_id") == 101).checkpoint()
-    stopped.mark(golden.RUN_DATE, golden.RUN_DATE, "started", "stopped-run")
-    stopped._write(part, stopped.log_path, "append")
-    # the half-written date is not visible to readers of complete dates
-    assert stopped.log(complete_only=True).count() == 0 and stopped.log().count() > 0
+    with monkeypatch.context() as m:
+        _stop_before(m, stopped, "_publish")
+        with pytest.raises(KeyboardInterrupt):
+            jobs.daily_class_log(src, stopped, "2025-01-27")
+    assert stopped.log().count() == stopped.rejects().count() == 0
     jobs.daily_class_log(src, stopped, "2025-01-27")
-    assert _sorted(stopped.log(complete_only=True)) == _sorted(whole.log())
     assert _sorted(stopped.log()) == _sorted(whole.log())
     assert sorted(tuple(r) for r in stopped.rejects().collect()) == sorted(tuple(r) for r in whole.rejects().collect())
 
 
+def test_readers_see_the_last_version_while_a_date_is_written(spark, tmp_path, monkeypatch):
+    src = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.backfill_class_log(src, store, "2025-01-20", "2025-01-27")
+    before, rejects, opened = _sorted(store.log()), store.rejects().count(), store.log()
+    corrected = replace(src, entries=src.entries.filter(F.col("client_id") != 104))
+    write, seen = store._write, []
+
+    def watched(*args):
+        write(*args)
+        seen.append((_sorted(store.log()), store.rejects().count()))
+
+    monkeypatch.setattr(store, "_write", watched)
+    with monkeypatch.context() as m:
+        _stop_before(m, store, "_publish")
+        with pytest.raises(KeyboardInterrupt):
+            jobs.class_log_replace(corrected, store, "2025-01-20", "2025-01-27")
+    jobs.write_weekly_results(store, "2025-01-20", "2025-01-27")
+    assert store.weekly().count() == outcomes.weekly_results(opened).count() > 0
+    jobs.class_log_replace(corrected, store, "2025-01-20", "2025-01-27")
+    assert len(seen) >= 3 and all(s == (before, rejects) for s in seen)
+    assert _sorted(opened) == before  # a reader keeps the version it started with
+    assert _sorted(store.log()) == _sorted(ClassLogRun(corrected, "2025-01-20", "2025-01-27").log_rows) != before
+
+
+def test_the_same_rows_are_neither_compared_nor_written_again(spark, tmp_path, monkeypatch):
+    src = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    for job in (jobs.backfill_class_log, jobs.class_log_replace):
+        job(src, store, "2025-01-20", "2025-01-27")
+    written = []
+    monkeypatch.setattr(store, "_write", lambda table, rows, sides: written.extend(sides))
+    monkeypatch.setattr("cohortscope.plans.store.new_log_rows", None)
+    assert jobs.backfill_class_log(src, store, "2025-01-20", "2025-01-27").count() == 0
+    jobs.class_log_replace(src, store, "2025-01-20", "2025-01-27")
+    assert written == []
+
+
+def test_rows_of_earlier_runs_stay_until_a_replace(spark, tmp_path):
+    src = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.daily_class_log(src, store, "2025-01-27")
+    fewer = replace(src, entries=src.entries.filter(F.col("client_id") != 102))
+    before = _sorted(store.log())
+    for _ in range(2):
+        jobs.daily_class_log(fewer, store, "2025-01-27")
+        assert set(before) <= set(_sorted(store.log()))
+    jobs.class_log_replace(fewer, store, "2025-01-27")
+    assert _sorted(store.log()) == _sorted(ClassLogRun(fewer, "2025-01-27").log_rows)
+
+
+def test_runs_keep_their_counts(spark, tmp_path):
+    src = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.daily_class_log(src, store, "2025-01-27")
+    run = ClassLogRun(src, "2025-01-27")
+    (kept,) = store.runs().collect()
+    assert (kept.job, kept.candidates, kept.rejected) == ("backfill", run.candidates.count(), run.rejected.count())
+    assert kept.candidates == kept.accepted + kept.rejected
+
+
 def test_lookup(spark, tmp_path):
     src = golden.sources(spark)
     store = LogStore(spark, str(tmp_path / "store"))

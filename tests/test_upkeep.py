@@ -8,6 +8,7 @@ from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 
+import pytest
 from cohortscope import schemas
 from cohortscope.operators.documents import partly_synced_documents
 from cohortscope.operators.progress import running_class_report
@@ -49,10 +50,40 @@ def test_catch_up_replaces_only_touched_end_dates(spark, tmp_path):
     assert jobs.class_log_catch_up(sources, store, NOON + dt.timedelta(1), *SPAN).count() == 0
 
 
+def test_catch_up_finds_its_own_start(spark, tmp_path, monkeypatch):
+    source = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    noon = [_entry(102, "2024-12-20", "weight", "71.5", written=NOON)]
+    base = replace(source, entries=source.entries.unionByName(spark.createDataFrame(noon, schemas.ENTRIES)))
+    jobs.backfill_class_log(base, store, *SPAN)
+    assert store.written_until(*map(dt.date.fromisoformat, SPAN)) == NOON
+    late = [_entry(104, "2025-01-05", "weight", "64", written=NOON + dt.timedelta(1))]
+    late += [_entry(101, "2024-12-21", "weight", "64", written=NOON - dt.timedelta(1))]  # taken in before, so not late
+    sources = replace(base, entries=base.entries.unionByName(spark.createDataFrame(late, schemas.ENTRIES)))
+
+    with monkeypatch.context() as m:  # stops after the log, before the weekly results
+
+        def stop(*args):
+            raise KeyboardInterrupt
+
+        m.setattr(jobs, "write_weekly_results", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.class_log_catch_up(sources, store, None, *SPAN)
+    found = jobs.class_log_catch_up(sources, store, None, *SPAN).collect()
+    assert [(r.finished_at, r.changed_readings) for r in found] == [(dt.date(2025, 1, 27), 2)]
+    assert store.weekly().where("client_id = 104").count() > 0
+    # what was written at that very moment may be followed by more, so it is looked at again
+    found = jobs.class_log_catch_up(sources, store, None, *SPAN).collect()
+    assert [(r.finished_at, r.changed_readings) for r in found] == [(dt.date(2025, 1, 27), 1)]
+
+
 def test_erased_clients_leave_no_rows(spark, tmp_path):
     store = LogStore(spark, str(tmp_path / "store"))
     jobs.backfill_class_log(golden.sources(spark), store, *SPAN)
     jobs.write_weekly_results(store, *SPAN)
+    # another version of each date, so that both folders hold the clients
+    jobs.class_log_replace(replace(golden.sources(spark), entries=golden.sources(spark).entries.where("client_id <> 101")), store, *SPAN)
+    jobs.write_weekly_results(store, *SPAN)
     tables = {"log": store.log, "rejects": store.rejects, "weekly_results": store.weekly}
     before = {name: table().collect() for name, table in tables.items()}
     gone = {102, 999}
@@ -64,7 +95,8 @@ def test_erased_clients_leave_no_rows(spark, tmp_path):
     assert removed[102, "log"] and removed[102, "rejects"] and removed[102, "weekly_results"]
     for name, table in tables.items():
         assert _rows(table()) == Counter(tuple(r) for r in before[name] if int(r.client_id) not in gone)
-        assert spark.read.parquet(f"{store.root}/{name.split('_')[0]}").where("client_id = 102").count() == 0
+        for folder in (name.split("_")[0], name.split("_")[0] + "_other"):
+            assert spark.read.parquet(f"{store.root}/{folder}").where("client_id = 102").count() == 0
     assert store.complete_dates().count() == 8
     assert {r.rows_removed for r in jobs.erase_clients(store, [102]).collect()} == {0}
     assert jobs.erase_clients(store, []).count() == 0
