@@ -109,6 +109,7 @@ class _Pair:
         self.first_sizes[list(ranks.values())] = list(map(len, ranks))
         self.second_sizes = np.array(list(map(len, self.pieces)))
         most = max(len(self.first_sizes), len(self.pieces))
+        self.bits = 16 if most <= 1 << 16 else 32  # of an id in a link
         self.names = [b"%d%c" % (i, mark) for i in range(most) for mark in b",|;"]
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
@@ -127,7 +128,9 @@ def _pair(files: Tokenizers) -> _Pair:
     return _Pair(files)
 
 
-_ALIGNED = "n_a long, n_b long, n_groups long, n_overlaps long, n_group_links long, groups string, links binary"
+_ALIGNED = (
+    "n_a long, n_b long, n_groups long, n_overlaps long, n_group_links long, groups string, n_links long, links binary"
+)
 
 
 def _align(pair: _Pair, texts: list[str | None]) -> list[list]:
@@ -153,7 +156,8 @@ def _align(pair: _Pair, texts: list[str | None]) -> list[list]:
     names[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a * 3 + marks[0]
     names[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = b * 3 + marks[1]
     written = list(map(pair.names.__getitem__, names.tolist()))
-    links = (a[last_a] << 32 | b[last_b]).astype("<u8")
+    links = a[last_a] << pair.bits | b[last_b]
+    links = links.astype("<u4" if pair.bits == 16 else "<u8")
 
     cuts = [np.concatenate(([0], np.cumsum(n))) for n in sizes]
     group_cuts = np.searchsorted(last_a, cuts[0])
@@ -162,7 +166,7 @@ def _align(pair: _Pair, texts: list[str | None]) -> list[list]:
     both = (cuts[0] + cuts[1]).tolist()
     texts_of = [b"".join(written[s:e])[:-1] for s, e in zip(both, both[1:])]
     packed = [links[s:e].tobytes() for s, e in zip(group_cuts, group_cuts[1:])]
-    return [*sizes, np.diff(group_cuts), overlaps, within(shared, cuts[0]), texts_of, packed]
+    return [*sizes, np.diff(group_cuts), overlaps, within(shared, cuts[0]), texts_of, np.diff(group_cuts), packed]
 
 
 def align_tokens(docs: DataFrame, files: Tokenizers, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -174,8 +178,9 @@ def align_tokens(docs: DataFrame, files: Tokenizers, keep: list[str], text_col:
     * ``n_a``, ``n_b``: tokens;
     * ``groups``, ``n_groups``: the ids between two places where tokens of both
       end, as in ``a1,a2|b1;a3|b2,b3``;
-    * ``links``: the pairs of tokens that end together, each as the first id
-      times 2³² plus the second, in consecutive little-endian 64-bit integers;
+    * ``n_links``, ``links``: the pairs of tokens that end together, as
+      consecutive little-endian integers with the first id in the upper half and
+      the second in the lower.  They have 32 bits if all ids fit 16, else 64;
     * ``n_overlaps``, ``n_group_links``: pairs of tokens that overlap, and pairs
       that share a group.
 
@@ -209,11 +214,15 @@ def _blocks(shape: StructType):
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             packed = batch.column(batch.num_columns - 1)
-            sizes = pc.binary_length(packed).to_numpy().astype(np.int64) // 8
+            sizes = batch.column(shape.names.index("n_links")).to_numpy()
             for at, to in runs(sizes, _BLOCK_LINKS):
-                links = np.frombuffer(b"".join(v.as_buffer() for v in packed.slice(at, to - at)), "<i8")
+                data = b"".join(v.as_buffer() for v in packed.slice(at, to - at))
+                short = len(data) == 4 * sizes[at:to].sum()
+                links = np.frombuffer(data, "<u4" if short else "<i8")
                 pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
-                columns = [*batch.slice(at, to - at).columns[:-1], pa.array(sizes[at:to])]
+                if short:
+                    pairs = (pairs >> 16).astype(np.int64) << 32 | pairs & 0xFFFF
+                columns = batch.slice(at, to - at).columns[:-1]
                 docs = pa.StructArray.from_arrays([c.cast(f.type) for c, f in zip(columns, row_type)], fields=list(row_type))
                 entries = pa.StructArray.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (docs, entries)]
@@ -254,7 +263,7 @@ def link_counts(blocks: DataFrame) -> DataFrame:
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """Replaces ``links`` by ``n_links``, ``n_best`` (links whose pair is the most
+    """Replaces ``links`` by ``n_best`` (links whose pair is the most
     frequent of its second id, ties included) and ``count_sum`` (over all links,
     how often their pair is linked in the whole corpus).
 
@@ -262,11 +271,10 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     distinct pairs of a block take part in the count, so a pair that every
     document holds stays a few rows.
     """
-    others = [f for f in aligned.schema.fields if f.name != "links"]
-    shape = StructType([*others, StructField("n_links", aligned.sparkSession.range(0).schema[0].dataType)])
+    shape = StructType([f for f in aligned.schema.fields if f.name != "links"])
     layout = StructType.fromDDL("block long, pairs array<struct<pair: long, n: long>>, places binary")
     layout = StructType([layout[0], StructField("docs", ArrayType(shape)), *layout[1:]])
-    blocks = stored(aligned.select(*[f.name for f in others], "links").mapInArrow(_blocks(shape), layout), "token-links")
+    blocks = stored(aligned.select(*shape.names, "links").mapInArrow(_blocks(shape), layout), "token-links")
 
     counts = stored(link_counts(blocks), "link-counts")
     named = blocks.select("block", F.inline("pairs")).drop("n").join(counts, "pair")

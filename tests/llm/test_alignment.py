@@ -76,6 +76,17 @@ def test_alignment_matches_plain_python(spark, make_docs, paths):
     assert aligned(spark, make_docs, paths, texts) == plain(paths, texts)
 
 
+def test_large_vocabularies_give_the_same_counts(spark, make_docs, paths, monkeypatch):
+    """Ids of more than 16 bits make longer links."""
+    pair = alignment._pair(alignment.read_tokenizers(spark, *paths))
+    texts = [t for t in TEXTS if t][:6]
+    short, pair.bits = alignment._align(pair, texts)[-1], 32
+    wide = alignment._align(pair, texts)[-1]
+    for few, many in zip(short, wide):
+        few, many = np.frombuffer(few, "<u4"), np.frombuffer(many, "<u8")
+        assert (few >> 16 == many >> 32).all() and (few & 0xFFFF == many & 0xFFFFFFFF).all()
+
+
 def test_small_blocks_give_the_same_counts(spark, make_docs, paths, monkeypatch):
     whole = aligned(spark, make_docs, paths, TEXTS)
     docs, files = make_docs(TEXTS), alignment.read_tokenizers(spark, *paths)
