@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.functions.values import DECIMAL_TEXT
+from cohortscope.functions.changes import change
 from cohortscope.operators.cohorts import BASELINE_BEFORE
 from cohortscope.operators.readings import seen_by_default_run
 from cohortscope.plans.sizing import EnrolmentPlan
 from cohortscope.schemas import LOG_COLUMNS
 from cohortscope.session import shared_dir
 
-CHANGE_DECIMAL = "decimal(38,16)"
-
 
 def weekly_results(log_rows: DataFrame) -> DataFrame:
     """Last record per class, client, week and key (latest date, then larger
@@ -169,21 +167,19 @@ def baseline_to_final_change(baseline: DataFrame, daily: DataFrame) -> DataFrame
         F.max_by("value", "date").alias("final_value"),
     )
     base = baseline.select(*ek, F.col("date").alias("baseline_date"), F.col("value").alias("baseline_value"))
-    both_numeric = F.col("baseline_value").rlike(DECIMAL_TEXT) & F.col("final_value").rlike(DECIMAL_TEXT)
-    diff = F.col("final_value").try_cast(CHANGE_DECIMAL) - F.col("baseline_value").try_cast(CHANGE_DECIMAL)
     return base.join(final, ek).select(
         *ek,
         "baseline_date",
         "baseline_value",
         "final_date",
         "final_value",
-        F.when(both_numeric, diff).try_cast("decimal(18,6)").alias("change"),
+        change("final_value", "baseline_value").alias("change"),
         F.datediff("final_date", "baseline_date").cast("int").alias("days"),
     )
 
 
 def class_outcome_summary(
-    cohorts: DataFrame, enrolments: DataFrame, daily: DataFrame, change: DataFrame, log_rows: DataFrame
+    cohorts: DataFrame, enrolments: DataFrame, daily: DataFrame, changes: DataFrame, log_rows: DataFrame
 ) -> DataFrame:
     """Per due class: enrolled, measured, weight changes and their mean, and
     enrolments with a score."""
@@ -193,7 +189,7 @@ def class_outcome_summary(
         .agg(F.count(F.lit(1)).cast("int").alias("measured"))
     )
     weight = (
-        change.filter((F.col("key") == "weight") & F.col("change").isNotNull())
+        changes.filter((F.col("key") == "weight") & F.col("change").isNotNull())
         .groupBy("class_id")
         .agg(
             F.count(F.lit(1)).cast("int").alias("with_weight_change"),

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.functions.changes import change, change_parts, mean_of_parts
 from cohortscope.functions.values import DECIMAL_TEXT, ends_with_any
 from cohortscope.operators import cohorts, readings
-from cohortscope.operators.outcomes import CHANGE_DECIMAL
 from cohortscope.operators.readings import EXCLUDED_SUFFIXES
 from cohortscope.schemas import VALUE_MAX_LENGTH
 
 ENROLMENT_KEY = ["class_id", "client_id", "key"]
 
 
-def _change(after, before) -> Column:
-    """Exact difference of two decimal texts, null if either is something else."""
-    after, before = F.col(after), F.col(before)
-    both = after.rlike(DECIMAL_TEXT) & before.rlike(DECIMAL_TEXT)
-    return F.when(both, after.try_cast(CHANGE_DECIMAL) - before.try_cast(CHANGE_DECIMAL))
-
-
 def programme_progress_curve(baseline: DataFrame, daily: DataFrame) -> DataFrame:
     """Mean change from baseline per programme, metric and week of the class.
 
@@ -36,10 +29,10 @@ def programme_progress_curve(baseline: DataFrame, daily: DataFrame) -> DataFrame
     )
     return (
         weeks.join(start, ENROLMENT_KEY)
-        .withColumn("change", _change("after", "before"))
+        .withColumn("change", change_parts("after", "before"))
         .where(F.col("change").isNotNull())
         .groupBy("program_id", "key", "class_week")
-        .agg(F.count("*").alias("enrolments"), (F.sum("change").cast("double") / F.count("*")).alias("mean_change"))
+        .agg(F.count("*").alias("enrolments"), mean_of_parts("change").alias("mean_change"))
     )
 
 
@@ -76,7 +69,7 @@ def results_after_class(
     )
     return final.join(follow, ENROLMENT_KEY, "left").select(
         *ENROLMENT_KEY, "final_date", "final_value", "follow_date", "follow_value",
-        _change("follow_value", "final_value").try_cast("decimal(18,6)").alias("change"),
+        change("follow_value", "final_value").alias("change"),
     )
 
 
@@ -122,6 +115,6 @@ def running_class_report(
         .select(
             "class_id", "client_id", "user_id", (F.datediff(day, "started_at") + 1).alias("which_day"), "last_date",
             F.datediff(day, "last_date").alias("silent_days"), "baseline_weight", "latest_weight",
-            _change("latest_weight", "baseline_weight").try_cast("decimal(18,6)").alias("weight_change"),
+            change("latest_weight", "baseline_weight").alias("weight_change"),
         )
     )
