@@ -5,14 +5,14 @@ Both streams are read by one query (a union of the two file sources under a
 common envelope), so their micro-batches are processed in one order.  Each
 micro-batch
 
-1. lands its readings and documents (partition ``batch_id=N``, replaced on
-   replay, so every row lands once);
+1. lands its readings and documents by month (partitions ``batch_id=N/month=M``,
+   replaced on replay, so every row lands once);
 2. finds the due classes it touches: an enrolled client with a new row dated
    inside the class's reading window (from seven days before the start to the
    end of the leave extension);
-3. recomputes those classes with the batch job over everything landed so far
-   (the readings scan is pruned to their windows), and replaces their
-   partitions (``class_id=...``) of the log, reject and recovered tables.
+3. recomputes those classes with the batch job over what has landed for the
+   months of their windows, and replaces their partitions (``class_id=...``) of
+   the log, reject and recovered tables, each with one write.
 
 A better baseline or day reading, a changed score, or a document that a new
 reading now links (withdrawing its recovered rows) are therefore all
@@ -23,6 +23,8 @@ the whole inputs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,8 @@ from cohortscope.schemas import LOG_COLUMNS, LOG_SCHEMA, REJECT_SCHEMA
 from cohortscope.sources.tables import Sources
 from cohortscope.streaming.sinks import BATCH, ensure_folder, read_batches, write_batch
 
+MONTH = "month"
+
 RECOVERED_SCHEMA = T.StructType(
     [T.StructField(f.name, f.dataType, True, f.metadata) for f in LOG_SCHEMA.fields]
     + [T.StructField("bad_json", T.BooleanType())]
@@ -78,9 +82,20 @@ class IncrementalClassLog:
         self.documents_path = f"{self.out}/landed/documents"
 
     # -- landed inputs ----------------------------------------------------
-    def landed(self) -> Sources:
-        entries = read_batches(self.spark, self.entries_path, schemas.ENTRIES).drop(BATCH)
-        documents = read_batches(self.spark, self.documents_path, schemas.DOCUMENTS).drop(BATCH)
+    def land(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        write_batch(rows.withColumn(MONTH, F.trunc("date", "month")), path, batch_id, (MONTH,))
+
+    def landed(self, first_day: dt.date, end_day: dt.date) -> Sources:
+        """Everything landed so far that is dated in [first_day, end_day), read
+        from the folders of these months only."""
+
+        def within(path: str, schema: T.StructType) -> DataFrame:
+            rows = read_batches(self.spark, path, T.StructType([*schema, T.StructField(MONTH, T.DateType())]))
+            months = (F.col(MONTH) >= F.lit(first_day.replace(day=1))) & (F.col(MONTH) < F.lit(end_day))
+            dates = (F.col("date") >= F.lit(first_day)) & (F.col("date") < F.lit(end_day))
+            return rows.filter(months & dates).drop(BATCH, MONTH)
+
+        entries, documents = within(self.entries_path, schemas.ENTRIES), within(self.documents_path, schemas.DOCUMENTS)
         return Sources(self.classes, self.orders, self.leaves, entries, documents)
 
     def _windows(self) -> DataFrame:
@@ -102,58 +117,52 @@ class IncrementalClassLog:
         try:
             entries = batch.filter(F.col("kind") == "entry").select("entry.*")
             documents = batch.filter(F.col("kind") == "doc").select("doc.*")
-            write_batch(entries, self.entries_path, batch_id)
-            write_batch(documents, self.documents_path, batch_id)
+            self.land(entries, self.entries_path, batch_id)
+            self.land(documents, self.documents_path, batch_id)
             touched = (
                 entries.select("client_id", "date")
                 .unionByName(documents.select(F.col("member_id").alias("client_id"), "date"))
                 .distinct()
             )
             d = F.col("date")
+            windows = self._windows()
             affected = (
-                self._windows()
-                .join(touched, "client_id")
+                windows.join(touched, "client_id")
                 .filter((d >= F.col("_lo")) & (d < F.col("_hi")))
                 .select("class_id")
                 .distinct()
                 .checkpoint(eager=True)
             )
-            if affected.isEmpty():
-                return
-            self.recompute(affected)
+            span = windows.join(affected, "class_id", "left_semi").agg(F.min("_lo"), F.max("_hi")).first()
+            if span[0] is not None:
+                self.recompute(affected, *span)
         finally:
             batch.unpersist()
 
-    def recompute(self, affected: DataFrame) -> None:
-        """Replace the output partitions of the given classes."""
-        landed = self.landed()
+    def recompute(self, affected: DataFrame, first_day: dt.date, end_day: dt.date) -> None:
+        """Replace the output partitions of the given classes, whose windows lie
+        in [first_day, end_day)."""
+        landed = self.landed(first_day, end_day)
         classes = self.classes.join(affected.withColumnRenamed("class_id", "id"), "id", "left_semi")
         run = ClassLogRun(Sources(classes, landed.orders, landed.leaves, landed.entries, landed.documents), self.lo, self.hi)
         if "log" in self.products or "rejects" in self.products:
             run.checkpoint_candidates()
-        outputs = {
-            "log": (run.log_rows, LOG_SCHEMA),
-            "rejects": (run.rejected, REJECT_SCHEMA),
-            "recovered": (run.recovered, RECOVERED_SCHEMA),
-        }
+        outputs = {"log": run.log_rows, "rejects": run.rejected, "recovered": run.recovered}
         for name in self.products:
-            rows, schema = outputs[name]
-            self._replace_classes(rows.checkpoint(eager=True), f"{self.out}/{name}", schema, affected)
+            self._replace_classes(outputs[name].checkpoint(eager=True), f"{self.out}/{name}", affected)
 
-    def _replace_classes(self, rows: DataFrame, path: str, schema: T.StructType, affected: DataFrame) -> None:
+    def _replace_classes(self, rows: DataFrame, path: str, affected: DataFrame) -> None:
+        # A partition is only overwritten by rows: one without values, which no
+        # reader sees, stands in for the result of a class that has none.
+        emptied = affected.join(rows.select("class_id").distinct(), "class_id", "left_anti")
         (
-            rows.repartition("class_id")
+            rows.unionByName(emptied, allowMissingColumns=True)
+            .repartition("class_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("class_id")
             .parquet(path)
         )
-        # classes whose new result is empty: overwrite their partition with no rows
-        emptied = affected.join(rows.select("class_id").distinct(), "class_id", "left_anti").collect()
-        if emptied:
-            empty = self.spark.createDataFrame([], _nullable(T.StructType([f for f in schema.fields if f.name != "class_id"])))
-            for (class_id,) in emptied:
-                empty.write.mode("overwrite").parquet(f"{path}/class_id={class_id}")
 
     # -- running and reading ------------------------------------------------
     def start(self, entries_stream: DataFrame, documents_stream: DataFrame, checkpoint: str,
@@ -173,7 +182,7 @@ class IncrementalClassLog:
     def view(self, name: str) -> DataFrame:
         schema = {"log": LOG_SCHEMA, "rejects": REJECT_SCHEMA, "recovered": RECOVERED_SCHEMA}[name]
         df = self.spark.read.schema(_nullable(schema)).parquet(f"{self.out}/{name}")
-        return df.select(*schema.fieldNames())
+        return df.filter(F.col("finished_at").isNotNull()).select(*schema.fieldNames())
 
     def log(self) -> DataFrame:
         return self.view("log").select(*LOG_COLUMNS)
