@@ -26,7 +26,7 @@ from cohortscope.sources import read_sources
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortscope", description="Class measurement log jobs")
-    parser.add_argument("job", choices=["daily", "backfill", "replace", "catch-up", "weekly"])
+    parser.add_argument("job", choices=["daily", "backfill", "replace", "catch-up", "nightly", "weekly"])
     parser.add_argument("dates", nargs="*", help="run date (daily) or from and until dates")
     parser.add_argument("--sources")
     parser.add_argument("--store", required=True)
@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         run = {
             "backfill": jobs.backfill_class_log,
             "replace": jobs.class_log_replace,
+            "nightly": jobs.nightly_run,
             "catch-up": lambda sources, store, *dates: jobs.class_log_catch_up(sources, store, None, *dates),
         }[args.job]
         rows = run(sources, store, args.dates[0], args.dates[1])

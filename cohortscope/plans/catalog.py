@@ -318,6 +318,22 @@ def class_log_catch_up(spark, root):
     return jobs.class_log_catch_up(sources, store, last - dt.timedelta(days=365), lo, hi)
 
 
+def nightly_run(spark, root):
+    """The nightly job over every class end date, into new stored tables."""
+    sources = _sources(spark, root)
+    return jobs.nightly_run(sources, _store(spark), *end_date_span(sources))
+
+
+def compact_stored_tables(spark, root):
+    """Upkeep after the stored tables have been filled for every class end date."""
+    sources = _sources(spark, root)
+    lo, hi = end_date_span(sources)
+    store = _store(spark)
+    jobs.backfill_class_log(sources, store, lo, hi)
+    jobs.write_weekly_results(store, lo, hi)
+    return jobs.compact_stored_tables(store)
+
+
 def erase_clients(spark, root):
     """Everyone in the class with the smallest id that has a log, erased after a
     backfill of all classes."""

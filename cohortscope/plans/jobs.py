@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.operators import outcomes
+from cohortscope.operators import outcomes, quality
 from cohortscope.operators.cohorts import date_range, touched_end_dates
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore, days
@@ -113,6 +113,48 @@ def class_log_catch_up(sources: Sources, store: LogStore, since, from_date, unti
     )
 
 
+def nightly_run(sources: Sources, store: LogStore, from_date, until_date=None, **sizing) -> DataFrame:
+    """The unattended job: bring log, rejects and weekly results of all end dates
+    from ``from_date`` to ``until_date`` (default yesterday) up to date with the
+    sources, whatever changed in them.
+
+    Only end dates with another result than before are written.  Returns one row
+    for each whose log or rejects changed, which the store's history keeps:
+    ``candidates``, ``rejected`` and ``log_rows`` now, and the log rows ``added``
+    and ``removed``.  The three tables change at once, so a run that stopped is
+    simply started again.
+    """
+    run = ClassLogRun(sources, from_date, until_date or default_run_date(), **sizing).checkpoint_candidates()
+    before, lo, hi = store.ensure().log(), run.lo, run.hi
+    log_rows, written_until = run.log_rows.checkpoint(eager=True), _last_write(sources)
+    with store.one_version() as run_id:
+        changed = store.replace_rejects(run.rejected, lo, hi) | store.replace(log_rows, lo, hi, written_until=written_until)
+        store.replace_weekly(outcomes.weekly_results(log_rows), lo, hi)
+        dates = store.spark.createDataFrame([(d,) for d in sorted(changed)], "finished_at date")
+        per_date = lambda rows, **counts: rows.groupBy("finished_at").agg(*[c.alias(n) for n, c in counts.items()])
+        rejected = F.count_if(F.col("reason").isNotNull())
+        on_changed = lambda rows: rows.filter(F.col("finished_at").isin(sorted(changed)))
+        drift = quality.log_drift(on_changed(before), on_changed(log_rows), lo, hi)
+        changes = (
+            dates.join(per_date(run.checked, candidates=F.count("*"), rejected=rejected), "finished_at", "left")
+            .join(per_date(log_rows, log_rows=F.count("*")), "finished_at", "left")
+            .join(
+                per_date(drift, added=F.count_if(F.col("side") == "new"), removed=F.count_if(F.col("side") == "stale")),
+                "finished_at", "left",
+            )
+        )
+        store.note_changes(changes.fillna(0), run_id)
+    store.note_run(run_id, "nightly", lo, hi, run.counts)
+    return store.history(run_id).drop("run_id")
+
+
+def compact_stored_tables(store: LogStore) -> DataFrame:
+    """Merge the small files of the log, the rejects and the weekly results;
+    returns the rows and files of each table and end date."""
+    shared_dir(store.spark)
+    return store.compact()
+
+
 def erase_clients(store: LogStore, client_ids: Iterable[int | None]) -> DataFrame:
     """Remove the given clients from all stored tables, as a privacy request asks.
 

@@ -59,6 +59,11 @@ NAMES = {LOG: "log", REJECTS: "rejects", WEEKLY: "weekly_results"}
 
 RUN_SCHEMA = "run_id string, job string, from_date date, until_date date, candidates long, accepted long, rejected long"
 
+HISTORY_SCHEMA = (
+    "run_id string, finished_at date, candidates long, rejected long, log_rows long, added long, removed long"
+)
+HISTORY_COLUMNS = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
+
 
 def _on(part: str, days: Iterable[dt.date]) -> Column:
     """Whether a row is of one of these end dates, as a filter on whole folders."""
@@ -77,6 +82,7 @@ class LogStore:
         self.log_path = f"{self.root}/{LOG}"
         self.versions_path = f"{self.root}/versions"
         self.runs_path = f"{self.root}/runs"
+        self.history_path = f"{self.root}/history"
         self._together: list[tuple] | None = None
 
     def _paths(self, table: str) -> tuple[str, str]:
@@ -88,7 +94,8 @@ class LogStore:
         the folder exists).  Each starts with one file without rows beside the
         end-date folders to come: it gives plain readers the column types."""
         tables = {path: _nullable(schema) for name, schema in SCHEMAS.items() for path in self._paths(name)}
-        for path, schema in {**tables, self.versions_path: VERSION_SCHEMA, self.runs_path: RUN_SCHEMA}.items():
+        others = {self.versions_path: VERSION_SCHEMA, self.runs_path: RUN_SCHEMA, self.history_path: HISTORY_SCHEMA}
+        for path, schema in {**tables, **others}.items():
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
         return self
 
@@ -125,7 +132,8 @@ class LogStore:
             # a single file, so that readers see all of it or nothing
             self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
 
-    def _visible(self, table: str, dates: Iterable[dt.date] | None = None, client_ids: list[int] | None = None) -> DataFrame:
+    def _visible(self, table: str, dates: Iterable[dt.date] | None = None, client_ids: list[int] | None = None,
+                 extra: Iterable[str] = ()) -> DataFrame:
         """The current rows of a table, or of some of its end dates or clients."""
         schema, part = SCHEMAS[table], PARTITION[table]
         current = self.current(table)
@@ -136,7 +144,7 @@ class LogStore:
             rows = self.spark.read.schema(_nullable(schema)).parquet(path).filter(_on(part, own))
             if client_ids is not None:
                 rows = rows.filter(F.col("client_id").isin(client_ids))
-            sides.append(rows.select(*schema.names))
+            sides.append(rows.select(*schema.names, *extra))
         return sides[0].unionByName(sides[1])
 
     def log(self) -> DataFrame:
@@ -151,21 +159,27 @@ class LogStore:
         return self._visible(WEEKLY).select(*LOG_COLUMNS)
 
     # -- writes -----------------------------------------------------------
-    def _write(self, table: str, rows: DataFrame, sides: dict[dt.date, int]) -> None:
+    def _write(self, table: str, rows: DataFrame, sides: dict[dt.date, int], files: dict[dt.date, int] | None = None) -> None:
         """Write the rows of each end date to the folder that ``sides`` names,
-        in place of what that folder held of the date."""
+        in place of what that folder held of the date; in so many ``files`` at
+        most, if given."""
         part = PARTITION[table]
         keys = [part, *(SORT_KEYS if table != WEEKLY else ["class_id", "client_id"])]
         for side, path in enumerate(self._paths(table)):
             own = [d for d, s in sides.items() if s == side]
             if own:
-                # Range partitioning balances tasks by sampled boundaries, keeps
-                # each task to a few adjacent end dates (few files) and leaves
-                # files sorted for row-group skipping.
+                chosen = rows.filter(_on(part, own))
+                if files is None:
+                    # Range partitioning balances tasks by sampled boundaries, keeps
+                    # each task to a few adjacent end dates (few files) and leaves
+                    # files sorted for row-group skipping.
+                    spread = chosen.repartitionByRange(*keys)
+                else:
+                    large = [F.lit(x) for d in own if files[d] > 1 for x in (d, files[d])]
+                    number = F.coalesce(F.create_map(*large)[F.col(part)], F.lit(1)) if large else F.lit(1)
+                    spread = chosen.repartition(part, F.pmod(F.xxhash64(*keys), number))
                 (
-                    rows.filter(_on(part, own))
-                    .repartitionByRange(*keys)
-                    .sortWithinPartitions(*keys)
+                    spread.sortWithinPartitions(*keys)
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .option("parquet.bloom.filter.enabled#client_id", "true")
@@ -179,42 +193,49 @@ class LogStore:
         found = rows.groupBy(F.col(PARTITION[table]).alias("day")).agg(F.count("*").alias("rows"), digest.alias("digest"))
         return {r.day: r for r in found.collect()}  # one for each day at most
 
-    def _replace(self, table: str, rows: DataFrame, lo, hi, only=None, written_until: dt.datetime | None = None) -> None:
+    def _replace(self, table: str, rows: DataFrame, lo, hi, only=None, written_until: dt.datetime | None = None) -> set[dt.date]:
         self.ensure()
         rows = rows.select(*SCHEMAS[table].names).checkpoint(eager=True)
         current, found = self.current(table), self._found(table, rows)
-        sides, versions = {}, []
+        sides, versions, changed = {}, [], set()
         for day in days(lo, hi) if only is None else only:
             old, new = current.get(day), found.get(day)
             count, digest = (new.rows, new.digest) if new else (0, None)
-            if old and (old.rows, old.found, old.digest) == (count, count, digest):
-                side = old.side
+            if (old.rows, old.found, old.digest) == (count, count, digest) if old else not count:
+                side = old.side if old else None
             else:
+                changed.add(day)
                 side = None if not new else 1 - old.side if old and old.side is not None else 0
                 if new:
                     sides[day] = side
             versions.append((table, day, side, count, count, digest, written_until))
         self._write(table, rows, sides)
         self._publish(versions)
+        return changed
 
     def replace(self, rows: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None,
-                written_until: dt.datetime | None = None) -> None:
+                written_until: dt.datetime | None = None) -> set[dt.date]:
         """Make the log hold exactly ``rows`` for end dates lo..hi, or for those
-        in ``only``; other end dates stay untouched."""
-        self._replace(LOG, rows, lo, hi, only, written_until)
+        in ``only``; other end dates stay untouched.  Returns the end dates whose
+        rows this changes."""
+        return self._replace(LOG, rows, lo, hi, only, written_until)
 
-    def replace_rejects(self, rejected: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
+    def replace_rejects(
+        self, rejected: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None
+    ) -> set[dt.date]:
         """Make the reject table hold exactly ``rejected`` for end dates lo..hi,
         or for those in ``only``."""
-        self._replace(REJECTS, rejected, lo, hi, only)
+        return self._replace(REJECTS, rejected, lo, hi, only)
 
-    def replace_weekly(self, weekly: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None) -> None:
+    def replace_weekly(
+        self, weekly: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None
+    ) -> set[dt.date]:
         """Make the weekly table hold exactly ``weekly`` for end dates lo..hi, or
         for those in ``only``.
 
         The table is partitioned by ``end_date``, a copy of ``finished_at``, so
         that all columns of the result stay text."""
-        self._replace(WEEKLY, weekly.withColumn("end_date", F.col("finished_at").cast("date")), lo, hi, only)
+        return self._replace(WEEKLY, weekly.withColumn("end_date", F.col("finished_at").cast("date")), lo, hi, only)
 
     def append(self, rows: DataFrame, lo: dt.date, hi: dt.date, written_until: dt.datetime | None = None) -> DataFrame:
         """Append the rows of end dates lo..hi the log does not hold; return
@@ -274,11 +295,7 @@ class LogStore:
                 continue
             stays = self._visible(table, dates).filter(~F.col("client_id").isin(client_ids)).checkpoint(eager=True)
             counts = self._found(table, stays)
-            # A folder is only overwritten where there is something to write: a
-            # row without values, which no reader sees, stands in for no rows.
-            empty = [(d,) for d in dates if d not in counts]
-            blank = self.spark.createDataFrame(empty, T.StructType([T.StructField(part, T.DateType())]))
-            filled = stays.unionByName(blank, allowMissingColumns=True)
+            filled = stays.unionByName(self._blank(table, [d for d in dates if d not in counts]))
             shown = {d: current[d].side for d in dates if d in current and current[d].side is not None}
             other = {d: 1 - shown.get(d, 1) for d in dates}
             self._write(table, filled, other)
@@ -294,12 +311,65 @@ class LogStore:
             "client_id", "table_name", F.coalesce("count", F.lit(0)).cast("long").alias("rows_removed")
         )
 
+    def _files(self, table: str) -> dict[dt.date, Row]:
+        """Rows, data files and their bytes for each end date."""
+        part = PARTITION[table]
+        rows = self._visible(table, extra=["_metadata.file_path", "_metadata.file_size"])
+        files = rows.groupBy(part, "file_path").agg(F.first("file_size").alias("size"), F.count("*").alias("rows"))
+        dates = files.groupBy(F.col(part).alias("day")).agg(
+            F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("size").alias("size")
+        )
+        return {r.day: r for r in dates.collect()}  # one for each day at most
+
+    def compact(self, file_bytes: int = 128 << 20) -> DataFrame:
+        """Merge the files of end dates that lie in more files of ``file_bytes``
+        than they need; return the rows and files of each table and end date.
+
+        The merged files become visible like any new version; then the old ones
+        are emptied.  Rows stay as they are, whenever a run stops.
+        """
+        self.ensure()
+        report = []
+        for table in SCHEMAS:
+            part, current, found = PARTITION[table], self.current(table), self._files(table)
+            wanted = {day: -(-r.size // file_bytes) for day, r in found.items()}
+            merged = {day: n for day, n in wanted.items() if found[day].files > n}
+            if merged:
+                self._write(table, self._visible(table, merged), {d: 1 - current[d].side for d in merged}, merged)
+                kept = [(r.rows, r.found, r.digest, r.written_until) for r in map(current.get, merged)]
+                self._publish([(table, d, 1 - current[d].side, *rest) for d, rest in zip(merged, kept)])
+                blank = self._blank(table, merged)
+                self._write(table, blank, {d: current[d].side for d in merged})
+                found = self._files(table)
+            report += [(NAMES[table], day, r.rows, r.files) for day, r in found.items()]
+        return self.spark.createDataFrame(report, "table_name string, finished_at date, rows long, files long")
+
+    def _blank(self, table: str, dates: Iterable[dt.date]) -> DataFrame:
+        """A row without values for each end date.  A folder is only overwritten
+        where there is something to write, so these stand in for no rows, where
+        no reader looks."""
+        days_only = self.spark.createDataFrame([(d,) for d in dates], T.StructType([T.StructField(PARTITION[table], T.DateType())]))
+        none = self.spark.createDataFrame([], _nullable(SCHEMAS[table]))
+        return none.unionByName(days_only, allowMissingColumns=True)
+
     # -- runs ---------------------------------------------------------------
     def note_run(self, run_id: str, job: str, lo: dt.date, hi: dt.date, counts: dict[str, int]) -> None:
         """Keep what a run found: candidate, accepted and rejected rows."""
         row = (run_id, job, lo, hi, counts["candidates"], counts["accepted"], counts["rejected"])
         self.spark.createDataFrame([row], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
+    def note_changes(self, changes: DataFrame, run_id: str) -> None:
+        changes.withColumn("run_id", F.lit(run_id)).select(*HISTORY_COLUMNS).write.mode("append").parquet(self.history_path)
+
+    def history(self, run_id: str | None = None) -> DataFrame:
+        """What each nightly run, or one of them, changed; one row per run and end date."""
+        versions = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path)
+        rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        if run_id is not None:
+            rows = rows.filter(F.col("run_id") == run_id)
+        # a run that stopped before its rows became visible changed nothing
+        return rows.join(versions.select("run_id"), "run_id", "left_semi").select(*HISTORY_COLUMNS)
+
     def runs(self) -> DataFrame:
         """One row for each completed run with its counts."""
         return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)

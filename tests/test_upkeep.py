@@ -10,9 +10,11 @@ from decimal import Decimal
 
 import pytest
 from cohortscope import schemas
+from cohortscope.operators import outcomes
 from cohortscope.operators.documents import partly_synced_documents
 from cohortscope.operators.progress import running_class_report
 from cohortscope.plans import jobs
+from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore
 from tests import golden
 
@@ -77,6 +79,55 @@ def test_catch_up_finds_its_own_start(spark, tmp_path, monkeypatch):
     assert [(r.finished_at, r.changed_readings) for r in found] == [(dt.date(2025, 1, 27), 1)]
 
 
+def test_nightly_run_writes_what_changed(spark, tmp_path, monkeypatch):
+    source = golden.sources(spark)
+    store = LogStore(spark, str(tmp_path / "store"))
+    first = {r.finished_at: r for r in jobs.nightly_run(source, store, *SPAN).collect()}
+    assert all((r.added, r.removed) == (r.log_rows, 0) for r in first.values()) and len(first) == 2
+    assert sum(r.rejected for r in first.values()) == store.rejects().count() == 2
+    assert sum(r.candidates for r in first.values()) == ClassLogRun(source, *SPAN).candidates.count()
+    assert jobs.nightly_run(source, store, *SPAN).count() == 0
+
+    # another order state, so that one end date has no log any more
+    changed = replace(source, classes=source.classes.where("id <> 4"))
+    before = _rows(store.log())
+    with monkeypatch.context() as m:
+
+        def stop(*args):
+            raise KeyboardInterrupt
+
+        m.setattr(store, "note_changes", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.nightly_run(changed, store, *SPAN)
+    assert _rows(store.log()) == before
+    gone = first[dt.date(2025, 1, 20)].log_rows
+    assert [tuple(r) for r in jobs.nightly_run(changed, store, *SPAN).collect()] == [(dt.date(2025, 1, 20), 0, 0, 0, 0, gone)]
+    assert _rows(store.log()) == _rows(ClassLogRun(changed, *SPAN).log_rows)
+    assert _rows(store.weekly()) == _rows(outcomes.weekly_results(store.log()))
+    assert store.history().count() == 3
+
+
+def test_compaction_keeps_all_rows(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path / "store"))
+    jobs.backfill_class_log(golden.sources(spark), store, *SPAN)
+    jobs.write_weekly_results(store, *SPAN)
+    # more files than needed, and repeated rows
+    many = store.log().unionByName(store.log()).checkpoint()
+    store._write("log", many.repartition(4), {d: 1 - r.side for d, r in store.current("log").items() if r.rows})
+    store.replace(many, *map(dt.date.fromisoformat, SPAN))
+    tables = (store.log, store.rejects, store.weekly)
+    before = [_rows(table()) for table in tables]
+    report = jobs.compact_stored_tables(store).collect()
+    assert [_rows(table()) for table in tables] == before
+    assert {r.files for r in report} == {1}
+    counts = Counter()
+    for r in report:
+        counts[r.table_name] += r.rows
+    assert [counts[n] for n in ("log", "rejects", "weekly_results")] == [sum(b.values()) for b in before]
+    versions = store.current("log")
+    assert sorted(jobs.compact_stored_tables(store).collect()) == sorted(report) and store.current("log") == versions
+
+
 def test_erased_clients_leave_no_rows(spark, tmp_path):
     store = LogStore(spark, str(tmp_path / "store"))
     jobs.backfill_class_log(golden.sources(spark), store, *SPAN)
