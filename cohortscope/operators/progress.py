@@ -10,6 +10,7 @@ from cohortscope.functions.values import DECIMAL_TEXT, ends_with_any
 from cohortscope.operators import cohorts, readings
 from cohortscope.operators.readings import EXCLUDED_SUFFIXES
 from cohortscope.schemas import VALUE_MAX_LENGTH
+from cohortscope.session import shared_dir
 
 ENROLMENT_KEY = ["class_id", "client_id", "key"]
 
@@ -75,11 +76,16 @@ def results_after_class(
 
 def implausible_readings(entries: DataFrame, factor: float = 2, exclude_suffixes=EXCLUDED_SUFFIXES) -> DataFrame:
     """Readings below zero, or more than ``factor`` times above or below the
-    client's typical value (the lower median) of the metric."""
+    client's typical value (the lower median) of the metric.
+
+    The typical values are checkpointed first.  The join then only shuffles both
+    sides, so Spark can split the readings of a client with very many.
+    """
     numbers = entries.where(F.col("number_value").isNotNull() & ~ends_with_any("key", exclude_suffixes))
     numbers = numbers.select("client_id", "date", "key", "number_value")
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY number_value)").cast("decimal(9,1)")
-    typical = numbers.groupBy("client_id", "key").agg(median.alias("typical"))
+    shared_dir(entries.sparkSession)
+    typical = numbers.groupBy("client_id", "key").agg(median.alias("typical")).checkpoint(eager=True)
     value, usual, times = F.col("number_value"), F.col("typical"), F.lit(str(factor)).cast("decimal(9,3)")
     far = (usual > 0) & ((value > usual * times) | (value * times < usual))
     issue = F.when(value < 0, "negative").when(far, "far_off")

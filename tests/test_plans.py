@@ -4,7 +4,9 @@ Python only for document text, filters pushed to the readings scan."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortscope.operators.progress import implausible_readings
 from cohortscope.plans import catalog
 
 QUERIES = [
@@ -61,3 +63,28 @@ def test_readings_scan_is_pruned_and_ranked_before_shuffle(spark, data_dir):
 def test_enrolments_broadcast_when_small(spark, data_dir):
     plan = _plan(catalog.daily_latest_readings(spark, str(data_dir / "sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_readings_of_a_heavy_client_are_split(spark):
+    """Nearly all readings are of one client and metric."""
+    rows = spark.range(0, 60_000, 1, 12).select(
+        F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(7).alias("client_id"), F.lit("weight").alias("key"),
+        F.expr("date_add(DATE'2024-01-01', cast(id % 300 as int))").alias("date"),
+        F.when(F.col("id") % 20_000 == 1, 800).otherwise(80).cast("decimal(9,1)").alias("number_value"),
+    )
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        found = implausible_readings(rows)
+        assert [(r.client_id, r.issue) for r in found.collect()] == [(7, "far_off")] * 3
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
