@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.changes import change, change_parts, mean_of_parts
-from cohortscope.functions.values import DECIMAL_TEXT, ends_with_any
+from cohortscope.functions.values import DECIMAL_TEXT, class_day, ends_with_any
 from cohortscope.operators import cohorts, readings
 from cohortscope.operators.readings import EXCLUDED_SUFFIXES
 from cohortscope.schemas import VALUE_MAX_LENGTH
@@ -37,6 +37,22 @@ def programme_progress_curve(baseline: DataFrame, daily: DataFrame) -> DataFrame
     )
 
 
+def daily_metric_series(daily: DataFrame, windows: DataFrame) -> DataFrame:
+    """A value for every class day from an enrolment's first reading of a metric
+    to the end of its window: that day's, or the last one before it.
+
+    Each reading is repeated until the next one, so no calendar is joined.
+    """
+    following = F.lead("date").over(Window.partitionBy(*ENROLMENT_KEY).orderBy("date"))
+    held = daily.join(windows.select("class_id", "client_id", "daily_until"), ["class_id", "client_id"])
+    held = held.withColumn("until", F.coalesce(following, "daily_until"))
+    series = held.select(
+        *ENROLMENT_KEY, "started_at", "value", F.col("date").alias("measured_on"),
+        F.explode(F.sequence("date", F.date_sub("until", 1))).alias("date"),
+    )
+    return series.select(*ENROLMENT_KEY, "date", class_day("date", "started_at").alias("which_day"), "value", "measured_on")
+
+
 def results_after_class(
     daily: DataFrame, windows: DataFrame, latest: DataFrame, after_days: int = 90, within_days: int = 14
 ) -> DataFrame:

@@ -200,3 +200,41 @@ def approx_metric_quantiles(entries: DataFrame, accuracy: int = 100_000, exclude
             F.col("_q")[2].cast("double").alias("p90"),
         )
     )
+
+
+def device_agreement(entries: DataFrame, exclude_suffixes=EXCLUDED_SUFFIXES) -> DataFrame:
+    """What two devices show for the same client, metric and day.
+
+    A device's value of a day is the mean of its distinct numbers there.  Means
+    are taken per client first, so an account that many people share weighs no
+    more than any other.  Devices are paired within a day, and there are only as
+    many as there are device codes.
+    """
+    day = ["client_id", "key", "date"]
+    pair = ["key", "source_a", "source_b"]
+    numbers = entries.filter(
+        F.col("number_value").isNotNull() & F.col("source").isNotNull() & ~ends_with_any("key", exclude_suffixes)
+    )
+    # dealt out by day once, which serves all three groupings
+    shown = numbers.select(*day, "source", "number_value").repartition(*day).distinct()
+    shown = shown.groupBy(*day, "source").agg((F.sum("number_value").cast("double") / F.count(F.lit(1))).alias("value"))
+    devices = shown.groupBy(*day).agg(F.collect_list(F.struct("source", "value")).alias("devices"))
+
+    def with_later(a):
+        later = F.filter("devices", lambda b: b["source"] > a["source"])
+        return F.transform(later, lambda b: F.struct(
+            a["source"].alias("source_a"), b["source"].alias("source_b"), a["value"].alias("a"), b["value"].alias("b")
+        ))
+
+    meetings = devices.filter(F.size("devices") > 1).select(
+        "client_id", "key", F.inline(F.flatten(F.transform("devices", with_later)))
+    )
+    per_client = meetings.groupBy(*pair, "client_id").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("a").alias("a"), F.avg("b").alias("b")
+    )
+    return per_client.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.sum("days").alias("client_days"),
+        F.avg("a").alias("mean_a"),
+        F.avg("b").alias("mean_b"),
+    )

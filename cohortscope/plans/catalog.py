@@ -10,11 +10,12 @@ write into a new folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators import cohorts, documents, outcomes, progress, quality, readings, reports
+from cohortscope.operators import cohorts, documents, outcomes, progress, quality, readings, release, reports
 from cohortscope.plans import jobs
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore, log_table_definition
@@ -206,6 +207,10 @@ def approx_metric_quantiles(spark, root):
     return reports.approx_metric_quantiles(_sources(spark, root).entries)
 
 
+def device_agreement(spark, root):
+    return reports.device_agreement(_sources(spark, root).entries)
+
+
 # -- the log ---------------------------------------------------------------
 def so_score_rows(spark, root):
     return whole_run(spark, root).scores
@@ -255,6 +260,16 @@ def programme_progress_curve(spark, root):
     return progress.programme_progress_curve(run.baseline, run.daily)
 
 
+def daily_metric_series(spark, root):
+    run = whole_run(spark, root)
+    return progress.daily_metric_series(run.daily, run.windows)
+
+
+def research_release(spark, root):
+    """All classes, under a secret made for this release alone."""
+    return release.research_release(whole_run(spark, root).log_rows, secrets.token_hex())
+
+
 def results_after_class(spark, root):
     run = whole_run(spark, root)
     return progress.results_after_class(run.daily, run.windows, readings.client_daily_latest(run.readings))
@@ -334,9 +349,9 @@ def compact_stored_tables(spark, root):
     return jobs.compact_stored_tables(store)
 
 
-def erase_clients(spark, root):
-    """Everyone in the class with the smallest id that has a log, erased after a
-    backfill of all classes."""
+def _filled_with_first_class(spark, root):
+    """Sources, stored tables after a backfill of all classes, and everyone in the
+    class with the smallest id that has a log."""
     sources = _sources(spark, root)
     lo, hi = end_date_span(sources)
     store = _store(spark)
@@ -344,7 +359,18 @@ def erase_clients(spark, root):
     jobs.write_weekly_results(store, lo, hi)
     enrolled = ClassLogRun(sources, lo, hi).enrolments
     first = enrolled.agg(F.min("class_id")).first()[0]
-    return jobs.erase_clients(store, [r[0] for r in enrolled.where(F.col("class_id") == first).select("client_id").collect()])
+    return sources, store, [r[0] for r in enrolled.where(F.col("class_id") == first).select("client_id").collect()]
+
+
+def erase_clients(spark, root):
+    """Everyone in the first class, erased from the stored tables."""
+    _, store, clients = _filled_with_first_class(spark, root)
+    return jobs.erase_clients(store, clients)
+
+
+def client_data_export(spark, root):
+    """What the source and stored tables hold about everyone in the first class."""
+    return jobs.client_data_export(*_filled_with_first_class(spark, root))
 
 
 def class_log_restart(spark, root):

@@ -386,7 +386,39 @@ SELECT client_id, date, key, number_value, typical, CASE WHEN number_value < 0 T
 FROM numbers JOIN usual USING (client_id, key)
 WHERE number_value < 0 OR typical > 0 AND (number_value > 2 * typical OR number_value * 2 < typical)"""
 
+DEVICE_AGREEMENT = """
+WITH shown AS (
+  SELECT client_id, key, date, source, AVG(DISTINCT CAST(number_value AS DOUBLE)) AS value FROM body_entries
+  WHERE number_value IS NOT NULL AND source IS NOT NULL AND NOT ends_with(key, 'min') AND NOT ends_with(key, 'max')
+  GROUP BY ALL
+), per_client AS (
+  SELECT a.key, a.source AS source_a, b.source AS source_b, client_id, COUNT(*) AS days, AVG(a.value) AS a, AVG(b.value) AS b
+  FROM shown a JOIN shown b USING (client_id, key, date) WHERE a.source < b.source
+  GROUP BY ALL
+)
+SELECT key, source_a, source_b, COUNT(*) AS clients, CAST(SUM(days) AS BIGINT) AS client_days, AVG(a) AS mean_a, AVG(b) AS mean_b
+FROM per_client GROUP BY ALL"""
+
+DAILY_METRIC_SERIES = (
+    "WITH "
+    + _DUE
+    + _DAILY
+    + """, firsts AS (
+  SELECT class_id, client_id, d.key, e.started_at, MIN(d.date) AS first_date, e.finished_at + e.extension_days AS daily_until
+  FROM daily d JOIN enr_ext e USING (class_id, client_id) GROUP BY ALL
+), calendar AS (
+  SELECT class_id, client_id, key, started_at,
+         CAST(UNNEST(generate_series(first_date, daily_until - 1, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM firsts
+)
+SELECT c.class_id, c.client_id, c.key, c.date, CAST(c.date - c.started_at + 1 AS INTEGER) AS which_day, d.value, d.date AS measured_on
+FROM calendar c ASOF JOIN daily d
+  ON c.class_id = d.class_id AND c.client_id = d.client_id AND c.key = d.key AND c.date >= d.date"""
+)
+
 ORACLES = {
+    "device_agreement": DEVICE_AGREEMENT,
+    "daily_metric_series": DAILY_METRIC_SERIES,
     "programme_progress_curve": PROGRAMME_PROGRESS_CURVE,
     "results_after_class": RESULTS_AFTER_CLASS,
     "implausible_readings": IMPLAUSIBLE_READINGS,

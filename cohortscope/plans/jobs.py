@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,6 +168,27 @@ def erase_clients(store: LogStore, client_ids: Iterable[int | None]) -> DataFram
     return store.ensure().erase(ids)
 
 
+def client_data_export(sources: Sources, store: LogStore, client_ids: Iterable[int | None]) -> DataFrame:
+    """Everything that the source and stored tables hold about the given clients,
+    as an access request asks: one JSON object for each row, nulls included.
+
+    Days and times are written as text, since JSON times would lose digits.
+    """
+    ids = sorted({i for i in client_ids if i is not None})
+    owned = {"class_orders": sources.orders, "service_leaves": sources.leaves, "body_entries": sources.entries}
+    held = [(name, "client_id", rows) for name, rows in {**owned, **store.ensure().of_clients(ids)}.items()]
+    held.append(("device_documents", "member_id", sources.documents))
+    parts = []
+    for name, owner, rows in held:
+        timed = {c for c, kind in rows.dtypes if kind.startswith(("date", "timestamp"))}
+        fields = F.struct(*[F.col(c).cast("string").alias(c) if c in timed else F.col(c) for c in rows.columns])
+        parts.append(rows.filter(F.col(owner).isin(ids)).select(
+            F.col(owner).cast("long").alias("client_id"), F.lit(name).alias("table_name"),
+            F.to_json(fields, {"ignoreNullFields": "false"}).alias("record"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_weekly_results(
     store: LogStore, from_date, until_date=None, only: list[dt.date] | None = None
 ) -> DataFrame:

@@ -158,6 +158,10 @@ class LogStore:
         """The weekly results table, every column as text."""
         return self._visible(WEEKLY).select(*LOG_COLUMNS)
 
+    def of_clients(self, client_ids: list[int]) -> dict[str, DataFrame]:
+        """The current rows of some clients, by the name of their table."""
+        return {NAMES[t]: self._visible(t, client_ids=client_ids).drop("end_date") for t in SCHEMAS}
+
     # -- writes -----------------------------------------------------------
     def _write(self, table: str, rows: DataFrame, sides: dict[dt.date, int], files: dict[dt.date, int] | None = None) -> None:
         """Write the rows of each end date to the folder that ``sides`` names,
