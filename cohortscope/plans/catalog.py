@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators import cohorts, documents, outcomes, progress, quality, readings, release, reports
+from cohortscope.operators import attendance, cohorts, documents, outcomes, progress, quality, readings, release, reports
 from cohortscope.plans import jobs
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore, log_table_definition
@@ -275,13 +275,23 @@ def results_after_class(spark, root):
     return progress.results_after_class(run.daily, run.windows, readings.client_daily_latest(run.readings))
 
 
+def _mid_course(sources: Sources) -> dt.date:
+    """Four weeks after the median class start."""
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(started_at))").cast("int")
+    start = cohorts.running_cohorts(sources.classes, dt.date.max).agg(median).first()[0] or 0
+    return dt.date(1970, 1, 1) + dt.timedelta(days=start + 28)
+
+
 def running_class_report(spark, root):
     """Every class running four weeks after the median class start."""
     s = _sources(spark, root)
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(started_at))").cast("int")
-    start = cohorts.running_cohorts(s.classes, dt.date.max).agg(median).first()[0] or 0
-    day = dt.date(1970, 1, 1) + dt.timedelta(days=start + 28)
-    return progress.running_class_report(s.classes, s.orders, s.leaves, s.entries, day)
+    return progress.running_class_report(s.classes, s.orders, s.leaves, s.entries, _mid_course(s))
+
+
+def stopping_risk(spark, root):
+    """For every class running four weeks after the median class start."""
+    s = _sources(spark, root)
+    return attendance.stopping_risk(s.classes, s.orders, s.leaves, s.entries, _mid_course(s))
 
 
 def implausible_readings(spark, root):
@@ -432,6 +442,17 @@ def stream_client_daily_latest(spark, root):
     return latest.client_daily_latest_view(spark, f"{out}/rows")
 
 
+def stream_silence_alerts(spark, root):
+    from cohortscope.streaming import silence
+    from cohortscope.streaming.sinks import stream_table
+
+    out = scratch_path(spark, "stream-silence")
+    query = silence.start_measured_days(stream_table(spark, root, "body_entries"), f"{out}/days", f"{out}/checkpoint")
+    query.awaitTermination()
+    s = _sources(spark, root)
+    return silence.silence_alerts(spark, f"{out}/days", s.classes, s.orders)
+
+
 def stream_document_flatten(spark, root):
     from cohortscope.streaming import documents as stream_documents
     from cohortscope.streaming.sinks import stream_table

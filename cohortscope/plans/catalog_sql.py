@@ -416,7 +416,28 @@ FROM calendar c ASOF JOIN daily d
   ON c.class_id = d.class_id AND c.client_id = d.client_id AND c.key = d.key AND c.date >= d.date"""
 )
 
+STREAM_SILENCE_ALERTS = (
+    "WITH "
+    + _DUE
+    + """, enrolled AS (
+  SELECT DISTINCT c.id AS class_id, o.client_id, c.started_at, c.finished_at
+  FROM cohort_classes c JOIN class_orders o ON o.group_class_id = c.id
+  WHERE c.kind IN (0, 2) AND c.aasm_state IN ('ongoing', 'finished') AND o.aasm_state = 'registered'
+    AND c.started_at < c.finished_at
+), calendar AS (
+  SELECT class_id, client_id, started_at,
+         CAST(UNNEST(generate_series(started_at, least(finished_at - 1, (SELECT MAX(date) FROM body_entries)), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM enrolled
+), silent AS (
+  SELECT *, date - CAST(ROW_NUMBER() OVER (PARTITION BY class_id, client_id ORDER BY date) AS INTEGER) AS stretch
+  FROM calendar ANTI JOIN clean USING (client_id, date)
+)
+SELECT class_id, client_id, MIN(date) AS silent_from, MAX(date) AS silent_to, CAST(COUNT(*) AS INTEGER) AS silent_days
+FROM silent GROUP BY class_id, client_id, stretch HAVING COUNT(*) >= 7"""
+)
+
 ORACLES = {
+    "stream_silence_alerts": STREAM_SILENCE_ALERTS,
     "device_agreement": DEVICE_AGREEMENT,
     "daily_metric_series": DAILY_METRIC_SERIES,
     "programme_progress_curve": PROGRAMME_PROGRESS_CURVE,
