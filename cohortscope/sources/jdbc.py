@@ -1,15 +1,21 @@
 """Source snapshot from, and log appends to, relational databases over JDBC.
 
 The daily job can read its five sources straight from the operational
-database instead of Parquet exports.  Readings are by far the largest table,
-so they are read in parallel slices of ``client_id``; every slice opens its
-own connection, and ``session_init`` (for example PostgreSQL's
+database instead of Parquet exports.  Readings and documents are by far the
+largest tables, so they are read in parallel slices of days.  The database first
+counts the rows of each day, and the slices are cut so that they hold about as
+many rows each; ranges of client ids would not, since one shared account may hold
+a large part of them.  Every slice opens its own connection, and
+``session_init`` (for example PostgreSQL's
 ``SET TRANSACTION SNAPSHOT '<id>'`` after ``BEGIN ISOLATION LEVEL REPEATABLE
 READ``) makes all slices see one consistent snapshot.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +33,30 @@ def _reader(spark: SparkSession, url: str, options: dict, session_init: str | No
     return reader
 
 
+def day_slices(counts: Iterable[tuple[dt.date | None, int]], slices: int, column: str = "date") -> list[str]:
+    """Conditions on a day column that cut a table into at most ``slices`` parts
+    of about equal size, from the number of rows of each day.
+
+    Every row meets exactly one of them, also a row without a day or of a day that
+    was added after the count.  No part exceeds an equal share by more than a day.
+    """
+    sizes = sorted((day, n) for day, n in counts if day is not None)
+    share, before, part, cuts = max(sum(n for _, n in sizes), 1) / slices, 0, 0, []
+    for day, n in sizes:
+        if int(before / share) > part:
+            part = int(before / share)
+            cuts.append(f"DATE '{day.isoformat()}'")
+        before += n
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
 def read_jdbc_sources(
     spark: SparkSession,
     url: str,
     tables: dict[str, str],
-    client_bounds: tuple[int, int],
     options: dict | None = None,
     session_init: str | None = None,
     slices: int = 64,
@@ -39,23 +64,22 @@ def read_jdbc_sources(
     """Read the five source tables over JDBC and conform them to fixed schemas.
 
     ``tables`` names each source table in the database, and ``options`` carries
-    connection settings (driver, user, password, ...).  ``client_bounds`` gives
-    the client id range used to cut readings and documents into ``slices``
-    parallel range queries, so that no task reads a whole table.
+    connection settings (driver, user, password, ...).  Readings and documents
+    are read in up to ``slices`` parallel queries, so that no task reads a whole
+    table.
     """
     options = dict(options or {})
     options.setdefault("fetchsize", "10000")
 
-    def load(name: str, part_col: str | None = None) -> DataFrame:
-        reader = _reader(spark, url, options, session_init).option("dbtable", tables[name])
-        if part_col:
-            reader = (
-                reader.option("partitionColumn", part_col)
-                .option("lowerBound", str(client_bounds[0]))
-                .option("upperBound", str(client_bounds[1]))
-                .option("numPartitions", str(slices))
-            )
-        df = reader.load()
+    def load(name: str, by_day: bool = False) -> DataFrame:
+        reader = _reader(spark, url, options, session_init)
+        if by_day:
+            count = f"SELECT date AS day, COUNT(*) AS n FROM {tables[name]} GROUP BY date"
+            counts = _reader(spark, url, options, session_init).option("query", count).load()
+            days = counts.select(F.col("day").cast("date"), F.col("n").cast("long")).collect()  # one row for each day
+            df = reader.jdbc(url, tables[name], predicates=day_slices(map(tuple, days), slices))
+        else:
+            df = reader.option("dbtable", tables[name]).load()
         # Database column types differ (int4 vs int8, numeric scale); cast to the
         # fixed types after checking every column is present.
         schema = schemas.SOURCES[name]
@@ -72,8 +96,8 @@ def read_jdbc_sources(
         classes=load("cohort_classes"),
         orders=load("class_orders"),
         leaves=load("service_leaves"),
-        entries=load("body_entries", "client_id"),
-        documents=load("device_documents", "member_id"),
+        entries=load("body_entries", by_day=True),
+        documents=load("device_documents", by_day=True),
     )
 
 
