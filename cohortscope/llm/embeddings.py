@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,29 +44,39 @@ def _matrix(packed: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float64).reshape(len(rows), -1)
 
 
-def _assign_cells(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
+def _by_length(pivots: list[bytes]) -> dict[int, np.ndarray]:
+    """The pivots of each vector length in bytes, as matrices."""
+    return {n: _matrix(pa.array([p for p in pivots if len(p) == n])) for n in {len(p) for p in pivots}}
+
+
+def _assign_cells(classes: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
     """Each vector in the cell of its nearest pivot (``home``) and in every other
     cell that may hold a partner.
 
     If a partner within the radius is nearer to another pivot, the triangle
     inequality puts the vector at most the radius away from the plane between
-    the two pivots; only there is it replicated.
+    the two pivots; only there is it replicated.  Each vector length has cells
+    of its own, a single one if none of its vectors became a pivot.
     """
-    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                near = _matrix(part.column(1)) @ pivots.T
-                home = near.argmax(axis=1)
-                lead = near[np.arange(len(near)), home][:, None] - near
-                rows, cells = np.nonzero(lead <= radius * apart[home] + _SLACK)
-                columns = part.take(pa.array(rows)).columns
-                columns += [pa.array(cells.astype(np.int32)), pa.array(home[rows] == cells)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "unit", "n", "cell", "home"])
-
-    return classes.select("key", "unit", "n").mapInArrow(assign, "key long, unit binary, n long, cell int, home boolean")
+                sizes = pc.binary_length(part.column(1)).to_numpy()
+                for size in np.unique(sizes).tolist():
+                    same = part.filter(pa.array(sizes == size))
+                    centres = pivots.get(size, np.eye(1, size // 8))
+                    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+                    near = _matrix(same.column(1)) @ centres.T
+                    home = near.argmax(axis=1)
+                    lead = near[np.arange(len(near)), home][:, None] - near
+                    rows, cells = np.nonzero(lead <= radius * apart[home] + _SLACK)
+                    columns = same.take(pa.array(rows)).columns
+                    columns += [pa.array((size << 32) + cells), pa.array(home[rows] == cells)]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "unit", "n", "cell", "home"])
+
+    return classes.select("key", "unit", "n").mapInArrow(assign, "key long, unit binary, n long, cell long, home boolean")
 
 
 def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +136,8 @@ def near_duplicate_vectors(
     the table up to ``max_pivots``, small enough to send to every task.
 
     Vectors that are null, zero or hold null or non-finite components link with
-    nothing.  Rows with a null id take part; vectors must share one length.
+    nothing, and neither do vectors of different lengths.  Rows with a null id
+    take part.
     """
     units = stored(_units(vectors, id_col, vector_col).withColumn("key", F.xxhash64("unit")), "unit-vectors")
     classes = units.where("unit is not null").groupBy("key").agg(
@@ -134,9 +146,9 @@ def near_duplicate_vectors(
     radius = math.sqrt(max(0.0, 2 - 2 * min_cosine))
     total = units.count()
     wanted = min(max_pivots, math.ceil(math.sqrt(total) / 32)) or 1
-    pivots = [r.unit for r in classes.orderBy(F.xxhash64("key")).limit(wanted).select("unit").collect()]
+    pivots = [bytes(r.unit) for r in classes.orderBy(F.xxhash64("key")).limit(wanted).select("unit").collect()]
     if pivots:
-        placed = _assign_cells(classes, np.frombuffer(b"".join(map(bytes, pivots))).reshape(len(pivots), -1), radius)
+        placed = _assign_cells(classes, _by_length(pivots), radius)
         links = stored(_links(stored(placed, "cells"), min_cosine, block_rows), "vector-links")
     else:
         links = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
@@ -165,7 +177,7 @@ def _links(placed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
         block = F.pmod(F.xxhash64("key", F.lit(name)), F.col("blocks"))
-        # at most one size per pivot, so small enough to broadcast
+        # at most one size per pivot and vector length, so small enough to broadcast
         return (
             rows.join(F.broadcast(sizes), "cell")
             .groupBy("cell", block.alias("block"))
