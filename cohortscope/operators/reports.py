@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import DECIMAL_TEXT, UNKNOWN_SOURCE, ends_with_any, source_code
@@ -215,8 +215,12 @@ def device_agreement(entries: DataFrame, exclude_suffixes=EXCLUDED_SUFFIXES) ->
     numbers = entries.filter(
         F.col("number_value").isNotNull() & F.col("source").isNotNull() & ~ends_with_any("key", exclude_suffixes)
     )
-    # dealt out by day once, which serves all three groupings
-    shown = numbers.select(*day, "source", "number_value").repartition(*day).distinct()
+    # Dealt out by day once, which serves all groupings.  On most days a client has
+    # one device; these rows leave before any grouping keeps them in memory.
+    shown = numbers.select(*day, "source", "number_value").repartition(*day)
+    sources = Window.partitionBy(*day)
+    several = F.min("source").over(sources) != F.max("source").over(sources)
+    shown = shown.withColumn("_several", several).filter("_several").drop("_several").distinct()
     shown = shown.groupBy(*day, "source").agg((F.sum("number_value").cast("double") / F.count(F.lit(1))).alias("value"))
     devices = shown.groupBy(*day).agg(F.collect_list(F.struct("source", "value")).alias("devices"))
 

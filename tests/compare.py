@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 from collections import Counter
 
@@ -53,3 +55,10 @@ def diff(a: Counter, b: Counter, limit=5):
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return only_a, only_b
+
+
+def plan_text(df) -> str:
+    """The physical plan of a DataFrame as it is before it runs."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[-1]
