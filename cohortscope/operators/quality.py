@@ -3,10 +3,10 @@ differences with a stored log."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.schemas import KEY_MAX_LENGTH, LOG_COLUMNS, VALUE_MAX_LENGTH
+from cohortscope.schemas import KEY_MAX_LENGTH, LOG_COLUMNS, MEASUREMENT_GROUP, VALUE_MAX_LENGTH, WITHIN_GROUP
 
 SCORE_TEXT = r"^-?[0-9]+\.[0-9]{2}\z"
 
@@ -43,17 +43,16 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason")
 
 
-def accepted(checked: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """Valid candidates, exact duplicates over the 13 columns collapsed.
 
-    With ``partition_by`` (a subset of the columns) the rows are shuffled by
-    those columns once, and the de-duplication and any later per-group step
-    on the same columns reuse that partitioning.
+    The rows are dealt out and sorted by measurement group once.  Duplicates then
+    lie side by side, and later steps on these groups need no other shuffle or
+    sort, nor a table of all rows in memory.
     """
-    valid = checked.filter(F.col("reason").isNull()).select(*LOG_COLUMNS)
-    if partition_by:
-        valid = valid.repartition(*partition_by)
-    return valid.distinct()
+    valid = checked.filter(F.col("reason").isNull()).select(*LOG_COLUMNS).repartition(*MEASUREMENT_GROUP)
+    copies = Window.partitionBy(*MEASUREMENT_GROUP, *WITHIN_GROUP).orderBy("value")
+    return valid.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def new_log_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

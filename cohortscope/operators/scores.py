@@ -20,14 +20,14 @@ import re
 import sys
 from fractions import Fraction
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.functions.values import DECIMAL_TEXT, SCORE_DECIMAL, SCORE_DECIMAL_TEXT, hundredths_text
-from cohortscope.schemas import LOG_COLUMNS, MEASUREMENT_GROUP, VALUE_MAX_LENGTH
+from cohortscope.schemas import LOG_COLUMNS, MEASUREMENT_GROUP, VALUE_MAX_LENGTH, WITHIN_GROUP
 
 SCORE_KEY = "so_score"
 LIMB_PREFIXES = ("left", "right")
@@ -43,27 +43,28 @@ def is_limb(key="key", prefixes=LIMB_PREFIXES, suffix=LIMB_SUFFIX) -> Column:
     return starts & k.endswith(suffix)
 
 
-def _component_aggregates(prefixes=LIMB_PREFIXES) -> dict[str, Column]:
-    """Per-group aggregates (usable with ``agg`` or ``over``) on rows that
-    carry a boolean ``_limb`` and ``_weight``."""
-    limb, weight = F.col("_limb"), F.col("_weight")
-    v = F.col("value")
-    number = F.when(v.rlike(SCORE_DECIMAL_TEXT), v.try_cast(SCORE_DECIMAL))
-    numeric = v.rlike(DECIMAL_TEXT)
+def _component_aggregates() -> dict[str, Column]:
+    """Per-group aggregates (usable with ``agg`` or ``over``) on the columns
+    that ``_flag`` adds."""
+    limb, weight, numeric, number = (F.col(c) for c in ("_limb", "_weight", "_numeric", "_number"))
+    long = numeric & number.isNull()
     return {
         "limb_rows": F.count(F.when(limb, 1)),
-        "limb_names": F.collect_set(F.when(limb, F.col("key"))),
         "weight_rows": F.count(F.when(weight, 1)),
         "bad_limbs": F.count(F.when(limb & ~numeric, 1)),
         "bad_weights": F.count(F.when(weight & ~numeric, 1)),
-        "out_of_range": F.count(F.when((limb | weight) & numeric & number.isNull(), 1)),
+        "out_of_range": F.count(F.when(long, 1)),
         "limb_sum": F.sum(F.when(limb, number)),
         "weight": F.max(F.when(weight, number)),
-        "long_limbs": F.collect_list(F.when(limb & numeric & number.isNull(), v)),
-        "long_weights": F.collect_list(F.when(weight & numeric & number.isNull(), v)),
+        "long_limbs": F.collect_list(F.when(limb & long, F.col("value"))),
+        "long_weights": F.collect_list(F.when(weight & long, F.col("value"))),
     }
 
 
+def _limb_names() -> Column:
+    return F.collect_set(F.when(F.col("_limb"), F.col("key")))
+
+
 _PLAIN_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 
 
@@ -90,49 +91,59 @@ def exact_components(limbs: list[str], weights: list[str]) -> tuple[str | None,
     )
 
 
-def _exact_batch(limbs: pd.Series, weights: pd.Series) -> pd.DataFrame:
-    rows = [(None,) * 3 if a is None else exact_components(list(a), list(b)) for a, b in zip(limbs, weights)]
-    return pd.DataFrame(rows, columns=["limb_sum", "weight", "score"], dtype=object)
+_EXACT = ["limb_sum", "weight", "score"]
+
+
+def _exact_batch(limbs: pa.Array, weights: pa.Array) -> pa.Array:
+    kind = pa.struct([(name, pa.string()) for name in _EXACT])
+    if not len(limbs.flatten()) + len(weights.flatten()):  # nearly always
+        return pa.nulls(len(limbs), kind)
+    pairs = zip(limbs.to_pylist(), weights.to_pylist())
+    return pa.array([dict(zip(_EXACT, exact_components(a, b))) if a or b else None for a, b in pairs], kind)
 
 
 # Python workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_exact_udf = F.pandas_udf(
-    _exact_batch, T.StructType([T.StructField(name, T.StringType()) for name in ("limb_sum", "weight", "score")])
-)
+_exact_udf = F.arrow_udf(_exact_batch, T.StructType([T.StructField(name, T.StringType()) for name in _EXACT]))
 
 
 def _with_exact(groups: DataFrame) -> DataFrame:
     """Adds ``_exact`` to groups with a number beyond the usual size, else nulls.
-    Only the long numbers and the result for the others go to Python."""
+    Only the long numbers and the result for the others go to Python; for the
+    usual groups empty lists do, since writing null lists takes time that grows with
+    the square of a batch."""
 
     def numbers(long: str, others: str) -> Column:
         found = F.array_compact(F.array_append(long, F.col(others).cast("string")))
-        return F.when(F.col("out_of_range") > 0, found)
+        return F.when(F.col("out_of_range") > 0, found).otherwise(F.array().cast("array<string>"))
 
     return groups.withColumn("_exact", _exact_udf(numbers("long_limbs", "limb_sum"), numbers("long_weights", "weight")))
 
 
 def _flag(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
-    return rows.withColumn("_limb", is_limb(prefixes=prefixes)).withColumn("_weight", F.col("key") == WEIGHT_KEY)
+    """Marks limbs and weights and reads their values: ``_numeric`` for any decimal
+    number, ``_number`` for one of usual size.  Both are null on other rows."""
+    part, value = F.col("_limb") | F.col("_weight"), F.col("value")
+    return (
+        rows.withColumn("_limb", is_limb(prefixes=prefixes))
+        .withColumn("_weight", F.col("key") == WEIGHT_KEY)
+        .withColumn("_numeric", F.when(part, value.rlike(DECIMAL_TEXT)))
+        .withColumn("_number", F.when(part & value.rlike(SCORE_DECIMAL_TEXT), value.try_cast(SCORE_DECIMAL)))
+    )
 
 
 def _components(rows: DataFrame, prefixes=LIMB_PREFIXES) -> DataFrame:
     flagged = _flag(rows, prefixes).filter(F.col("_limb") | F.col("_weight"))
-    aggs = _component_aggregates(prefixes)
-    return _with_exact(
-        flagged.groupBy(*MEASUREMENT_GROUP).agg(
-            *[a.alias(n) for n, a in aggs.items()],
-            F.array_sort(F.collect_set(F.when(F.col("_limb"), F.col("key")))).alias("limbs"),
-        )
-    )
+    aggs = {**_component_aggregates(), "limb_names": F.array_sort(_limb_names())}
+    return _with_exact(flagged.groupBy(*MEASUREMENT_GROUP).agg(*[a.alias(n) for n, a in aggs.items()]))
 
 
 def _scorable(min_limbs: int = 1) -> Column:
+    """Whether a group has a score; ``limb_names`` is only needed for more than one limb."""
+    enough = F.size("limb_names") >= min_limbs if min_limbs > 1 else F.col("limb_rows") > 0
     return (
-        (F.col("limb_rows") > 0)
-        & (F.size("limb_names") >= min_limbs)
+        enough
         & (F.col("weight_rows") > 0)
         & (F.col("bad_limbs") == 0)
         & (F.col("bad_weights") == 0)
@@ -175,36 +186,27 @@ def so_score_rows(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1) -
 def with_scores(accepted: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1) -> DataFrame:
     """Accepted rows plus their score rows, in one pass.
 
-    ``accepted`` must be distinct and hash-partitioned by the measurement
-    group columns (the caller's de-duplication shuffle does that): the group
-    aggregates are then one window over the same partitioning, and the first
-    row of each scorable group also emits the score row, so no second scan or
-    shuffle of the accepted rows is needed.  A score equal to a row the group
-    already holds is not emitted, which keeps the output distinct.
+    ``accepted`` must be distinct.  If it comes from ``quality.accepted``, dealt
+    out and sorted by measurement group, the group aggregates are one window over
+    it without another shuffle or sort, and the first row of each scorable group
+    also emits the score row.  A row that equals the score gives way to it, which
+    keeps the output distinct.
     """
-    order = ["key", "which_day", "value"]
-    whole = Window.partitionBy(*MEASUREMENT_GROUP).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    first = Window.partitionBy(*MEASUREMENT_GROUP).orderBy(*order)
-    score_day = (F.datediff("date", "started_at") + 1).cast("int")
-    held_scores = F.collect_set(
-        F.when((F.col("key") == SCORE_KEY) & (F.col("which_day") == score_day), F.col("value"))
-    )
-    flagged = _flag(accepted, prefixes)
-    flagged = flagged.select(
-        "*",
-        *[agg.over(whole).alias(name) for name, agg in _component_aggregates(prefixes).items()],
-        held_scores.over(whole).alias("_held"),
-        (F.row_number().over(first) == 1).alias("_first"),
+    first = Window.partitionBy(*MEASUREMENT_GROUP).orderBy(*WITHIN_GROUP)
+    whole = first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    aggs = _component_aggregates() | ({"limb_names": _limb_names()} if min_limbs > 1 else {})
+    grouped = _with_exact(
+        _flag(accepted, prefixes).select(
+            *LOG_COLUMNS,
+            *[agg.over(whole).alias(name) for name, agg in aggs.items()],
+            (F.row_number().over(first) == 1).alias("_first"),
+        )
     )
-    flagged = _with_exact(flagged)
-    own = F.struct(*[F.col(c) for c in LOG_COLUMNS])
-    score_cols = _score_columns()
-    score = F.struct(*score_cols)
-    new_score = F.coalesce(_scorable(min_limbs), F.lit(False)) & ~F.array_contains("_held", _score_text())
-    emit = F.when(F.col("_first") & new_score, F.array(own, score)).otherwise(F.array(own))
-    return flagged.select(F.explode(emit).alias("_r")).select("_r.*")
+    own = F.struct(*LOG_COLUMNS)
+    scored = grouped.withColumn("_score", F.when(F.coalesce(_scorable(min_limbs), F.lit(False)), F.struct(*_score_columns())))
+    kept = F.when(own.eqNullSafe(F.col("_score")), F.array()).otherwise(F.array(own))
+    added = F.when(F.col("_first") & F.col("_score").isNotNull(), F.array("_score")).otherwise(F.array())
+    return scored.select(F.explode(F.concat(kept, added)).alias("_r")).select("_r.*")
 
 
 def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1) -> DataFrame:
@@ -219,7 +221,7 @@ def score_components(rows: DataFrame, prefixes=LIMB_PREFIXES, min_limbs: int = 1
         "date",
         "source",
         "by_measurements",
-        "limbs",
+        F.col("limb_names").alias("limbs"),
         F.when((F.col("limb_rows") > 0) & (F.col("bad_limbs") == 0), either("limb_sum"))
         .try_cast("decimal(18,6)")
         .alias("limb_sum"),

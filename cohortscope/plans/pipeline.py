@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, documents, quality, readings, scores
 from cohortscope.plans.sizing import EnrolmentPlan
-from cohortscope.schemas import MEASUREMENT_GROUP
 from cohortscope.session import shared_dir
 from cohortscope.sources.tables import Sources
 
@@ -143,9 +142,9 @@ class ClassLogRun:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        """Valid, distinct candidates, hash-partitioned by measurement group so
-        the score aggregation and window reuse the de-duplication shuffle."""
-        return quality.accepted(self.checked, partition_by=MEASUREMENT_GROUP)
+        """Valid, distinct candidates, dealt out and sorted by measurement group so
+        the score aggregation and window reuse the de-duplication shuffle and sort."""
+        return quality.accepted(self.checked)
 
     @property
     def scores(self) -> DataFrame:

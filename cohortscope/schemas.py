@@ -126,3 +126,4 @@ MEASUREMENT_GROUP = [
     "by_measurements",
     "user_id",
 ]
+WITHIN_GROUP = ["key", "which_day", "value"]

@@ -5,8 +5,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from cohortscope.operators.scores import score_components, so_score_rows
+from cohortscope.operators.quality import accepted
+from cohortscope.operators.scores import score_components, so_score_rows, with_scores
 from cohortscope.schemas import LOG_SCHEMA
+from tests.compare import plan_text
 
 DAY = dt.date(2024, 12, 10)
 START = dt.date(2024, 12, 2)
@@ -102,3 +104,22 @@ def test_numbers_of_any_length_are_exact(spark):
     assert parts[0].limb_sum == Decimal("30.123457") and parts[0].weight == 80
     assert parts[1].limb_sum is None and parts[1].weight == Decimal("0.000001") and parts[1].scored
     assert parts[5].limb_sum is None and not parts[5].scored
+
+
+def test_scores_join_the_log_in_one_sorted_pass(spark):
+    held = _row("so_score", "3.75")
+    rows = [_row("left_arm_muscle", "3.0"), _row("weight", "80.0"), _row("weight", "80.0"), _row("pulse", "70"), held]
+    rows += [_row("left_arm_muscle", "3.0000001", doc=2), _row("weight", "80", doc=2)]
+    valid = accepted(spark.createDataFrame(rows, LOG_SCHEMA).selectExpr("*", "CAST(NULL AS STRING) AS reason"))
+    log = with_scores(valid)
+    expected = {*rows, _row("so_score", "3.75", doc=2)}
+    assert sorted(map(tuple, log.collect()), key=str) == sorted(expected, key=str)
+    # a table of all rows in memory would grow with the rows of a task
+    plan = plan_text(log)
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("HashAggregate")) == (1, 1, 0)
+
+
+def test_usual_groups_send_no_null_lists_to_python(spark):
+    plan = plan_text(with_scores(spark.createDataFrame([_row("weight", "80")], LOG_SCHEMA)))
+    sent = next(line for line in plan.splitlines() if "ArrowEvalPython" in line)
+    assert sent.count("ELSE [] END") == 2
