@@ -62,14 +62,18 @@ def new_log_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def log_drift(stored: DataFrame, fresh: DataFrame, lo, hi) -> DataFrame:
     """Rows only in the fresh computation ('new') or only in the stored rows of
-    the same end dates ('stale')."""
-    old = stored.filter(F.col("finished_at").between(F.lit(lo), F.lit(hi))).select(*LOG_COLUMNS).distinct()
-    new = fresh.select(*LOG_COLUMNS).distinct()
-    # Stored rows may hold nulls after manual edits, so compare null-safely.
-    cond = [old[c].eqNullSafe(new[c]) for c in LOG_COLUMNS]
-    return new.join(old, cond, "left_anti").withColumn("side", F.lit("new")).unionByName(
-        old.join(new, [old[c].eqNullSafe(new[c]) for c in LOG_COLUMNS], "left_anti").withColumn("side", F.lit("stale"))
+    the same end dates ('stale').
+
+    Both are read once and meet in one grouping, which also matches nulls: stored
+    rows may hold them after manual edits."""
+    old = stored.filter(F.col("finished_at").between(F.lit(lo), F.lit(hi))).select(*LOG_COLUMNS, F.lit("stale").alias("side"))
+    both = old.unionByName(fresh.select(*LOG_COLUMNS, F.lit("new").alias("side"))).repartition(*LOG_COLUMNS)
+    copies = Window.partitionBy(*LOG_COLUMNS).orderBy("side")
+    whole = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = both.select(
+        "*", F.row_number().over(copies).alias("_copy"), (F.first("side").over(whole) != F.last("side").over(whole)).alias("_in_both")
     )
+    return compared.filter((F.col("_copy") == 1) & ~F.col("_in_both")).select(*LOG_COLUMNS, "side")
 
 
 def stored_log_audit(stored: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscope import schemas
 from cohortscope.functions.json_fields import flatten_document
 from cohortscope.operators import cohorts, documents, outcomes, quality, reports
 from cohortscope.plans.pipeline import ClassLogRun
+from cohortscope.schemas import LOG_SCHEMA
 from tests import golden
+from tests.compare import plan_text
 
 D = dt.date.fromisoformat
 
@@ -183,3 +186,13 @@ def test_overlapping_leaves_find_each_other(spark):
     found = cohorts.leave_anomalies(leaves, orders, classes).collect()
     assert sorted((r.client_id, r.start_date.day) for r in found) == [(c, s) for c in range(60) for s in (2, 4)]
     assert {r.issue for r in found} == {"overlap"}
+
+
+def test_log_drift_reads_each_log_once(spark):
+    row = (10, 1, D("2024-12-02"), D("2025-01-27"), "weight", 101, 50, 9, D("2024-12-10"), "80", 2, 1, 900)
+    empty = (*row[:9], None, *row[10:])
+    frame = lambda *rows: spark.createDataFrame(rows, T.StructType([T.StructField(f.name, f.dataType) for f in LOG_SCHEMA]))
+    stale, new = (*row[:9], "81", *row[10:]), (*row[:9], "82", *row[10:])
+    drift = quality.log_drift(frame(row, row, empty, stale, stale), frame(row, empty, new, new), row[3], row[3])
+    assert sorted(map(tuple, drift.collect())) == [(*stale, "stale"), (*new, "new")]
+    assert plan_text(drift).count("Scan ExistingRDD") == 2
