@@ -15,11 +15,15 @@ from cohortscope.session import shared_dir
 
 def weekly_results(log_rows: DataFrame) -> DataFrame:
     """Last record per class, client, week and key (latest date, then larger
-    document, device and value), every column as text."""
-    w = Window.partitionBy("class_id", "client_id", "week", "key").orderBy(
+    document, device and value), every column as text.
+
+    The rows are dealt out before they are sorted, so tasks that have just sorted
+    them for the log need no memory for a second order."""
+    group = ["class_id", "client_id", "week", "key"]
+    w = Window.partitionBy(*group).orderBy(
         F.col("date").desc(), F.col("by_measurements").desc(), F.col("source").desc(), F.col("value").desc()
     )
-    last = log_rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    last = log_rows.repartition(*group).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return last.select(*[F.col(c).cast("string").alias(c) for c in LOG_COLUMNS])
 
 
@@ -31,12 +35,14 @@ def weekly_results_wide(weekly: DataFrame) -> DataFrame:
     The metric names become columns, in alphabetical order.  Column names don't
     differ by case, so a name that another metric or a leading column has
     already taken gets a number: ``weight`` after ``Weight`` is ``weight_2``.
-    The weekly rows are checkpointed, since they are read for the names first."""
+    The weekly rows are checkpointed, since they are read for the names first.
+    They are then dealt out by row of the result, so that one sort serves the
+    whole pivot."""
     keys = ["program_id", "class_id", "started_at", "finished_at", "client_id", "week", "user_id"]
     shared_dir(weekly.sparkSession)
     weekly = weekly.checkpoint(eager=True)
     metrics = sorted(r[0] for r in weekly.select("key").distinct().collect())
-    return weekly.groupBy(*keys).pivot("key", metrics).agg(F.first("value")).toDF(*unique_names(keys, metrics))
+    return weekly.repartition(*keys).groupBy(*keys).pivot("key", metrics).agg(F.first("value")).toDF(*unique_names(keys, metrics))
 
 
 def unique_names(taken: list[str], names: list[str]) -> list[str]:

@@ -196,3 +196,10 @@ def test_log_drift_reads_each_log_once(spark):
     drift = quality.log_drift(frame(row, row, empty, stale, stale), frame(row, empty, new, new), row[3], row[3])
     assert sorted(map(tuple, drift.collect())) == [(*stale, "stale"), (*new, "new")]
     assert plan_text(drift).count("Scan ExistingRDD") == 2
+
+
+def test_weekly_results_are_sorted_once(spark):
+    log = _run(spark).log_rows.checkpoint()
+    weekly = outcomes.weekly_results(log)
+    for result in (weekly, outcomes.weekly_results_wide(weekly)):
+        assert plan_text(result).count("- Sort [") == 1
