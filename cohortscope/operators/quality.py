@@ -56,8 +56,16 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def new_log_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct rows not yet held by the stored log, compared on all columns."""
-    return rows.select(*LOG_COLUMNS).distinct().join(stored.select(*LOG_COLUMNS), LOG_COLUMNS, "left_anti")
+    """Distinct rows not yet held by the stored log, compared on all columns; a
+    row with a null is always new.
+
+    Both are dealt out and sorted together once, stored rows first, so neither
+    is held in a table of its own."""
+    held = stored.select(*LOG_COLUMNS, F.lit(False).alias("_new")).filter(~_any_null())
+    both = rows.select(*LOG_COLUMNS, F.lit(True).alias("_new")).unionByName(held).repartition(*LOG_COLUMNS)
+    copies = Window.partitionBy(*LOG_COLUMNS).orderBy("_new")
+    first = both.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1)
+    return first.filter("_new").select(*LOG_COLUMNS)
 
 
 def log_drift(stored: DataFrame, fresh: DataFrame, lo, hi) -> DataFrame:

@@ -203,3 +203,13 @@ def test_weekly_results_are_sorted_once(spark):
     weekly = outcomes.weekly_results(log)
     for result in (weekly, outcomes.weekly_results_wide(weekly)):
         assert plan_text(result).count("- Sort [") == 1
+
+
+def test_new_log_rows_are_found_in_one_sorted_pass(spark):
+    row = (10, 1, D("2024-12-02"), D("2025-01-27"), "weight", 101, 50, 9, D("2024-12-10"), "80", 2, 1, 900)
+    empty, new = (*row[:9], None, *row[10:]), (*row[:9], "82", *row[10:])
+    frame = lambda *rows: spark.createDataFrame(rows, _nullable_log(spark))
+    found = quality.new_log_rows(frame(row, row, new, new, empty, empty), frame(row, empty))
+    # a null equals nothing, so its row counts as new
+    assert sorted(r.value or "" for r in found.collect()) == ["", "82"]
+    assert "HashAggregate" not in plan_text(found) and "Join" not in plan_text(found)
