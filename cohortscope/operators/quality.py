@@ -85,8 +85,11 @@ def log_drift(stored: DataFrame, fresh: DataFrame, lo, hi) -> DataFrame:
 
 
 def stored_log_audit(stored: DataFrame) -> DataFrame:
-    """Stored rows that break a rule of the table, each copy listed."""
-    counted = stored.select(*LOG_COLUMNS).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Stored rows that break a rule of the table, each copy listed.
+
+    Copies are found side by side in sorted rows, not in a table of all rows."""
+    copies = Window.partitionBy(*LOG_COLUMNS)
+    counted = stored.select(*LOG_COLUMNS).repartition(*LOG_COLUMNS).withColumn("copies", F.count(F.lit(1)).over(copies))
     issue = (
         F.when(_any_null(), "null_column")
         .when(F.length("key") > KEY_MAX_LENGTH, "key_too_long")
@@ -94,7 +97,4 @@ def stored_log_audit(stored: DataFrame) -> DataFrame:
         .when(F.col("copies") > 1, "duplicate")
         .when((F.col("key") == "so_score") & ~F.col("value").rlike(SCORE_TEXT), "bad_score")
     )
-    flagged = counted.withColumn("issue", issue).filter(F.col("issue").isNotNull())
-    return flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        *LOG_COLUMNS, "issue"
-    )
+    return counted.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(*LOG_COLUMNS, "issue")

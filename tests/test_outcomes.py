@@ -213,3 +213,11 @@ def test_new_log_rows_are_found_in_one_sorted_pass(spark):
     # a null equals nothing, so its row counts as new
     assert sorted(r.value or "" for r in found.collect()) == ["", "82"]
     assert "HashAggregate" not in plan_text(found) and "Join" not in plan_text(found)
+
+
+def test_stored_log_audit_keeps_no_table_of_all_rows(spark):
+    row = (10, 1, D("2024-12-02"), D("2025-01-27"), "weight", 101, 50, 9, D("2024-12-10"), "80", 2, 1, 900)
+    empty, twice = (*row[:9], None, *row[10:]), (*row[:9], "82", *row[10:])
+    found = quality.stored_log_audit(spark.createDataFrame([row, twice, twice, empty, empty], _nullable_log(spark)))
+    assert sorted((r.value or "", r.issue) for r in found.collect()) == [("", "null_column")] * 2 + [("82", "duplicate")] * 2
+    assert "Aggregate" not in plan_text(found)
