@@ -4,8 +4,8 @@ Baseline and daily rows come from one join of enrolments with readings and
 one ranking.  Each joined reading is tagged with the parts whose window it
 lies in (a reading two days after the start is both a baseline candidate and
 a daily one), and a single ``row_number`` over
-``(class_id, client_id, key, part, day)`` picks the winners, where ``day`` is
-the reading date for daily rows and null for the baseline.  The
+``(class_id, client_id, key, day)`` picks the winners, where ``day`` is the
+reading date for daily rows and null for the baseline.  The
 ``row_number() == 1`` filter is planned as a partial top-1 before the shuffle
 and a final one after, so a client with very many readings sends at most one
 row per group and map task across the network.
@@ -99,21 +99,24 @@ def readings_in_windows(plan: EnrolmentPlan, readings: DataFrame, as_of_run: boo
 
 
 def ranked_parts(windowed: DataFrame, parts=(BASELINE, DAILY)) -> DataFrame:
-    """Winning reading per enrolment, key and part (and day for daily rows)."""
+    """Winning reading per enrolment, key and part (and day for daily rows).
+
+    Tasks sort all their readings for this, so only the columns that decide or
+    make up a result take part; those of the class come back afterwards."""
     tags = []
     if BASELINE in parts:
-        tags.append(F.when(F.col("in_baseline"), F.lit(BASELINE)))
+        tags.append(F.when(F.col("in_baseline"), F.struct(F.lit(None).cast("date").alias("day"))))
     if DAILY in parts:
-        tags.append(F.when(F.col("in_daily"), F.lit(DAILY)))
-    tagged = windowed.withColumn("part", F.explode(F.array_compact(F.array(*tags))))
-    tagged = tagged.withColumn("day", F.when(F.col("part") == DAILY, F.col("date")))
-    distance = F.when(
-        F.col("part") == BASELINE, F.abs(F.datediff("date", "started_at"))
-    ).otherwise(F.lit(0))
-    w = Window.partitionBy("class_id", "client_id", "key", "part", "day").orderBy(
-        distance.asc(), F.col("date").asc(), *newest_first(), *tie_breakers()
+        tags.append(F.when(F.col("in_daily"), F.struct(F.col("date").alias("day"))))
+    tagged = windowed.withColumn("_tag", F.explode(F.array_compact(F.array(*tags)))).select(
+        "class_id", "client_id", "key", F.col("_tag.day").alias("day"), "date", "value", "source", "by_measurements",
+        "created_at", "updated_at", F.abs(F.datediff("date", "started_at")).alias("_distance"),
+    )
+    w = Window.partitionBy("class_id", "client_id", "key", "day").orderBy(
+        F.col("_distance").asc(), F.col("date").asc(), *newest_first(), *tie_breakers()
     )
-    return tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    best = tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return best.withColumn("part", F.when(F.col("day").isNull(), BASELINE).otherwise(DAILY)).drop("_rn", "_distance")
 
 
 def as_log_rows(ranked: DataFrame) -> DataFrame:
@@ -144,7 +147,10 @@ def baseline_and_daily(
 ) -> DataFrame:
     """Baseline and daily log rows (with their ``part``) from one join and one
     ranking."""
-    return as_log_rows(ranked_parts(readings_in_windows(plan, readings, as_of_run), parts))
+    ranked = ranked_parts(readings_in_windows(plan, readings, as_of_run), parts)
+    classes = plan.enrolments.select("class_id", "program_id", "user_id", "started_at", "finished_at")
+    classes = classes.dropDuplicates(["class_id"])
+    return as_log_rows(ranked.join(F.broadcast(classes) if plan.broadcastable else classes, "class_id"))
 
 
 def baseline_class_wide(plan: EnrolmentPlan, readings: DataFrame) -> DataFrame:

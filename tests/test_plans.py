@@ -6,8 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortscope.operators import readings
 from cohortscope.operators.progress import implausible_readings
 from cohortscope.plans import catalog
+from cohortscope.plans.pipeline import ClassLogRun
+from tests import golden
 
 QUERIES = [
     "class_log_rows",
@@ -88,3 +91,9 @@ def test_readings_of_a_heavy_client_are_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_readings_are_ranked_without_the_columns_of_their_class(spark):
+    run = ClassLogRun(golden.sources(spark), golden.RUN_DATE)
+    ranked = readings.ranked_parts(readings.readings_in_windows(run.reading_plan, run.readings))
+    assert not {"program_id", "user_id", "started_at", "finished_at", "extension_days"} & set(ranked.columns)
