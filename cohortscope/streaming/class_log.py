@@ -113,31 +113,32 @@ class IncrementalClassLog:
 
     # -- one micro-batch --------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            entries = batch.filter(F.col("kind") == "entry").select("entry.*")
-            documents = batch.filter(F.col("kind") == "doc").select("doc.*")
-            self.land(entries, self.entries_path, batch_id)
-            self.land(documents, self.documents_path, batch_id)
-            touched = (
-                entries.select("client_id", "date")
-                .unionByName(documents.select(F.col("member_id").alias("client_id"), "date"))
-                .distinct()
-            )
-            d = F.col("date")
-            windows = self._windows()
-            affected = (
-                windows.join(touched, "client_id")
-                .filter((d >= F.col("_lo")) & (d < F.col("_hi")))
-                .select("class_id")
-                .distinct()
-                .checkpoint(eager=True)
-            )
-            span = windows.join(affected, "class_id", "left_semi").agg(F.min("_lo"), F.max("_hi")).first()
-            if span[0] is not None:
-                self.recompute(affected, *span)
-        finally:
-            batch.unpersist()
+        # Not cached: a cached batch takes many times the memory of its files, and
+        # what is needed after landing can be read from the landed columns.
+        self.land(batch.filter(F.col("kind") == "entry").select("entry.*"), self.entries_path, batch_id)
+        self.land(batch.filter(F.col("kind") == "doc").select("doc.*"), self.documents_path, batch_id)
+
+        def landed_now(path: str, schema: T.StructType, client: str) -> DataFrame:
+            rows = read_batches(self.spark, path, schema).filter(F.col(BATCH) == batch_id)
+            return rows.select(F.col(client).alias("client_id"), "date")
+
+        touched = (
+            landed_now(self.entries_path, schemas.ENTRIES, "client_id")
+            .unionByName(landed_now(self.documents_path, schemas.DOCUMENTS, "member_id"))
+            .distinct()
+        )
+        d = F.col("date")
+        windows = self._windows()
+        affected = (
+            windows.join(touched, "client_id")
+            .filter((d >= F.col("_lo")) & (d < F.col("_hi")))
+            .select("class_id")
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        span = windows.join(affected, "class_id", "left_semi").agg(F.min("_lo"), F.max("_hi")).first()
+        if span[0] is not None:
+            self.recompute(affected, *span)
 
     def recompute(self, affected: DataFrame, first_day: dt.date, end_day: dt.date) -> None:
         """Replace the output partitions of the given classes, whose windows lie
