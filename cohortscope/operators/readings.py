@@ -5,10 +5,10 @@ one ranking.  Each joined reading is tagged with the parts whose window it
 lies in (a reading two days after the start is both a baseline candidate and
 a daily one), and a single ``row_number`` over
 ``(class_id, client_id, key, day)`` picks the winners, where ``day`` is the
-reading date for daily rows and null for the baseline.  The
-``row_number() == 1`` filter is planned as a partial top-1 before the shuffle
-and a final one after, so a client with very many readings sends at most one
-row per group and map task across the network.
+reading date for daily rows and null for the baseline.  The readings are dealt
+out by these groups before they are sorted, so a task sorts only its own share
+of them, however much of the table it has read, and a client with very many
+readings is spread over its metrics and days.
 """
 
 from __future__ import annotations
@@ -101,8 +101,8 @@ def readings_in_windows(plan: EnrolmentPlan, readings: DataFrame, as_of_run: boo
 def ranked_parts(windowed: DataFrame, parts=(BASELINE, DAILY)) -> DataFrame:
     """Winning reading per enrolment, key and part (and day for daily rows).
 
-    Tasks sort all their readings for this, so only the columns that decide or
-    make up a result take part; those of the class come back afterwards."""
+    All readings are dealt out and sorted for this, so only the columns that decide
+    or make up a result take part; those of the class come back afterwards."""
     tags = []
     if BASELINE in parts:
         tags.append(F.when(F.col("in_baseline"), F.struct(F.lit(None).cast("date").alias("day"))))
@@ -112,10 +112,11 @@ def ranked_parts(windowed: DataFrame, parts=(BASELINE, DAILY)) -> DataFrame:
         "class_id", "client_id", "key", F.col("_tag.day").alias("day"), "date", "value", "source", "by_measurements",
         "created_at", "updated_at", F.abs(F.datediff("date", "started_at")).alias("_distance"),
     )
-    w = Window.partitionBy("class_id", "client_id", "key", "day").orderBy(
+    group = ["class_id", "client_id", "key", "day"]
+    w = Window.partitionBy(*group).orderBy(
         F.col("_distance").asc(), F.col("date").asc(), *newest_first(), *tie_breakers()
     )
-    best = tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    best = tagged.repartition(*group).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return best.withColumn("part", F.when(F.col("day").isNull(), BASELINE).otherwise(DAILY)).drop("_rn", "_distance")
 
 

@@ -59,8 +59,10 @@ def test_readings_scan_is_pruned_and_ranked_before_shuffle(spark, data_dir):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "body_entries" in line)
     assert "GreaterThanOrEqual(date," in scan and "LessThan(date," in scan
     assert "Not(StringEndsWith(key,min))" in scan
-    # partial top-1 below the shuffle, final top-1 above it
-    assert plan.count("WindowGroupLimit") == 2
+    # one top-1, above the shuffle that deals the readings out; nothing is sorted below it
+    above, below = plan.split("REPARTITION_BY_COL")
+    assert above.count("WindowGroupLimit") == 1
+    assert "WindowGroupLimit" not in below and "Sort [" not in below
 
 
 def test_enrolments_broadcast_when_small(spark, data_dir):
@@ -97,3 +99,12 @@ def test_readings_are_ranked_without_the_columns_of_their_class(spark):
     run = ClassLogRun(golden.sources(spark), golden.RUN_DATE)
     ranked = readings.ranked_parts(readings.readings_in_windows(run.reading_plan, run.readings))
     assert not {"program_id", "user_id", "started_at", "finished_at", "extension_days"} & set(ranked.columns)
+
+
+def test_readings_are_dealt_out_before_they_are_sorted(spark):
+    """Else a task sorts all that it has read of the table, however much that is."""
+    run = ClassLogRun(golden.sources(spark), golden.RUN_DATE)
+    plan = _plan(readings.ranked_parts(readings.readings_in_windows(run.reading_plan, run.readings)))
+    above, below = plan.split("REPARTITION_BY_COL")
+    ranking = r"Sort \[class_id#\w+ ASC NULLS FIRST, client_id#\w+ ASC NULLS FIRST, key#"
+    assert re.search(ranking, above) and not re.search(ranking, below)
