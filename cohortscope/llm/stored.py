@@ -1,19 +1,5 @@
 """Intermediate tables in the shared checkpoint folder."""
 
-from __future__ import annotations
+from cohortscope.session import stored
 
-from pyspark.sql import DataFrame
-
-from cohortscope.session import scratch_path
-
-
-def stored(table: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """Writes a table once and reads it from there.
-
-    Later steps then neither repeat its work nor depend on the executors that
-    did it.  A join with a stored table also shuffles both sides, which lets
-    Spark split a side with a very frequent key.
-    """
-    path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path, compression=compression)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["stored"]

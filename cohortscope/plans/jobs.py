@@ -20,7 +20,7 @@ from cohortscope.operators import outcomes, quality
 from cohortscope.operators.cohorts import date_range, touched_end_dates
 from cohortscope.plans.pipeline import ClassLogRun
 from cohortscope.plans.store import LogStore, days
-from cohortscope.session import shared_dir
+from cohortscope.session import shared_dir, stored
 from cohortscope.sources.tables import Sources
 
 
@@ -127,9 +127,11 @@ def nightly_run(sources: Sources, store: LogStore, from_date, until_date=None, *
     """
     run = ClassLogRun(sources, from_date, until_date or default_run_date(), **sizing).checkpoint_candidates()
     before, lo, hi = store.ensure().log(), run.lo, run.hi
-    log_rows, written_until = run.log_rows.checkpoint(eager=True), _last_write(sources)
+    log_rows, written_until = stored(run.log_rows, "log-rows"), _last_write(sources)
     with store.one_version() as run_id:
-        changed = store.replace_rejects(run.rejected, lo, hi) | store.replace(log_rows, lo, hi, written_until=written_until)
+        changed = store.replace_rejects(run.rejected, lo, hi) | store.replace(
+            log_rows, lo, hi, written_until=written_until, ready=True
+        )
         store.replace_weekly(outcomes.weekly_results(log_rows), lo, hi)
         dates = store.spark.createDataFrame([(d,) for d in sorted(changed)], "finished_at date")
         per_date = lambda rows, **counts: rows.groupBy("finished_at").agg(*[c.alias(n) for n, c in counts.items()])
@@ -200,6 +202,6 @@ def write_weekly_results(
     log = store.ensure().in_range(lo, hi)
     if only is not None:
         log = log.filter(F.col("finished_at").isin(only))
-    weekly = outcomes.weekly_results(log).checkpoint(eager=True)
-    store.replace_weekly(weekly, lo, hi, only)
+    weekly = stored(outcomes.weekly_results(log), "weekly-results")
+    store.replace_weekly(weekly, lo, hi, only, ready=True)
     return weekly

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, documents, quality, readings, scores
 from cohortscope.plans.sizing import EnrolmentPlan
-from cohortscope.session import shared_dir
+from cohortscope.session import stored
 from cohortscope.sources.tables import Sources
 
 
@@ -89,8 +89,7 @@ class ClassLogRun:
 
     def checkpoint_readings(self) -> "ClassLogRun":
         """Rank the baseline and daily readings once, for reports that use both."""
-        shared_dir(self.sources.classes.sparkSession)
-        self._ranked = self.baseline_and_daily.checkpoint(eager=True)
+        self._ranked = stored(self.baseline_and_daily, "readings")
         return self
 
     @cached_property
@@ -117,14 +116,12 @@ class ClassLogRun:
         return quality.with_reason(self.candidates)
 
     def checkpoint_candidates(self) -> "ClassLogRun":
-        """Materialise the validated candidates once (``checkpoint()`` in the
-        shared checkpoint folder), so rejects, log rows and scores are all
-        derived from them without recomputing the joins and rankings, and a
+        """Materialise the validated candidates once (a table in the shared
+        checkpoint folder), so rejects, log rows and scores are all derived from them without recomputing the joins and rankings, and a
         lost executor does not send the run back to the sources.  ``counts``
         then has their number, taken while they were written."""
         for name in ("accepted", "log_rows"):
             self.__dict__.pop(name, None)
-        shared_dir(self.sources.classes.sparkSession)
         seen = Observation()
         counted = self.checked.observe(
             seen,
@@ -132,7 +129,7 @@ class ClassLogRun:
             F.count_if(F.col("reason").isNull()).alias("accepted"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         )
-        self.__dict__["checked"] = counted.checkpoint(eager=True)
+        self.__dict__["checked"] = stored(counted, "candidates")
         self.counts = seen.get
         return self
 

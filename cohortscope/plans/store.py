@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from cohortscope.operators.quality import new_log_rows
 from cohortscope.schemas import LOG_COLUMNS, LOG_SCHEMA, REJECT_SCHEMA
+from cohortscope.session import stored
 
 SORT_KEYS = ["key", "program_id", "user_id", "date"]
 
@@ -197,9 +198,12 @@ class LogStore:
         found = rows.groupBy(F.col(PARTITION[table]).alias("day")).agg(F.count("*").alias("rows"), digest.alias("digest"))
         return {r.day: r for r in found.collect()}  # one for each day at most
 
-    def _replace(self, table: str, rows: DataFrame, lo, hi, only=None, written_until: dt.datetime | None = None) -> set[dt.date]:
+    def _replace(self, table: str, rows: DataFrame, lo, hi, only=None, written_until: dt.datetime | None = None,
+                 ready: bool = False) -> set[dt.date]:
         self.ensure()
-        rows = rows.select(*SCHEMAS[table].names).checkpoint(eager=True)
+        rows = rows.select(*SCHEMAS[table].names)
+        if not ready:
+            rows = stored(rows, f"new-{table}")
         current, found = self.current(table), self._found(table, rows)
         sides, versions, changed = {}, [], set()
         for day in days(lo, hi) if only is None else only:
@@ -218,11 +222,12 @@ class LogStore:
         return changed
 
     def replace(self, rows: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None,
-                written_until: dt.datetime | None = None) -> set[dt.date]:
+                written_until: dt.datetime | None = None, ready: bool = False) -> set[dt.date]:
         """Make the log hold exactly ``rows`` for end dates lo..hi, or for those
         in ``only``; other end dates stay untouched.  Returns the end dates whose
-        rows this changes."""
-        return self._replace(LOG, rows, lo, hi, only, written_until)
+        rows this changes.  Rows that are ``ready`` come from a table of their own
+        and are read from there as often as needed; others are stored first."""
+        return self._replace(LOG, rows, lo, hi, only, written_until, ready)
 
     def replace_rejects(
         self, rejected: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None
@@ -232,35 +237,35 @@ class LogStore:
         return self._replace(REJECTS, rejected, lo, hi, only)
 
     def replace_weekly(
-        self, weekly: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None
+        self, weekly: DataFrame, lo: dt.date, hi: dt.date, only: list[dt.date] | None = None, ready: bool = False
     ) -> set[dt.date]:
         """Make the weekly table hold exactly ``weekly`` for end dates lo..hi, or
-        for those in ``only``.
+        for those in ``only``; ``ready`` as for ``replace``.
 
         The table is partitioned by ``end_date``, a copy of ``finished_at``, so
         that all columns of the result stay text."""
-        return self._replace(WEEKLY, weekly.withColumn("end_date", F.col("finished_at").cast("date")), lo, hi, only)
+        return self._replace(WEEKLY, weekly.withColumn("end_date", F.col("finished_at").cast("date")), lo, hi, only, ready=ready)
 
     def append(self, rows: DataFrame, lo: dt.date, hi: dt.date, written_until: dt.datetime | None = None) -> DataFrame:
         """Append the rows of end dates lo..hi the log does not hold; return
         exactly those rows.
 
         Stored rows are read only for end dates whose digest differs from the
-        last run's.  The difference is checkpointed (cut from its lineage, in the
+        last run's.  The difference is stored (cut from its lineage, in the
         shared checkpoint folder) before the write, so the returned frame does
         not re-evaluate against the grown table.
         """
         self.ensure()
-        rows = rows.select(*LOG_COLUMNS).checkpoint(eager=True)
+        rows = stored(rows.select(*LOG_COLUMNS), "new-log")
         current, found = self.current(LOG), self._found(LOG, rows)
         known = lambda day: day in current and (current[day].found, current[day].digest) == (found[day].rows, found[day].digest)
         changed = [day for day in found if not known(day)]
-        stored = [day for day in changed if day in current and current[day].rows]
+        holding = [day for day in changed if day in current and current[day].rows]
         fresh, kept = rows.filter(_on("finished_at", changed)), None
         added = {day: found[day].rows for day in changed}
-        if stored:
-            kept = self._visible(LOG, stored)
-            fresh = new_log_rows(fresh, kept).checkpoint(eager=True)
+        if holding:
+            kept = self._visible(LOG, holding)
+            fresh = stored(new_log_rows(fresh, kept), "fresh-log")
             added = {r[0]: r[1] for r in fresh.groupBy("finished_at").count().collect()}
         sides, versions = {}, []
         for day in days(lo, hi):
@@ -297,7 +302,7 @@ class LogStore:
             dates = sorted(holding[0] | holding[1])
             if not dates:
                 continue
-            stays = self._visible(table, dates).filter(~F.col("client_id").isin(client_ids)).checkpoint(eager=True)
+            stays = stored(self._visible(table, dates).filter(~F.col("client_id").isin(client_ids)), f"kept-{table}")
             counts = self._found(table, stays)
             filled = stays.unionByName(self._blank(table, [d for d in dates if d not in counts]))
             shown = {d: current[d].side for d in dates if d in current and current[d].side is not None}

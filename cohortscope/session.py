@@ -1,11 +1,11 @@
-"""Session helpers: the shared folder for checkpoints and run outputs."""
+"""Session helpers: the shared folder for checkpoints, run outputs and intermediate tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,3 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """Writes a table once to the shared folder and reads it from there.
+
+    Later steps then neither repeat its work nor depend on the executors that
+    did it, and read only the columns they need.  A join with a stored table also
+    shuffles both sides, which lets Spark split a side with a very frequent key.
+    """
+    path = scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path, compression=compression)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

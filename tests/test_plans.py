@@ -108,3 +108,9 @@ def test_readings_are_dealt_out_before_they_are_sorted(spark):
     above, below = plan.split("REPARTITION_BY_COL")
     ranking = r"Sort \[class_id#\w+ ASC NULLS FIRST, client_id#\w+ ASC NULLS FIRST, key#"
     assert re.search(ranking, above) and not re.search(ranking, below)
+
+
+def test_later_steps_read_only_what_they_need_of_the_candidates(spark):
+    run = ClassLogRun(golden.sources(spark), golden.RUN_DATE).checkpoint_candidates()
+    plan = _plan(run.checked.filter(F.col("reason").isNotNull()).select("class_id"))
+    assert "IsNotNull(reason)" in plan and "ReadSchema: struct<class_id:bigint,reason:string>" in plan
