@@ -122,6 +122,7 @@ def drop_template_lines(
     keyed = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
     found = keyed.mapInArrow(lines, f"row long, id {id_type}, line int, last int, template long, needed int, new boolean")
+    found = stored(found, "line-templates")  # read twice, and hashing the lines is most of the work
     recurring = (
         found.groupBy("template")
         .agg(F.sum(F.col("new").cast("long")).alias("n_docs"), F.min("id").alias("first"), F.max("needed").alias("needed"))

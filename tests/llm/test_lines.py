@@ -64,3 +64,8 @@ def test_common_short_lines_stay_once(make_docs, prose):
     found = cleaned(make_docs(texts))
     assert found[0].text == texts[0]
     assert all(found[i].text == texts[i].removeprefix("Read more\n") for i in range(1, 12))
+
+
+def test_lines_are_hashed_once(make_docs):
+    found = drop_template_lines(make_docs(["a line that some have in common"] * 12))
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
