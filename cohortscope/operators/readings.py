@@ -103,13 +103,15 @@ def ranked_parts(windowed: DataFrame, parts=(BASELINE, DAILY)) -> DataFrame:
 
     All readings are dealt out and sorted for this, so only the columns that decide
     or make up a result take part; those of the class come back afterwards."""
-    tags = []
-    if BASELINE in parts:
-        tags.append(F.when(F.col("in_baseline"), F.struct(F.lit(None).cast("date").alias("day"))))
-    if DAILY in parts:
-        tags.append(F.when(F.col("in_daily"), F.struct(F.col("date").alias("day"))))
-    tagged = windowed.withColumn("_tag", F.explode(F.array_compact(F.array(*tags)))).select(
-        "class_id", "client_id", "key", F.col("_tag.day").alias("day"), "date", "value", "source", "by_measurements",
+    in_baseline, in_daily = (F.col(f"in_{part}") if part in parts else F.lit(False) for part in (BASELINE, DAILY))
+    no_day = F.lit(None).cast("date")
+    days = (
+        F.when(in_baseline & in_daily, F.array(no_day, "date"))
+        .when(in_baseline, F.array(no_day))
+        .otherwise(F.array("date"))
+    )
+    tagged = windowed.filter(in_baseline | in_daily).withColumn("day", F.explode(days)).select(
+        "class_id", "client_id", "key", "day", "date", "value", "source", "by_measurements",
         "created_at", "updated_at", F.abs(F.datediff("date", "started_at")).alias("_distance"),
     )
     group = ["class_id", "client_id", "key", "day"]

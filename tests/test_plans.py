@@ -114,3 +114,10 @@ def test_later_steps_read_only_what_they_need_of_the_candidates(spark):
     run = ClassLogRun(golden.sources(spark), golden.RUN_DATE).checkpoint_candidates()
     plan = _plan(run.checked.filter(F.col("reason").isNotNull()).select("class_id"))
     assert "IsNotNull(reason)" in plan and "ReadSchema: struct<class_id:bigint,reason:string>" in plan
+
+
+def test_readings_are_tagged_in_compiled_code(spark):
+    """Functions on array elements are interpreted for every reading, and the explode with them."""
+    run = ClassLogRun(golden.sources(spark), golden.RUN_DATE)
+    plan = _plan(readings.ranked_parts(readings.readings_in_windows(run.reading_plan, run.readings)))
+    assert "Generate explode" in plan and "lambda" not in plan
